@@ -475,6 +475,73 @@ SELECT 'customer_data_quality' AS table_name, 1 AS rows
 UNION ALL SELECT 'data_freshness', 1
 UNION ALL SELECT 'orders_volume', COUNT(*) FROM (SELECT DISTINCT order_year, order_month FROM clean_orders)"""
 
+_JOB_EVENTS = """
+job_events AS (
+  SELECT DISTINCT event_id, event_time AT TIME ZONE 'UTC' AS event_time, detail.job_name AS job_name,
+         detail.job_run_id AS job_run_id, detail.state AS state, detail.message AS message,
+         detail.execution_seconds AS execution_seconds
+  FROM job_runs WHERE source = 'lake.jobs' AND detail_type = 'Job State Change')"""
+
+_WINDOWED = _JOB_EVENTS + """,
+windowed AS (
+  SELECT *, make_timestamp(CAST(floor(epoch_us(event_time) / 300000000) * 300000000 AS BIGINT)) AS window_start
+  FROM job_events WHERE state IN ('SUCCEEDED', 'FAILED', 'TIMEOUT', 'STOPPED'))"""
+
+JOB_FAILURE_ALERTS_SQL = "WITH" + _JOB_EVENTS + """
+SELECT event_id, event_time, job_name, job_run_id, state, message
+FROM job_events WHERE state IN ('FAILED', 'TIMEOUT', 'STOPPED')"""
+
+JOB_SUCCESS_COUNTS_SQL = "WITH" + _WINDOWED + """
+SELECT window_start, window_start + INTERVAL 300 SECOND AS window_end, job_name, COUNT(*) AS succeeded
+FROM windowed WHERE state = 'SUCCEEDED' GROUP BY window_start, job_name"""
+
+JOB_FAILURE_COUNTS_SQL = "WITH" + _WINDOWED + """
+SELECT window_start, window_start + INTERVAL 300 SECOND AS window_end, job_name, COUNT(*) AS failed
+FROM windowed WHERE state = 'FAILED' GROUP BY window_start, job_name"""
+
+JOB_AVG_DURATION_SQL = "WITH" + _WINDOWED + """
+SELECT window_start, window_start + INTERVAL 300 SECOND AS window_end, job_name, COUNT(*) AS runs,
+       AVG(execution_seconds) AS avg_execution_seconds
+FROM windowed WHERE execution_seconds IS NOT NULL GROUP BY window_start, job_name"""
+
+JOB_MONITOR_DASHBOARD_SQL = "WITH" + _WINDOWED + """
+SELECT window_start, job_name, COUNT(*) FILTER (WHERE state = 'SUCCEEDED') AS succeeded,
+       COUNT(*) FILTER (WHERE state = 'FAILED') AS failed, AVG(execution_seconds) AS avg_execution_seconds
+FROM windowed GROUP BY window_start, job_name"""
+
+JOB_RUN_OUTCOMES_SQL = "WITH" + _JOB_EVENTS + """,
+runs AS (SELECT job_run_id, MIN(job_name) AS job_name, MIN(event_time) AS started_at
+         FROM job_events WHERE job_run_id IS NOT NULL GROUP BY job_run_id),
+finals AS (
+  SELECT job_run_id, state, event_time, execution_seconds,
+         row_number() OVER (PARTITION BY job_run_id ORDER BY event_time DESC, event_id DESC) AS rn
+  FROM job_events WHERE job_run_id IS NOT NULL AND state IN ('SUCCEEDED', 'FAILED', 'TIMEOUT', 'STOPPED'))
+SELECT r.job_run_id, r.job_name, r.started_at, f.state AS final_state, f.event_time AS ended_at,
+       f.execution_seconds
+FROM runs r LEFT JOIN finals f ON f.job_run_id = r.job_run_id AND f.rn = 1"""
+
+_ARRIVALS = r"""
+arrivals AS (
+  SELECT DISTINCT event_id, event_time AT TIME ZONE 'UTC' AS event_time,
+         regexp_extract(detail.object.key, '^(customers|orders|order_items|payments|products)/ingestion_date=(\d{4}-\d{2}-\d{2})/([^/]+)$', 1) AS table_name,
+         TRY_CAST(regexp_extract(detail.object.key, '^(customers|orders|order_items|payments|products)/ingestion_date=(\d{4}-\d{2}-\d{2})/([^/]+)$', 2) AS DATE) AS batch_date,
+         detail.object.key AS object_key, detail.object.size AS object_size
+  FROM object_events
+  WHERE source = 'lake.storage' AND detail_type = 'Object Created' AND detail.bucket.name = 'tl-raw-zone'
+    AND detail.object.size > 0
+    AND regexp_matches(detail.object.key, '^(customers|orders|order_items|payments|products)/ingestion_date=(\d{4}-\d{2}-\d{2})/([^/]+)$'))"""
+
+SKIP_EMPTY_FILES_SQL = "WITH" + _ARRIVALS + "\nSELECT * FROM arrivals"
+
+REFRESH_ON_ARRIVAL_SQL = with_clean("customers", "orders", "order_items", "payments", "products") + "," + (
+    _ARRIVALS
+) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, COUNT(*) AS rows FROM {cte} WHERE EXISTS (SELECT 1 FROM arrivals)"
+    for n, cte in _COUNTS_OF_CLEAN.items()
+)
+
+STREAM_ORDERS_UPSERT_SQL = CLEAN_ORDERS_SQL
+
 # Reference SQL by job name.
 BY_JOB: dict[str, str] = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
@@ -516,4 +583,13 @@ BY_JOB: dict[str, str] = {
     "refresh_lake": REFRESH_LAKE_SQL,
     "register_lake_tables": REGISTER_LAKE_TABLES_SQL,
     "refresh_report_tables": REFRESH_REPORT_TABLES_SQL,
+    "job_failure_alerts": JOB_FAILURE_ALERTS_SQL,
+    "job_success_counts": JOB_SUCCESS_COUNTS_SQL,
+    "job_failure_counts": JOB_FAILURE_COUNTS_SQL,
+    "job_avg_duration": JOB_AVG_DURATION_SQL,
+    "job_monitor_dashboard": JOB_MONITOR_DASHBOARD_SQL,
+    "job_run_outcomes": JOB_RUN_OUTCOMES_SQL,
+    "skip_empty_files": SKIP_EMPTY_FILES_SQL,
+    "refresh_on_arrival": REFRESH_ON_ARRIVAL_SQL,
+    "stream_orders_upsert": STREAM_ORDERS_UPSERT_SQL,
 }
