@@ -6,14 +6,19 @@ import pytest
 
 from tierlake.plans import jobs
 from tierlake.plans.reference_sql import BY_JOB
+from tierlake.streaming import jobs as streams
 
 from conftest import data_dir, duckdb_rows, rows_match
 
 
+def job_function(name: str):
+    return getattr(jobs, name, None) or getattr(streams, name)
+
+
 @pytest.mark.parametrize("name", sorted(BY_JOB))
 def test_job_matches_reference_sql(spark, name):
     directory = data_dir("sf0.01")
-    df = getattr(jobs, name)(spark, directory)
+    df = job_function(name)(spark, directory)
     cols, expected = duckdb_rows(BY_JOB[name], directory)
     assert df.columns == cols
     ok, why = rows_match(df.collect(), expected)

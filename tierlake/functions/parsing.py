@@ -29,35 +29,38 @@ TIMESTAMP_PATTERN = (
 )
 
 
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def parse_number(col) -> Column:
-    """Text to DOUBLE; NULL unless the whole text is a floating-point number."""
+    """Text to DOUBLE; NULL unless the whole text is a floating-point number.
+
+    The cast itself ignores surrounding white space, so one pattern check is
+    the only regular expression per value.
+    """
     c = as_column(col)
-    return F.when(c.rlike(NUMBER_PATTERN), _strip(c).try_cast("double"))
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def parse_int(col) -> Column:
     """Text to INT; NULL unless the text is an integer that fits, so ``01`` gives 1."""
     c = as_column(col)
-    return F.when(c.rlike(INTEGER_PATTERN), _strip(c).try_cast("int"))
+    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
 
 
 def parse_utc_timestamp(col) -> Column:
     """ISO-8601 text to TIMESTAMP; text without an offset is read as UTC.
 
-    The text is rewritten to an explicit offset before the cast, so the result
-    does not depend on the session time zone. Impossible dates become NULL.
+    One pattern check validates the shape; the zone is then made explicit
+    with plain string functions (``Z`` becomes ``+00:00``, a missing offset is
+    appended), so the result does not depend on the session time zone.
+    Impossible dates become NULL.
     """
     c = as_column(col)
-    date_part = F.regexp_extract(c, TIMESTAMP_PATTERN, 1)
-    time_part = F.regexp_extract(c, TIMESTAMP_PATTERN, 2)
-    zone = F.regexp_extract(c, TIMESTAMP_PATTERN, 3)
-    offset = F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone)
-    text = F.concat(date_part, F.lit("T"), time_part, offset)
-    return F.when(c.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp"))
+    n = F.length(c)
+    explicit = (
+        F.when(c.endswith("Z"), F.concat(c.substr(F.lit(1), n - 1), F.lit("+00:00")))
+        .when(c.substr(-6, 1).isin("+", "-"), c)
+        .otherwise(F.concat(c, F.lit("+00:00")))
+    )
+    return F.when(c.rlike(TIMESTAMP_PATTERN), explicit.try_cast("timestamp"))
 
 
 def cast_declared(col, declared_type: str) -> Column:
@@ -71,11 +74,11 @@ def cast_declared(col, declared_type: str) -> Column:
     if t in ("INT", "INTEGER"):
         return parse_int(c)
     if t == "BIGINT":
-        return F.when(c.rlike(INTEGER_PATTERN), _strip(c).try_cast("bigint"))
+        return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
     if t == "TIMESTAMP":
         return parse_utc_timestamp(c)
     if t == "DATE":
-        return _strip(c).try_cast("date")
+        return c.try_cast("date")
     raise ValueError(f"unsupported declared type {declared_type}")
 
 
