@@ -8,7 +8,7 @@ from tierlake.plans import jobs
 from tierlake.plans.reference_sql import BY_JOB
 from tierlake.streaming import jobs as streams
 
-from conftest import data_dir, duckdb_rows, rows_match
+from compare import data_dir, duckdb_rows, rows_match
 
 
 def job_function(name: str):

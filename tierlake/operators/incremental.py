@@ -24,6 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierlake.contracts import TableContract
 from tierlake.operators.cleaning import publish, survivors, valid_typed_rows
@@ -59,14 +60,21 @@ def _partition_literal(value) -> str:
 
 
 def clear_partitions(spark: SparkSession, qualified_table: str, months: list[tuple], columns: list[str]) -> None:
-    """Empty the given month partitions of a catalog table (static partition overwrite)."""
-    cols = ", ".join(f"`{c}`" for c in columns)
-    for year, month in months:
-        spec = f"order_year = {_partition_literal(year)}, order_month = {_partition_literal(month)}"
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {qualified_table} PARTITION ({spec}) "
-            f"SELECT {cols} FROM {qualified_table} WHERE false"
-        )
+    """Empty the given month partitions of a catalog table (static partition overwrite).
+
+    Each partition is overwritten with no rows from an empty view of the
+    table's data columns, which is how Spark replaces a partition's files.
+    """
+    fields = [f for f in spark.table(qualified_table).schema.fields if f.name in columns]
+    view = f"empty_{uuid.uuid4().hex}"
+    spark.createDataFrame([], StructType(fields)).createOrReplaceTempView(view)
+    cols = ", ".join(f"`{f.name}`" for f in fields)
+    try:
+        for year, month in months:
+            spec = f"order_year = {_partition_literal(year)}, order_month = {_partition_literal(month)}"
+            spark.sql(f"INSERT OVERWRITE TABLE {qualified_table} PARTITION ({spec}) SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def upsert_by_month(

@@ -59,7 +59,7 @@ def processed_ddl(contract: TableContract) -> str:
 
 def ensure_databases(job: JobRun, layers=("raw", "processed", "curated", "reporting")) -> None:
     for layer in layers:
-        create_layer_database(job.spark, job.database(layer), job.lake.layer(layer) + "/_db")
+        create_layer_database(job.spark, job.database(layer), job.lake.layer(layer) + "/_db", layer)
 
 
 def register_processed(job: JobRun, contract: TableContract, recover: bool = True) -> str:

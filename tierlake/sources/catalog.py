@@ -21,11 +21,15 @@ def _lit(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def create_layer_database(spark: SparkSession, layer: str, location: str) -> None:
-    """Create the layer's database with its classification label if missing."""
+def create_layer_database(spark: SparkSession, database: str, location: str, layer: str | None = None) -> None:
+    """Create the database of a layer with the layer's classification label if missing.
+
+    ``layer`` names the layer when the database name carries a prefix.
+    """
+    layer = layer or database
     label = LAYER_CLASSIFICATION.get(layer, "Internal")
     spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {_q(layer)} "
+        f"CREATE DATABASE IF NOT EXISTS {_q(database)} "
         f"COMMENT {_lit(layer + ' layer')} LOCATION {_lit(location)} "
         f"WITH DBPROPERTIES ('classification'={_lit(label)})"
     )
