@@ -66,6 +66,11 @@ def join_paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return orders.join(payments, "order_id", "inner")
 
 
+def total_price(price="price", freight="freight_value"):
+    """Item price plus freight as doubles, unrounded; NULL if either is NULL."""
+    return F.col(price) + F.col(freight) if isinstance(price, str) else price + freight
+
+
 def _copies(n):
     return F.greatest(F.lit(1), F.coalesce(n, F.lit(0))).cast("int")
 
@@ -156,6 +161,31 @@ def sales_metrics(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def payment_type_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Paid orders, payment rows and revenue per purchase month and payment type.
+
+    Payments are rolled up per order and type first, so the join with orders
+    is on unique order ids and the monthly groups add up exact partials.
+    """
+    per_order_type = payments.groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("payment_rows"), *money.partial_columns("payment_value", PAY)
+    )
+    joined = orders.select("order_id", "order_year", "order_month").join(per_order_type, "order_id", "inner")
+    monthly = joined.groupBy("order_year", "order_month", "payment_type").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("payment_rows").alias("payments"),
+        *money.merge_partial_columns(PAY),
+    )
+    return monthly.select(
+        "order_year",
+        "order_month",
+        "payment_type",
+        F.col("orders").cast("bigint").alias("orders"),
+        F.col("payments").cast("bigint").alias("payments"),
+        money.total_of(PAY).alias("revenue"),
+    )
+
+
 def _item_lines(orders: DataFrame, items: DataFrame, products: DataFrame, extra_order_cols=()) -> DataFrame:
     o = orders.select("order_id", "customer_id", "order_purchase_timestamp", *extra_order_cols)
     i = items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
@@ -174,7 +204,7 @@ def order_details_item_grain(orders: DataFrame, items: DataFrame, products: Data
         "price",
         "freight_value",
         "product_category_name",
-        (F.col("price") + F.col("freight_value")).alias("total_price"),
+        total_price("price", "freight_value").alias("total_price"),
     )
 
 
@@ -206,7 +236,7 @@ def order_details_enriched(
         "price",
         "freight_value",
         "product_category_name",
-        (F.col("price") + F.col("freight_value")).alias("total_price"),
+        total_price("price", "freight_value").alias("total_price"),
     )
 
 

@@ -51,6 +51,13 @@ def data_freshness(orders: DataFrame, run_date=None) -> DataFrame:
     )
 
 
+def preview(df: DataFrame, n: int = 10, order_by=None) -> DataFrame:
+    """``n`` rows to check a table after a load; ordered when ``order_by`` is given."""
+    if order_by:
+        return df.orderBy(*([order_by] if isinstance(order_by, str) else order_by)).limit(n)
+    return df.limit(n)
+
+
 def count_by(df: DataFrame, keys, alias: str = "rows") -> DataFrame:
     """Row count per group; NULL keys form a group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias(alias))
@@ -220,6 +227,29 @@ def resent_key_changes(raw_orders: DataFrame, contract: TableContract) -> DataFr
     )
 
 
+def late_order_batches(typed_orders: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Raw order rows per purchase month (UTC) and how many landed late.
+
+    ``typed_orders`` are raw rows with parsed timestamps. A row is late when
+    its batch date is more than ``late_after_days`` after its purchase date;
+    rows with an unparseable purchase time form the NULL month and count as
+    neither late nor on time in ``max_lag_days``.
+    """
+    from tierlake.functions.parsing import utc_month, utc_year
+
+    ts = F.col("order_purchase_timestamp")
+    purchase_day = F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+    lag = F.datediff(F.col(BATCH_COLUMN), purchase_day)
+    return (
+        typed_orders.groupBy(utc_year(ts).cast("int").alias("order_year"), utc_month(ts).cast("int").alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("raw_rows"),
+            F.count_if(lag > late_after_days).cast("bigint").alias("late_rows"),
+            F.max(lag).cast("int").alias("max_lag_days"),
+        )
+    )
+
+
 def orphan_references(relations: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
     """Child rows whose reference matches no parent id, per relation.
 

@@ -192,6 +192,12 @@ def approx_sales_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.approx_sales_metrics(_clean(job, source_dir, ORDERS), _clean(job, source_dir, PAYMENTS))
 
 
+def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid orders, payment rows and revenue per purchase month and payment type."""
+    job = start_job(spark, "payment_type_mix")
+    return marts.payment_type_mix(_clean(job, source_dir, ORDERS), _clean(job, source_dir, PAYMENTS))
+
+
 def refresh_curated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the processed layer, then rebuild the curated tables twice.
 
@@ -329,9 +335,8 @@ def preview_table(spark: SparkSession, source_dir: str, n: int = 10) -> DataFram
     """Ten rows of processed orders, to check the table after a load."""
     job = start_job(spark, "preview_table")
     pipeline.build_processed(job, _raw(spark, source_dir), ORDERS)
-    return spark.table(job.table("processed", "orders")).select(
-        *pipeline.processed_columns(ORDERS)
-    ).limit(n)
+    table = spark.table(job.table("processed", "orders")).select(*pipeline.processed_columns(ORDERS))
+    return reports.preview(table, n)
 
 
 def refresh_report_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -424,6 +429,12 @@ def resent_key_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.resent_key_changes(_raw(spark, source_dir).read("orders"), ORDERS)
 
 
+def late_order_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order rows per purchase month and how many landed over 30 days late."""
+    start_job(spark, "late_order_batches")
+    return reports.late_order_batches(normalize_timestamps(_raw(spark, source_dir).read("orders"), ORDERS))
+
+
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Processed rows whose reference has no parent, per relation."""
     job = start_job(spark, "orphan_references")

@@ -231,6 +231,12 @@ SELECT o.order_year, o.order_month, {money_sum('p.payment_value')} AS total_reve
 FROM clean_orders o JOIN clean_payments p ON o.order_id = p.order_id
 GROUP BY o.order_year, o.order_month"""
 
+PAYMENT_TYPE_MIX_SQL = with_clean("orders", "payments") + f"""
+SELECT o.order_year, o.order_month, p.payment_type, COUNT(DISTINCT o.order_id) AS orders, COUNT(*) AS payments,
+       {money_sum('p.payment_value')} AS revenue
+FROM clean_orders o JOIN clean_payments p ON o.order_id = p.order_id
+GROUP BY o.order_year, o.order_month, p.payment_type"""
+
 MONTHLY_CATEGORY_REVENUE_SQL = with_clean("orders", "order_items", "products") + f"""
 SELECT CAST(year(o.order_purchase_timestamp) AS INTEGER) AS order_year,
        CAST(month(o.order_purchase_timestamp) AS INTEGER) AS order_month,
@@ -390,6 +396,13 @@ JOIN ranked f ON f.order_id = s.order_id AND f.first_rank = 1
 JOIN ranked l ON l.order_id = s.order_id AND l.last_rank = 1
 WHERE s.batches >= 2 AND s.variants >= 2"""
 
+LATE_ORDER_BATCHES_SQL = f"""
+WITH t AS (SELECT {ts('order_purchase_timestamp')} AS purchase, ingestion_date FROM orders_raw)
+SELECT CAST(year(purchase) AS INTEGER) AS order_year, CAST(month(purchase) AS INTEGER) AS order_month,
+       COUNT(*) AS raw_rows, COUNT(*) FILTER (WHERE date_diff('day', CAST(purchase AS DATE), ingestion_date) > 30) AS late_rows,
+       CAST(MAX(date_diff('day', CAST(purchase AS DATE), ingestion_date)) AS INTEGER) AS max_lag_days
+FROM t GROUP BY 1, 2"""
+
 ORPHAN_REFERENCES_SQL = with_clean("customers", "orders", "order_items", "payments", "products") + "\n" + (
     "\nUNION ALL\n".join(
         f"""SELECT '{rel}' AS relation, COUNT(*) AS child_rows,
@@ -559,6 +572,8 @@ BY_JOB: dict[str, str] = {
     "order_details_item_grain": ORDER_DETAILS_ITEM_GRAIN_SQL,
     "sales_metrics": SALES_METRICS_SQL,
     "monthly_category_revenue": MONTHLY_CATEGORY_REVENUE_SQL,
+    "payment_type_mix": PAYMENT_TYPE_MIX_SQL,
+    "late_order_batches": LATE_ORDER_BATCHES_SQL,
     "order_fanout_check": ORDER_FANOUT_CHECK_SQL,
     "analyst_summary_view": ANALYST_SUMMARY_VIEW_SQL,
     "analyst_sales_metrics_view": ANALYST_SALES_METRICS_VIEW_SQL,
