@@ -87,3 +87,23 @@ def test_partials_merge_to_the_same_total(spark):
     partial = df.groupBy("k").agg(*money.partial_columns("v", "p"))
     merged = partial.agg(*money.merge_partial_columns("p")).select(money.total_of("p").alias("t")).first()["t"]
     assert direct == merged
+
+
+def test_grouped_aggregate_helpers(spark):
+    from tierlake.operators.aggregates import avg_by, count_distinct_by, sum_by
+
+    df = spark.createDataFrame([("a", "o1", 1.0), ("a", "o1", 2.0), ("a", "o2", None), ("b", "o3", None)],
+                               "k string, o string, v double")
+    assert {r[0]: r[1] for r in count_distinct_by(df, ["k"], "o").collect()} == {"a": 2, "b": 1}
+    assert {r[0]: r[1] for r in sum_by(df, ["k"], "v").collect()} == {"a": 3.0, "b": None}
+    assert {r[0]: r[1] for r in avg_by(df, ["k"], "v").collect()} == {"a": 1.5, "b": None}
+
+
+def test_project_joined_keeps_clashing_columns_apart(spark):
+    from tierlake.operators.marts import project_joined
+
+    a = spark.createDataFrame([("o1", "2024-01-01")], "order_id string, ingestion_date string").alias("o")
+    b = spark.createDataFrame([("o1", "2024-02-01")], "order_id string, ingestion_date string").alias("i")
+    joined = a.join(b, F.col("o.order_id") == F.col("i.order_id"))
+    out = project_joined(joined, {"o.order_id": "order_id", "i.ingestion_date": "item_batch"})
+    assert [tuple(r) for r in out.collect()] == [("o1", "2024-02-01")]

@@ -31,6 +31,15 @@ PAY = "pay"
 # Single joins, named after what they do.
 
 
+def project_joined(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Select alias-qualified columns after a join, e.g. ``{"o.order_id": "order_id"}``.
+
+    Qualified names keep same-named columns of different inputs (such as the
+    batch date every table carries) from clashing in the result.
+    """
+    return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
+
+
 def join_customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Inner 1:N; customers without orders drop out."""
     return customers.join(orders, "customer_id", "inner")
