@@ -39,12 +39,13 @@ def latest_batch_on_or_before(raw: DataFrame, cutoff: dt.date):
 def land_batches(raw: DataFrame, table_path: str) -> None:
     """Land many raw batches at once as header CSV, one folder per batch date.
 
-    Rows are grouped by batch date first so each folder gets one file.
+    Rows are rebalanced on the batch date first so each folder gets few files;
+    adaptive execution splits a batch that holds a large share of the rows.
     Values are written as they are: leading and trailing spaces are kept and
     NULL becomes an empty field.
     """
     (
-        raw.repartition(BATCH_COLUMN)
+        raw.hint("rebalance", BATCH_COLUMN)
         .write.mode("append")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
@@ -64,7 +65,12 @@ def build_processed_from(job: JobRun, raw: DataFrame, contract: TableContract, k
     if keep_state and contract is not ORDERS:
         write_table(chosen, job.lake.state(contract.name))
         chosen = job.spark.read.parquet(job.lake.state(contract.name))
-    write_table(publish(chosen, contract, job.run_date), job.lake.processed(contract.name), contract.partition_by)
+    write_table(
+        publish(chosen, contract, job.run_date),
+        job.lake.processed(contract.name),
+        contract.partition_by,
+        rebalance=not contract.stamp_run_date,
+    )
     pipeline.ensure_databases(job, ("processed",))
     return pipeline.register_processed(job, contract)
 
@@ -88,7 +94,12 @@ def merge_batch(job: JobRun, raw_batch: DataFrame, contract: TableContract) -> D
         pipeline.register_processed(job, contract)
     else:
         state = upsert_state(spark, job.lake.state(contract.name), incoming, contract, staging)
-        write_table(publish(state, contract, job.run_date), job.lake.processed(contract.name), contract.partition_by)
+        write_table(
+            publish(state, contract, job.run_date),
+            job.lake.processed(contract.name),
+            contract.partition_by,
+            rebalance=False,
+        )
         pipeline.register_processed(job, contract)
     return pipeline.read_processed(job, contract)
 

@@ -408,7 +408,7 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     job = start_job(spark, "quarantine_invalid_rows")
     rejected = reports.quarantine(_raw(spark, source_dir).read("order_items"), ORDER_ITEMS)
     path = job.lake.quarantine(ORDER_ITEMS.name)
-    write_table(rejected, path, ("ingestion_date",), rebalance=False)
+    write_table(rejected, path, ("ingestion_date",))
     cols = ORDER_ITEMS.column_names + ["ingestion_date", "reason"]
     return spark.read.parquet(path).select(*cols)
 

@@ -85,7 +85,7 @@ def read_processed(job: JobRun, contract: TableContract) -> DataFrame:
 def build_processed(job: JobRun, raw: RawLayer, contract: TableContract, register: bool = True) -> str:
     """Clean one raw table, replace its processed table and register it."""
     df = clean_table(raw.read(contract.name), contract, job.run_date)
-    write_table(df, job.lake.processed(contract.name), contract.partition_by)
+    write_table(df, job.lake.processed(contract.name), contract.partition_by, rebalance=not contract.stamp_run_date)
     if register:
         ensure_databases(job, ("processed",))
         return register_processed(job, contract)

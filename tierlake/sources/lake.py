@@ -60,16 +60,16 @@ def write_table(
 ) -> None:
     """Write Parquet, replacing the whole table (static overwrite).
 
-    For tables partitioned by data values (such as year and month) the rows are
-    first rebalanced on the partition columns, so each output folder gets a few
-    well-sized files instead of one file per task; adaptive execution splits a
-    large partition across tasks. A table partitioned only by a constant (the
-    stamped run date) is written as it is, since a shuffle on a constant would
-    send every row to one task.
+    For tables partitioned by data values (purchase month, raw batch date) the
+    rows are first rebalanced on the partition columns, so each output folder
+    gets a few well-sized files instead of one file per task; adaptive
+    execution splits a hot partition across tasks instead of sending it to one.
+    Pass ``rebalance=False`` when the partition value is a constant (the
+    stamped run date): a shuffle on a constant would send every row to one task.
     """
     partition_by = list(partition_by)
     writer_df = df
-    if partition_by and rebalance and partition_by != ["ingestion_date"]:
+    if partition_by and rebalance:
         writer_df = df.hint("rebalance", *partition_by)
     w = (
         writer_df.write.mode(mode)
