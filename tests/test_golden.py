@@ -128,3 +128,11 @@ def test_quarantine_reasons(raw):
     assert sorted((r["order_id"], r["reason"]) for r in q) == [
         ("o2", "invalid_amount"), ("o4", "invalid_amount"), ("o5", "invalid_amount"), ("o5", "missing_required")
     ]
+
+
+def test_sales_metrics_job_runs_from_raw_csv_in_one_call(spark, tmp_path):
+    from tierlake.plans import jobs
+
+    root = write_raw_layer(str(tmp_path / "landing"))
+    got = {(r["order_year"], r["order_month"]): r["total_revenue"] for r in jobs.sales_metrics(spark, root).collect()}
+    assert got == {(2018, 1): 240.0, (2018, 2): 45.0, (None, None): 22.0}

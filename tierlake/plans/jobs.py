@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a Spark session and the folder holding the raw
-tables (``<table>_raw.parquet`` exports, plus ``lake_grants.parquet``,
-``job_runs.parquet`` and ``object_events.parquet``) and returns its result as
-a DataFrame.
+tables and returns its result as a DataFrame. The folder holds either
+``<table>_raw.parquet`` exports or landed CSV batches under
+``<table>/ingestion_date=YYYY-MM-DD/``; grant and event jobs read
+``lake_grants.parquet``, ``job_runs.parquet`` and ``object_events.parquet``.
 
 Jobs that write tables write them under the run's lake (see
 :mod:`tierlake.session`) and return what they read back, so the returned
@@ -39,7 +40,8 @@ ANALYST = "role/lake-analyst"
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawLayer:
-    return RawLayer.export(spark, source_dir)
+    """The raw tables under ``source_dir``: Parquet exports or landed CSV batches."""
+    return RawLayer.open(spark, source_dir)
 
 
 def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -102,6 +102,20 @@ class RawLayer:
     def export(cls, spark: SparkSession, directory: str) -> "RawLayer":
         return cls(spark, directory, "export")
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "RawLayer":
+        """The raw layer at ``location``, in whichever layout it is stored.
+
+        Parquet exports (``orders_raw.parquet``...) win when present;
+        otherwise the location is read as landed CSV batch folders.
+        """
+        from tierlake.sources.lake import path_exists
+
+        probe = cls(spark, location, "export")
+        if path_exists(spark, probe.path("orders")) or path_exists(spark, probe.path("customers")):
+            return probe
+        return cls(spark, location, "csv")
+
     def path(self, table: str) -> str:
         contract = BASE_TABLES[table]
         if self.layout == "csv":

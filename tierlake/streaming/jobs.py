@@ -147,7 +147,7 @@ def refresh_on_arrival_stream(job: JobRun, events_path: str, raw: RawLayer) -> l
 def refresh_on_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the processed layer whenever a qualifying raw file arrives."""
     job = start_job(spark, "refresh_on_arrival")
-    rows = refresh_on_arrival_stream(job, _events_path(source_dir, "object_events"), RawLayer.export(spark, source_dir))
+    rows = refresh_on_arrival_stream(job, _events_path(source_dir, "object_events"), RawLayer.open(spark, source_dir))
     return spark.createDataFrame(rows, "table_name STRING, rows BIGINT")
 
 
