@@ -80,13 +80,17 @@ def job_monitor_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def job_run_outcomes_stream(job: JobRun, events_path: str) -> DataFrame:
-    """Per job run: start, final state, end and duration, updated per micro-batch."""
+    """Per job run: start, final state, end and duration, as an update-mode stream.
+
+    The streaming aggregation emits a run's row whenever one of its events
+    arrives; each micro-batch's updated rows go to the run log. Aggregates are
+    minima and maxima, so a redelivered event changes nothing and merging the
+    log gives each run's latest row.
+    """
     spark = job.spark
-    stream = ev.lake_job_events(read_file_stream(spark, events_path))
+    runs = ev.run_partials(ev.lake_job_events(read_file_stream(spark, events_path)))
     log = EpochLog(job.lake.sink("job_run_outcomes"))
-    run_foreach_batch(
-        stream, lambda df, epoch: log.write(ev.run_partials(df), epoch), job.lake.checkpoint("job_run_outcomes")
-    )
+    run_foreach_batch(runs, log.write, job.lake.checkpoint("job_run_outcomes"), output_mode="update")
     empty = ev.run_partials(ev.lake_job_events(spark.read.parquet(events_path).limit(0)))
     return ev.job_run_outcomes(ev.merge_run_partials(log.read(spark, empty.schema)))
 
