@@ -78,3 +78,19 @@ def test_governed_sql_narrows_and_refuses(spark, grants, summary, tmp_path):
         access.governed_sql(spark, "SELECT * FROM order_details_enriched", "role/lake-analyst", g, tables)
     with pytest.raises(access.AccessDenied):
         access.governed_sql(spark, f"SELECT * FROM parquet.`{other}`", "role/lake-analyst", g, tables)
+
+
+def test_governed_query_job_matches_monthly_metrics(spark):
+    from pyspark.sql import functions as F
+
+    from compare import data_dir
+    from tierlake.plans import jobs
+
+    directory = data_dir("sf0.001")
+    yearly = {r["order_year"]: r for r in jobs.governed_sql_query(spark, directory).collect()}
+    metrics = jobs.sales_metrics(spark, directory).groupBy("order_year").agg(
+        F.sum("total_revenue").alias("revenue"), F.sum("total_orders").alias("paid_orders")
+    )
+    for r in metrics.collect():
+        assert yearly[r["order_year"]]["paid_orders"] == r["paid_orders"]
+        assert abs(yearly[r["order_year"]]["revenue"] - r["revenue"]) < 1e-6

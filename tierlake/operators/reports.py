@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.contracts import TableContract
-from tierlake.operators.cleaning import run_date_column
+from tierlake.functions.parsing import cast_declared, utc_month, utc_year
+from tierlake.operators.cleaning import conform_schema, run_date_column
 from tierlake.operators.dedup import BATCH_COLUMN, survivor_order
 from tierlake.operators.quality import (
     INVALID_AMOUNT,
@@ -109,8 +110,6 @@ def validation_summary(name: str, raw: DataFrame, contract: TableContract) -> Da
     rows, which is exactly the row count of the cleaned table (NULL key parts
     compare equal inside a struct).
     """
-    from tierlake.functions.parsing import cast_declared
-
     reason = rejection_reason(contract)
     typed_key = F.struct(*[cast_declared(F.col(k), contract.type_of(k)).alias(k) for k in contract.key])
     counts = raw.agg(
@@ -181,8 +180,6 @@ def resent_key_changes(raw_orders: DataFrame, contract: TableContract) -> DataFr
     order as cleaning uses. Keys that were never re-sent are filtered out by
     the grouped summary before the survivor windows run.
     """
-    from tierlake.operators.cleaning import conform_schema
-
     key = contract.key[0]
     raw_cols = contract.column_names
     rows = raw_orders.where(F.col(key).isNotNull())
@@ -235,8 +232,6 @@ def late_order_batches(typed_orders: DataFrame, late_after_days: int = 30) -> Da
     rows with an unparseable purchase time form the NULL month and count as
     neither late nor on time in ``max_lag_days``.
     """
-    from tierlake.functions.parsing import utc_month, utc_year
-
     ts = F.col("order_purchase_timestamp")
     purchase_day = F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
     lag = F.datediff(F.col(BATCH_COLUMN), purchase_day)
