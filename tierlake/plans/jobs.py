@@ -30,6 +30,7 @@ from tierlake.plans import pipeline
 from tierlake.session import JobRun, start_job
 from tierlake.sources.catalog import (
     create_report_table,
+    partition_pruned_scan,
     recover_partitions,
     register_table,
 )
@@ -327,10 +328,9 @@ def repair_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 def partition_pruned_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Processed orders of November and December 2024, read from those partitions."""
     job = start_job(spark, "partition_pruned_orders")
-    pipeline.build_processed(job, _raw(spark, source_dir), ORDERS)
-    orders = pipeline.read_processed(job, ORDERS)
+    qualified = pipeline.build_processed(job, _raw(spark, source_dir), ORDERS)
     months = (F.col("order_year") == 2024) & F.col("order_month").isin(11, 12)
-    return orders.where(months)
+    return partition_pruned_scan(spark, qualified, months).select(*pipeline.processed_columns(ORDERS))
 
 
 def preview_table(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
