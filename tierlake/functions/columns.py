@@ -8,7 +8,3 @@ from pyspark.sql import functions as F
 
 def as_column(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
-
-
-def asc_nulls_last(col) -> Column:
-    return as_column(col).asc_nulls_last()

@@ -29,7 +29,7 @@ def _events_path(source_dir: str, name: str) -> str:
 def failure_alerts_stream(job: JobRun, events_path: str) -> DataFrame:
     """Alert each failed, timed-out or stopped run once into a Parquet sink."""
     stream = read_file_stream(job.spark, events_path)
-    alerts = ev.deduplicate_events(ev.job_failure_alerts(stream))
+    alerts = ev.deduplicate_events(ev.job_failure_alerts(stream), job.event_lateness)
     sink = job.lake.sink("job_failure_alerts")
     run_to_parquet(alerts, sink, job.lake.checkpoint("job_failure_alerts"))
     return job.spark.read.parquet(sink).select(
@@ -46,7 +46,7 @@ def job_failure_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 def job_windows_stream(job: JobRun, events_path: str, name: str = "job_windows") -> DataFrame:
     """Five-minute job window sums, kept current by a deduplicating stream."""
     spark = job.spark
-    stream = ev.deduplicate_events(ev.lake_job_events(read_file_stream(spark, events_path)))
+    stream = ev.deduplicate_events(ev.lake_job_events(read_file_stream(spark, events_path)), job.event_lateness)
     log = EpochLog(job.lake.sink(name))
     run_foreach_batch(
         stream, lambda df, epoch: log.write(ev.job_window_partials(df), epoch), job.lake.checkpoint(name)
@@ -104,7 +104,7 @@ def job_run_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 def arrivals_stream(job: JobRun, events_path: str) -> DataFrame:
     """Qualifying raw-file arrivals, each event once, into a Parquet sink."""
     stream = read_file_stream(job.spark, events_path)
-    arrivals = ev.deduplicate_events(ev.skip_empty_files(stream))
+    arrivals = ev.deduplicate_events(ev.skip_empty_files(stream), job.event_lateness)
     sink = job.lake.sink("raw_arrivals")
     run_to_parquet(arrivals, sink, job.lake.checkpoint("raw_arrivals"))
     return job.spark.read.parquet(sink).select(
