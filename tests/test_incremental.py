@@ -92,3 +92,34 @@ def test_sales_months_refresh_equals_rebuild(spark, orders_raw):
     )
     assert rows_of(pipeline.read_curated(job, "sales_metrics")) == rows_of(full)
     assert pipeline.read_curated(job, "sales_metrics").where(F.col("order_month") == 2).count() == 1
+
+
+def _files_by_month(root):
+    import os
+
+    out = {}
+    for dirpath, _, files in os.walk(root):
+        for f in files:
+            if f.endswith(".parquet"):
+                p = os.path.join(dirpath, f)
+                out[p] = (os.path.getsize(p), os.path.getmtime(p))
+    return out
+
+
+def test_merge_leaves_untouched_months_byte_for_byte(spark):
+    # Made-up orders: December and the NULL month are not named by the batch.
+    before = spark.createDataFrame(
+        [order("o1", "2024-01-05 10:00:00"), order("o2", "2023-12-06 10:00:00"), order("o4", "not-a-date")], ORDER_DDL
+    )
+    batch = spark.createDataFrame([order("o1", "2024-03-02 10:00:00", "delivered", D2)], ORDER_DDL)
+    job = start_job(spark, "test_merge_untouched")
+    incremental.build_processed_from(job, before, ORDERS)
+    root = job.lake.processed("orders").replace("file:", "")
+    files_before = _files_by_month(root)
+    incremental.merge_batch(job, batch, ORDERS)
+    files_after = _files_by_month(root)
+    untouched = [p for p in files_before if "order_month=1/" not in p]
+    assert len(untouched) == 2
+    for p in untouched:
+        assert files_after.get(p) == files_before[p]
+    assert not any("order_month=1/" in p for p in files_after)
