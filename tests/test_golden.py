@@ -136,3 +136,15 @@ def test_sales_metrics_job_runs_from_raw_csv_in_one_call(spark, tmp_path):
     root = write_raw_layer(str(tmp_path / "landing"))
     got = {(r["order_year"], r["order_month"]): r["total_revenue"] for r in jobs.sales_metrics(spark, root).collect()}
     assert got == {(2018, 1): 240.0, (2018, 2): 45.0, (None, None): 22.0}
+
+
+def test_single_joins(clean):
+    customers, orders, items = clean["customers"], clean["orders"], clean["order_items"]
+    products, payments = clean["products"], clean["payments"]
+    assert marts.join_customer_orders(customers, orders).count() == 4
+    paid_or_not = marts.left_join_payments(orders, payments)
+    assert paid_or_not.count() == 6 and paid_or_not.where("payment_value IS NULL").count() == 1
+    assert marts.join_order_items(orders, items).count() == 5
+    assert marts.join_products(items, products).count() == 4
+    assert marts.payment_fanout(items, payments).count() == 7
+    assert marts.join_paid_orders(orders, payments).count() == 5

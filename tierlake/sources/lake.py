@@ -97,17 +97,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))
-
-
-def list_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the first-level partition folders ``column=value`` under ``path``."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    out = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(column + "="):
-            out.append(name[len(column) + 1 :])
-    return sorted(out)
