@@ -114,3 +114,15 @@ def test_refresh_reports_twice_leaves_one_copy(spark, raw):
         pipeline.build_processed(job, raw, c)
     assert pipeline.refresh_reports(job) == pipeline.refresh_reports(job)
     assert dict(pipeline.refresh_reports(job)) == {"customer_data_quality": 1, "data_freshness": 1, "orders_volume": 3}
+
+
+def test_raw_csv_tables_register_with_their_batches(spark, raw):
+    from tierlake.plans.jobs import register_raw_table
+
+    job = start_job(spark, "test_raw_register")
+    pipeline.ensure_databases(job, ("raw",))
+    name = register_raw_table(job, raw, ORDERS)
+    df = spark.table(name)
+    assert df.count() == 7
+    assert df.where("ingestion_date = DATE'2026-03-31'").count() == 7
+    assert df.columns[-1] == "ingestion_date"

@@ -290,6 +290,27 @@ def processed_retention_orders(spark: SparkSession, source_dir: str) -> DataFram
     return layer_retention(pipeline.read_processed(job, ORDERS), "processed", job.as_of)
 
 
+def register_raw_table(job: JobRun, raw: RawLayer, contract: TableContract) -> str:
+    """Register one raw table: every declared column as text plus the batch date.
+
+    Landed CSV batches become a CSV table partitioned by batch date (header on,
+    partitions recovered); a Parquet export is registered as it is.
+    """
+    ddl = ", ".join(f"`{c}` STRING" for c in contract.column_names) + ", `ingestion_date` DATE"
+    if raw.layout == "csv":
+        qualified = register_table(
+            job.spark, job.database("raw"), contract.name, raw.path(contract.name), ddl,
+            partition_by=("ingestion_date",), fmt="csv", options={"header": "true"},
+            properties={"classification": "Confidential"},
+        )
+        recover_partitions(job.spark, qualified)
+        return qualified
+    return register_table(
+        job.spark, job.database("raw"), contract.name, raw.path(contract.name), ddl,
+        properties={"classification": "Confidential"},
+    )
+
+
 def register_lake_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the lake, register all thirteen tables and count them by name."""
     job = start_job(spark, "register_lake_tables")
@@ -298,11 +319,7 @@ def register_lake_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     pipeline.ensure_databases(job, ("raw",))
     rows = []
     for contract in REFRESH_ORDER:
-        ddl = ", ".join(f"`{c}` STRING" for c in contract.column_names) + ", `ingestion_date` DATE"
-        qualified = register_table(
-            spark, job.database("raw"), contract.name, raw.path(contract.name), ddl,
-            properties={"classification": "Confidential"},
-        )
+        qualified = register_raw_table(job, raw, contract)
         rows.append(("raw", contract.name, spark.table(qualified).count()))
     for contract in REFRESH_ORDER:
         rows.append(("processed", contract.name, spark.table(job.table("processed", contract.name)).count()))
