@@ -128,3 +128,23 @@ def test_file_stream_reads_a_single_file(spark, tmp_path):
     sink = str(tmp_path / "sink")
     run_to_parquet(stream.select("event_id"), sink, str(tmp_path / "ck"))
     assert spark.read.parquet(sink).count() == spark.read.parquet(path).count()
+
+
+def test_orders_upsert_streams_landed_csv_batches(spark, tmp_path):
+    from golden import RAW_CSV
+
+    root = str(tmp_path / "landing" / "orders")
+    header, *lines = RAW_CSV["orders"].strip().split("\n")
+    # Two landed batches: the second re-sends o4 as delivered with a later time.
+    batches = {"2024-01-01": lines, "2024-01-02": ["o4,c3,delivered,2018-02-06 09:00:00,,,,"]}
+    for day, rows in batches.items():
+        folder = os.path.join(root, f"ingestion_date={day}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "batch.csv"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join([header, *rows]) + "\n")
+    job = start_job(spark, "test_upsert_csv")
+    got = {r["order_id"]: r for r in streams.orders_upsert_stream(job, root, max_files_per_trigger=1).collect()}
+    assert set(got) == {"o1", "o2", "o3", "o4", "o5"}
+    assert got["o4"]["order_status"] == "delivered"
+    assert got["o4"]["ingestion_date"] == dt.date(2024, 1, 2)
+    assert (got["o2"]["order_year"], got["o2"]["order_month"]) == (2018, 2)

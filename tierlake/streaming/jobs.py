@@ -19,7 +19,13 @@ from tierlake.sources.catalog import recover_partitions
 from tierlake.sources.lake import path_exists
 from tierlake.sources.raw import RawLayer
 from tierlake.streaming import events as ev
-from tierlake.streaming.runners import EpochLog, read_file_stream, run_foreach_batch, run_to_parquet
+from tierlake.streaming.runners import (
+    EpochLog,
+    read_file_stream,
+    read_raw_batch_stream,
+    run_foreach_batch,
+    run_to_parquet,
+)
 
 
 def _events_path(source_dir: str, name: str) -> str:
@@ -179,7 +185,7 @@ def orders_upsert_stream(job: JobRun, raw_orders_path: str, max_files_per_trigge
             pipeline.register_processed(job, ORDERS, recover=False)
         recover_partitions(spark, qualified)
 
-    stream = read_file_stream(spark, raw_orders_path, max_files_per_trigger=max_files_per_trigger)
+    stream = read_raw_batch_stream(spark, raw_orders_path, ORDERS, max_files_per_trigger=max_files_per_trigger)
     run_foreach_batch(stream, handle, job.lake.checkpoint("orders_upsert"))
     return pipeline.read_processed(job, ORDERS)
 

@@ -36,6 +36,45 @@ def read_file_stream(
     return reader.parquet(path)
 
 
+def read_raw_batch_stream(
+    spark: SparkSession,
+    location: str,
+    contract,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Raw batches of one table as a stream of newly landed files.
+
+    ``location`` is either a landing folder of header CSV under
+    ``ingestion_date=YYYY-MM-DD/`` (a file's batch date comes from its folder
+    name, as in a batch read) or Parquet files, one file or a folder of them.
+    """
+    from tierlake.sources.raw import raw_text_schema
+
+    if not _has_batch_folders(spark, location):
+        return read_file_stream(spark, location, max_files_per_trigger=max_files_per_trigger)
+    reader = (
+        spark.readStream.schema(raw_text_schema(contract))
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(location)
+
+
+def _has_batch_folders(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder holding ``ingestion_date=...`` batch folders."""
+    if not _is_dir(spark, path):
+        return False
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return any(
+        st.isDirectory() and st.getPath().getName().startswith("ingestion_date=") for st in fs.listStatus(jvm_path)
+    )
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
