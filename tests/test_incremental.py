@@ -122,4 +122,13 @@ def test_merge_leaves_untouched_months_byte_for_byte(spark):
     assert len(untouched) == 2
     for p in untouched:
         assert files_after.get(p) == files_before[p]
-    assert not any("order_month=1/" in p for p in files_after)
+    assert spark.read.parquet(root).where("order_month = 1").count() == 0
+
+
+def test_order_leaving_the_null_month_empties_it(spark):
+    job = start_job(spark, "test_merge_null_month")
+    before = spark.createDataFrame([order("o1", "not-a-date"), order("o2", "2024-01-05 10:00:00")], ORDER_DDL)
+    batch = spark.createDataFrame([order("o1", "2024-03-02 10:00:00", batch=D2)], ORDER_DDL)
+    incremental.build_processed_from(job, before, ORDERS)
+    merged = incremental.merge_batch(job, batch, ORDERS)
+    assert sorted((r["order_id"], r["order_month"]) for r in merged.collect()) == [("o1", 3), ("o2", 1)]

@@ -55,32 +55,32 @@ def _same_months(a: str, b: str):
     ).eqNullSafe(F.col(f"{b}.order_month"))
 
 
-def _partition_literal(value) -> str:
-    return "NULL" if value is None else str(int(value))
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def clear_partitions(spark: SparkSession, qualified_table: str, months: list[tuple], columns: list[str]) -> None:
-    """Empty the given month partitions of a catalog table (static partition overwrite).
+def partition_path(table_path: str, values: dict) -> str:
+    """Folder of one partition; a NULL value uses Spark's default partition name."""
+    parts = [f"{k}={NULL_PARTITION if v is None else v}" for k, v in values.items()]
+    return "/".join([table_path.rstrip("/"), *parts])
 
-    Each partition is overwritten with no rows from an empty view of the
-    table's data columns, which is how Spark replaces a partition's files.
+
+def clear_partitions(spark: SparkSession, table_path: str, schema: StructType, months: list[tuple]) -> None:
+    """Replace the given month partitions with no rows.
+
+    Each partition folder is overwritten with an empty DataFrame of the data
+    columns, which is how a static overwrite replaces a partition; unlike a
+    ``PARTITION`` clause it also works for the NULL month.
     """
-    fields = [f for f in spark.table(qualified_table).schema.fields if f.name in columns]
-    view = f"empty_{uuid.uuid4().hex}"
-    spark.createDataFrame([], StructType(fields)).createOrReplaceTempView(view)
-    cols = ", ".join(f"`{f.name}`" for f in fields)
-    try:
-        for year, month in months:
-            spec = f"order_year = {_partition_literal(year)}, order_month = {_partition_literal(month)}"
-            spark.sql(f"INSERT OVERWRITE TABLE {qualified_table} PARTITION ({spec}) SELECT {cols} FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
+    empty = spark.createDataFrame([], schema)
+    for year, month in months:
+        empty.write.mode("overwrite").parquet(
+            partition_path(table_path, {"order_year": year, "order_month": month})
+        )
 
 
 def upsert_by_month(
     spark: SparkSession,
     table_path: str,
-    qualified_table: str,
     incoming: DataFrame,
     contract: TableContract,
     staging_root: str,
@@ -114,8 +114,8 @@ def upsert_by_month(
     filled = {tuple(r) for r in staged.select(*MONTH_COLUMNS).distinct().collect()}
     emptied = [m for m in touched_months if m not in filled]
     if emptied:
-        data_cols = [c for c in cols if c not in MONTH_COLUMNS]
-        clear_partitions(spark, qualified_table, emptied, data_cols)
+        data_schema = StructType([f for f in staged.schema.fields if f.name not in MONTH_COLUMNS])
+        clear_partitions(spark, table_path, data_schema, emptied)
     return touched_months
 
 

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierlake.contracts import ORDERS, PAYMENTS, TableContract
 from tierlake.operators import marts
@@ -27,7 +28,7 @@ from tierlake.operators.incremental import (
 from tierlake.plans import pipeline
 from tierlake.session import JobRun
 from tierlake.sources.catalog import recover_partitions
-from tierlake.sources.lake import overwrite_partitions, path_exists, write_table
+from tierlake.sources.lake import overwrite_partitions, write_table
 
 
 def latest_batch_on_or_before(raw: DataFrame, cutoff: dt.date):
@@ -86,11 +87,8 @@ def merge_batch(job: JobRun, raw_batch: DataFrame, contract: TableContract) -> D
     incoming = batch_survivors(raw_batch, contract)
     staging = job.lake.staging(f"merge_{contract.name}")
     pipeline.ensure_databases(job, ("processed",))
-    qualified = job.table("processed", contract.name)
     if contract is ORDERS:
-        if path_exists(spark, job.lake.processed(contract.name)) and not spark.catalog.tableExists(qualified):
-            pipeline.register_processed(job, contract)
-        upsert_by_month(spark, job.lake.processed(contract.name), qualified, incoming, contract, staging)
+        upsert_by_month(spark, job.lake.processed(contract.name), incoming, contract, staging)
         pipeline.register_processed(job, contract)
     else:
         state = upsert_state(spark, job.lake.state(contract.name), incoming, contract, staging)
@@ -160,5 +158,6 @@ def refresh_sales_metrics_months(job: JobRun, orders_batch: DataFrame, payments_
     filled = {tuple(r) for r in staged.select(*MONTH_COLUMNS).distinct().collect()}
     emptied = [m for m in touched if m not in filled]
     if emptied:
-        clear_partitions(spark, qualified, emptied, ["total_revenue", "total_orders", "avg_order_value"])
+        data_schema = StructType([f for f in staged.schema.fields if f.name not in MONTH_COLUMNS])
+        clear_partitions(spark, path, data_schema, emptied)
     return touched

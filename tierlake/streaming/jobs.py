@@ -176,14 +176,11 @@ def orders_upsert_stream(job: JobRun, raw_orders_path: str, max_files_per_trigge
     staging = job.lake.staging("orders_upsert")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        incoming = batch_survivors(batch, ORDERS)
-        if not spark.catalog.tableExists(qualified):
-            if path_exists(spark, path):
-                pipeline.register_processed(job, ORDERS)
-        upsert_by_month(spark, path, qualified, incoming, ORDERS, staging)
-        if not spark.catalog.tableExists(qualified):
-            pipeline.register_processed(job, ORDERS, recover=False)
-        recover_partitions(spark, qualified)
+        upsert_by_month(spark, path, batch_survivors(batch, ORDERS), ORDERS, staging)
+        if spark.catalog.tableExists(qualified):
+            recover_partitions(spark, qualified)
+        else:
+            pipeline.register_processed(job, ORDERS)
 
     stream = read_raw_batch_stream(spark, raw_orders_path, ORDERS, max_files_per_trigger=max_files_per_trigger)
     run_foreach_batch(stream, handle, job.lake.checkpoint("orders_upsert"))
