@@ -28,6 +28,11 @@ from tierlake.streaming.runners import (
 )
 
 
+def _no_rows(spark: SparkSession, path: str) -> DataFrame:
+    """An empty DataFrame with the schema of the table at ``path``."""
+    return spark.createDataFrame([], spark.read.parquet(path).schema)
+
+
 def _events_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
@@ -57,7 +62,7 @@ def job_windows_stream(job: JobRun, events_path: str, name: str = "job_windows")
     run_foreach_batch(
         stream, lambda df, epoch: log.write(ev.job_window_partials(df), epoch), job.lake.checkpoint(name)
     )
-    empty = ev.job_window_partials(ev.lake_job_events(spark.read.parquet(events_path).limit(0)))
+    empty = ev.job_window_partials(ev.lake_job_events(_no_rows(spark, events_path)))
     return ev.merge_window_partials(log.read(spark, empty.schema))
 
 
@@ -97,7 +102,7 @@ def job_run_outcomes_stream(job: JobRun, events_path: str) -> DataFrame:
     runs = ev.run_partials(ev.lake_job_events(read_file_stream(spark, events_path)))
     log = EpochLog(job.lake.sink("job_run_outcomes"))
     run_foreach_batch(runs, log.write, job.lake.checkpoint("job_run_outcomes"), output_mode="update")
-    empty = ev.run_partials(ev.lake_job_events(spark.read.parquet(events_path).limit(0)))
+    empty = ev.run_partials(ev.lake_job_events(_no_rows(spark, events_path)))
     return ev.job_run_outcomes(ev.merge_run_partials(log.read(spark, empty.schema)))
 
 
