@@ -132,3 +132,24 @@ def test_order_leaving_the_null_month_empties_it(spark):
     incremental.build_processed_from(job, before, ORDERS)
     merged = incremental.merge_batch(job, batch, ORDERS)
     assert sorted((r["order_id"], r["order_month"]) for r in merged.collect()) == [("o1", 3), ("o2", 1)]
+
+
+def test_payment_merge_matches_null_key_parts_and_keeps_old_dates(spark):
+    # Made-up payments: o1's NULL sequence number is re-sent in the later batch.
+    d0 = dt.date(2023, 12, 1)
+    before = spark.createDataFrame(
+        [("o1", None, "boleto", "1", "10.00", D1), ("o2", "1", "voucher", "1", "5.00", d0), ("o3", "01", "boleto", "1", "3.00", D1)],
+        PAY_DDL,
+    )
+    batch = spark.createDataFrame([("o1", None, "boleto", "1", "12.00", D2), ("o3", "1", "boleto", "2", "4.00", D2)], PAY_DDL)
+    job = start_job(spark, "test_merge_payments_state")
+    incremental.build_processed_from(job, before, PAYMENTS)
+    state_root = job.lake.state("payments").replace("file:", "")
+    old_files = {p: v for p, v in _files_by_month(state_root).items() if "2023-12-01" in p}
+    merged = rows_of(incremental.merge_batch(job, batch, PAYMENTS))
+    assert merged == rows_of(clean_table(before.unionByName(batch), PAYMENTS, job.run_date))
+    values = sorted((r["order_id"], r["payment_value"]) for r in pipeline.read_processed(job, PAYMENTS).collect())
+    assert values == [("o1", 12.0), ("o2", 5.0), ("o3", 4.0)]
+    after = _files_by_month(state_root)
+    assert old_files and all(after.get(p) == v for p, v in old_files.items())
+    assert rows_of(incremental.merge_batch(job, batch, PAYMENTS)) == merged

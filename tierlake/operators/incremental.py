@@ -10,8 +10,9 @@ their raw batch date and unmasked values:
   merge state. It is partitioned by purchase month and a merge rewrites only
   the months the batch touches, including months an order moves out of;
 * the other tables stamp the run date and mask values, so their survivors are
-  kept in a state table next to the processed one, and the processed table is
-  published from it.
+  kept in a state table next to the processed one, partitioned by each
+  survivor's raw batch date; a merge rewrites the dates of the batch and of
+  the survivors it replaces, and the processed table is published from it.
 
 Nothing reads and overwrites the same files in one job: new partition
 contents are written to a staging folder first and copied into place from
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -119,6 +120,25 @@ def upsert_by_month(
     return touched_months
 
 
+def _same_key(a: str, b: str, key) -> Column:
+    """Key equality where NULL key parts match each other, as in dedup."""
+    cond = F.lit(True)
+    for k in key:
+        cond = cond & F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}"))
+    return cond
+
+
+def read_state(spark: SparkSession, state_path: str, contract: TableContract) -> DataFrame:
+    """Survivor state with its raw batch date as a DATE column."""
+    df = spark.read.parquet(state_path)
+    return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("date")).select(*state_columns(contract))
+
+
+def write_state(df: DataFrame, state_path: str) -> None:
+    """Write survivor state partitioned by each survivor's raw batch date."""
+    write_table(df, state_path, (BATCH_COLUMN,))
+
+
 def upsert_state(
     spark: SparkSession,
     state_path: str,
@@ -126,13 +146,35 @@ def upsert_state(
     contract: TableContract,
     staging_root: str,
 ) -> DataFrame:
-    """Merge survivors into a state table of survivors; returns the new state read back."""
+    """Merge survivors into the state table; returns the new state read back.
+
+    The state is partitioned by each survivor's raw batch date. A merge
+    rewrites only the dates of the incoming batch and of the survivors it
+    replaces, so a batch of mostly new keys leaves older dates untouched.
+    Dates left without survivors are emptied.
+    """
     cols = state_columns(contract)
-    if path_exists(spark, state_path):
-        merged = merge_survivors(spark.read.parquet(state_path), incoming, contract)
-    else:
-        merged = incoming.select(*cols)
+    if not path_exists(spark, state_path):
+        write_state(incoming.select(*cols), state_path)
+        return read_state(spark, state_path, contract)
+    key = list(contract.key)
+    existing = read_state(spark, state_path, contract)
+    replaced = existing.alias("e").join(incoming.alias("i"), _same_key("e", "i", key), "left_semi")
+    touched = incoming.select(BATCH_COLUMN).union(replaced.select(BATCH_COLUMN)).distinct()
+    # One value per raw batch date the merge touches: bounded by the calendar.
+    touched_dates = [r[0] for r in touched.collect()]
+    if not touched_dates:
+        return existing
+    in_touched = existing.where(F.col(BATCH_COLUMN).isin(touched_dates))
+    winners = survivors(in_touched.unionByName(incoming.select(*cols)), contract).select(*cols)
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    write_table(merged, staging)
-    write_table(spark.read.parquet(staging).select(*cols), state_path)
-    return spark.read.parquet(state_path).select(*cols)
+    write_state(winners, staging)
+    staged = read_state(spark, staging, contract)
+    overwrite_partitions(staged, state_path, (BATCH_COLUMN,))
+    filled = {r[0] for r in staged.select(BATCH_COLUMN).distinct().collect()}
+    emptied = [d for d in touched_dates if d not in filled]
+    data_schema = StructType([f for f in staged.schema.fields if f.name != BATCH_COLUMN])
+    empty = spark.createDataFrame([], data_schema)
+    for d in emptied:
+        empty.write.mode("overwrite").parquet(partition_path(state_path, {BATCH_COLUMN: d.isoformat()}))
+    return read_state(spark, state_path, contract)

@@ -22,8 +22,10 @@ from tierlake.operators.incremental import (
     MONTH_COLUMNS,
     batch_survivors,
     clear_partitions,
+    read_state,
     upsert_by_month,
     upsert_state,
+    write_state,
 )
 from tierlake.plans import pipeline
 from tierlake.session import JobRun
@@ -64,8 +66,8 @@ def build_processed_from(job: JobRun, raw: DataFrame, contract: TableContract, k
     """
     chosen = survivors(valid_typed_rows(raw, contract), contract)
     if keep_state and contract is not ORDERS:
-        write_table(chosen, job.lake.state(contract.name))
-        chosen = job.spark.read.parquet(job.lake.state(contract.name))
+        write_state(chosen, job.lake.state(contract.name))
+        chosen = read_state(job.spark, job.lake.state(contract.name), contract)
     write_table(
         publish(chosen, contract, job.run_date),
         job.lake.processed(contract.name),
