@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tierlake.contracts import ORDERS
@@ -126,3 +128,30 @@ def test_raw_csv_tables_register_with_their_batches(spark, raw):
     assert df.count() == 7
     assert df.where("ingestion_date = DATE'2026-03-31'").count() == 7
     assert df.columns[-1] == "ingestion_date"
+
+
+def test_empty_results_read_back_as_empty_tables(spark, tmp_path):
+    from tierlake.plans import jobs
+    from tierlake.streaming import jobs as streams
+
+    from golden import RAW_CSV
+
+    root = str(tmp_path / "landing")
+    write_raw_layer(root)
+    # Every payment of this made-up layer is negative, so nothing is paid.
+    pay = os.path.join(root, "payments", "ingestion_date=2026-03-31", "batch-00001.csv")
+    header = RAW_CSV["payments"].split("\n")[0]
+    with open(pay, "w", encoding="utf-8") as fh:
+        fh.write(header + "\no1,1,boleto,1,-3.00\n")
+    metrics = jobs.sales_metrics(spark, root)
+    assert metrics.count() == 0
+    assert metrics.columns == ["order_year", "order_month", "total_revenue", "total_orders", "avg_order_value"]
+    events = str(tmp_path / "events")
+    ddl = ("event_id bigint, event_time timestamp, source string, detail_type string, "
+           "detail struct<job_name:string, job_run_id:string, state:string, message:string, execution_seconds:bigint>")
+    import datetime as dt
+
+    spark.createDataFrame([(1, dt.datetime(2025, 1, 1), "lake.jobs", "Job State Change",
+                            ("clean-orders", "r1", "SUCCEEDED", None, 5))], ddl).write.parquet(events)
+    job = start_job(spark, "test_empty_alerts")
+    assert streams.failure_alerts_stream(job, events).count() == 0

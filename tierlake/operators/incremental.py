@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from tierlake.contracts import TableContract
 from tierlake.operators.cleaning import publish, survivors, valid_typed_rows
 from tierlake.operators.dedup import BATCH_COLUMN
-from tierlake.sources.lake import overwrite_partitions, path_exists, write_table
+from tierlake.sources.lake import overwrite_partitions, path_exists, read_table, write_table
 
 MONTH_COLUMNS = ("order_year", "order_month")
 
@@ -93,7 +93,7 @@ def upsert_by_month(
     """
     incoming_rows = publish(incoming, contract)
     key = list(contract.key)
-    existing = spark.read.parquet(table_path) if path_exists(spark, table_path) else None
+    existing = read_table(spark, table_path, incoming_rows.schema) if path_exists(spark, table_path) else None
     if existing is None:
         write_table(incoming_rows, table_path, MONTH_COLUMNS)
         return [tuple(r) for r in incoming_rows.select(*MONTH_COLUMNS).distinct().collect()]
@@ -110,7 +110,7 @@ def upsert_by_month(
     winners = survivors(in_touched.unionByName(incoming_rows), contract).select(*cols)
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
     write_table(winners, staging, MONTH_COLUMNS)
-    staged = spark.read.parquet(staging).select(*cols)
+    staged = read_table(spark, staging, winners.schema).select(*cols)
     overwrite_partitions(staged, table_path, MONTH_COLUMNS)
     filled = {tuple(r) for r in staged.select(*MONTH_COLUMNS).distinct().collect()}
     emptied = [m for m in touched_months if m not in filled]
@@ -130,8 +130,8 @@ def _same_key(a: str, b: str, key) -> Column:
 
 def read_state(spark: SparkSession, state_path: str, contract: TableContract) -> DataFrame:
     """Survivor state with its raw batch date as a DATE column."""
-    df = spark.read.parquet(state_path)
-    return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("date")).select(*state_columns(contract))
+    ddl = ", ".join(f"`{c}` {t}" for c, t in contract.columns) + f", `{BATCH_COLUMN}` DATE"
+    return read_table(spark, state_path, ddl).select(*state_columns(contract))
 
 
 def write_state(df: DataFrame, state_path: str) -> None:

@@ -30,7 +30,7 @@ from tierlake.operators.incremental import (
 from tierlake.plans import pipeline
 from tierlake.session import JobRun
 from tierlake.sources.catalog import recover_partitions
-from tierlake.sources.lake import overwrite_partitions, write_table
+from tierlake.sources.lake import overwrite_partitions, read_table, write_table
 
 
 def latest_batch_on_or_before(raw: DataFrame, cutoff: dt.date):
@@ -150,7 +150,7 @@ def refresh_sales_metrics_months(job: JobRun, orders_batch: DataFrame, payments_
     fresh = marts.sales_metrics(in_touched, pipeline.read_processed(job, PAYMENTS))
     staging = f"{job.lake.staging('sales_metrics_months')}/{uuid.uuid4().hex}"
     write_table(fresh, staging, MONTH_COLUMNS)
-    staged = spark.read.parquet(staging).select(
+    staged = read_table(spark, staging, fresh.schema).select(
         "total_revenue", "total_orders", "avg_order_value", *MONTH_COLUMNS
     )
     path = job.lake.curated("sales_metrics")

@@ -34,7 +34,7 @@ from tierlake.sources.catalog import (
     recover_partitions,
     register_table,
 )
-from tierlake.sources.lake import write_table
+from tierlake.sources.lake import read_table, write_table
 from tierlake.sources.raw import RawLayer, read_table_file
 
 ANALYST = "role/lake-analyst"
@@ -429,7 +429,7 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     path = job.lake.quarantine(ORDER_ITEMS.name)
     write_table(rejected, path, ("ingestion_date",))
     cols = ORDER_ITEMS.column_names + ["ingestion_date", "reason"]
-    return spark.read.parquet(path).select(*cols)
+    return read_table(spark, path, rejected.schema).select(*cols)
 
 
 def validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:

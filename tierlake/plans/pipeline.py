@@ -33,7 +33,7 @@ from tierlake.sources.catalog import (
     register_table,
     replace_report_table,
 )
-from tierlake.sources.lake import write_table
+from tierlake.sources.lake import read_table, write_table
 from tierlake.sources.raw import RawLayer
 
 log = logging.getLogger(__name__)
@@ -77,9 +77,20 @@ def register_processed(job: JobRun, contract: TableContract, recover: bool = Tru
     return name
 
 
+def processed_schema(contract: TableContract) -> str:
+    """DDL of a processed table in contract order."""
+    types = dict(contract.columns)
+    types[BATCH_COLUMN] = "DATE"
+    types["order_year"] = "INT"
+    types["order_month"] = "INT"
+    return ", ".join(f"`{c}` {types[c]}" for c in processed_columns(contract))
+
+
 def read_processed(job: JobRun, contract: TableContract) -> DataFrame:
     """A processed table read back from its files, columns in contract order."""
-    return job.spark.read.parquet(job.lake.processed(contract.name)).select(*processed_columns(contract))
+    return read_table(job.spark, job.lake.processed(contract.name), processed_schema(contract)).select(
+        *processed_columns(contract)
+    )
 
 
 def build_processed(job: JobRun, raw: RawLayer, contract: TableContract, register: bool = True) -> str:
@@ -124,7 +135,8 @@ def read_curated(job: JobRun, name: str) -> DataFrame:
         "order_details_enriched": curated_columns("order_details_enriched"),
         "sales_metrics": ["order_year", "order_month", "total_revenue", "total_orders", "avg_order_value"],
     }[name]
-    return job.spark.read.parquet(job.lake.curated(name)).select(*order)
+    ddl = ", ".join(f"`{c}` {t}" for c, t in CURATED_TABLES[name]["columns"])
+    return read_table(job.spark, job.lake.curated(name), ddl).select(*order)
 
 
 def curated_frames(job: JobRun) -> dict[str, DataFrame]:
@@ -146,7 +158,7 @@ def refresh_curated(job: JobRun) -> list[tuple[str, int]]:
     out = []
     for name, df in curated_frames(job).items():
         build_curated(job, name, df)
-        out.append((name, job.spark.read.parquet(job.lake.curated(name)).count()))
+        out.append((name, read_curated(job, name).count()))
     return out
 
 
@@ -221,7 +233,7 @@ def refresh_lake(
             step += 1
             policy = retry.get(name, DEFAULT_RETRY)
             qualified = run_step(lambda n=name, d=df: build_curated(job, n, d), name, step, policy, sleep)
-            rows = job.spark.read.parquet(job.lake.curated(name)).count()
+            rows = read_curated(job, name).count()
             results.append(("curated", name, step, rows))
     return results
 

@@ -93,6 +93,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
     )
 
 
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table read with its known schema.
+
+    Giving the schema keeps partition column types fixed and lets a table
+    without data files (an empty partitioned write) read as empty instead of
+    failing schema inference.
+    """
+    return spark.read.schema(schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())

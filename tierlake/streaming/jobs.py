@@ -16,7 +16,7 @@ from tierlake.operators.incremental import batch_survivors, upsert_by_month
 from tierlake.plans import pipeline
 from tierlake.session import JobRun, start_job
 from tierlake.sources.catalog import recover_partitions
-from tierlake.sources.lake import path_exists
+from tierlake.sources.lake import path_exists, read_table
 from tierlake.sources.raw import RawLayer
 from tierlake.streaming import events as ev
 from tierlake.streaming.runners import (
@@ -43,7 +43,7 @@ def failure_alerts_stream(job: JobRun, events_path: str) -> DataFrame:
     alerts = ev.deduplicate_events(ev.job_failure_alerts(stream), job.event_lateness)
     sink = job.lake.sink("job_failure_alerts")
     run_to_parquet(alerts, sink, job.lake.checkpoint("job_failure_alerts"))
-    return job.spark.read.parquet(sink).select(
+    return read_table(job.spark, sink, alerts.schema).select(
         "event_id", "event_time", "job_name", "job_run_id", "state", "message"
     )
 
@@ -118,7 +118,7 @@ def arrivals_stream(job: JobRun, events_path: str) -> DataFrame:
     arrivals = ev.deduplicate_events(ev.skip_empty_files(stream), job.event_lateness)
     sink = job.lake.sink("raw_arrivals")
     run_to_parquet(arrivals, sink, job.lake.checkpoint("raw_arrivals"))
-    return job.spark.read.parquet(sink).select(
+    return read_table(job.spark, sink, arrivals.schema).select(
         "event_id", "event_time", "table_name", "batch_date", "object_key", "object_size"
     )
 
