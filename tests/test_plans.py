@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -82,3 +83,27 @@ def test_results_do_not_depend_on_partitioning(spark, raw):
         return sorted((repr(tuple(r)) for r in marts.sales_metrics(o, p).collect()))
 
     assert run(1) == run(7)
+
+
+def test_joins_reuse_the_partitioning_of_their_inputs(spark, raw):
+    """Without broadcasts, the joins add no shuffle of their own."""
+    from tierlake.contracts import CUSTOMERS, PAYMENTS
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        c = {t.name: clean_table(raw.read(t.name), t, "2026-04-01") for t in (CUSTOMERS, ORDERS, PAYMENTS)}
+        sales = plan_of(marts.sales_metrics(c["orders"], c["payments"]))
+        summary = plan_of(marts.customer_orders_summary(c["customers"], c["orders"], c["payments"]))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    def exchanges(plan: str) -> int:
+        return len(re.findall(r"Exchange \(\d+\)", plan))
+
+    # Dedup of orders and of payments, the per-order roll-up, the monthly groups.
+    assert exchanges(sales) == 4
+    # Dedup of customers, orders and payments, the per-order roll-up and the
+    # per-customer groups; the order join and the customer join add none.
+    assert exchanges(summary) == 5
