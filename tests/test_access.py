@@ -94,3 +94,17 @@ def test_governed_query_job_matches_monthly_metrics(spark):
     for r in metrics.collect():
         assert yearly[r["order_year"]]["paid_orders"] == r["paid_orders"]
         assert abs(yearly[r["order_year"]]["revenue"] - r["revenue"]) < 1e-6
+
+
+def test_governed_sql_runs_queries_only(spark, grants, summary, tmp_path):
+    path = str(tmp_path / "summary")
+    summary.write.parquet(path)
+    spark.sql("CREATE DATABASE IF NOT EXISTS governed_test")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS governed_test.keep USING parquet LOCATION '{path}'")
+    tables = {("curated", "customer_orders_summary"): spark.read.parquet(path)}
+    g = access.collect_grants(grants)
+    with pytest.raises(access.AccessDenied):
+        access.governed_sql(spark, "DROP TABLE governed_test.keep", "role/lake-analyst", g, tables)
+    assert spark.catalog.tableExists("governed_test.keep")
+    ok = access.governed_sql(spark, "SELECT customer_id FROM customer_orders_summary;", "role/lake-analyst", g, tables)
+    assert ok.count() == 1

@@ -102,8 +102,10 @@ def governed_sql(
     only. Ungranted tables get no view, so a query naming one fails to resolve
     and is refused. A statement that reaches an ungranted table through its
     qualified catalog name is refused too, because every file the query reads
-    must belong to a granted table. The views are dropped once the statement
-    is analyzed; the returned DataFrame keeps its resolved plan.
+    must belong to a granted table. Only queries run: the statement is
+    analyzed as a subquery, so commands are refused before they execute. The
+    views are dropped once the statement is analyzed; the returned DataFrame
+    keeps its resolved plan.
     """
     views: dict[str, DataFrame] = {}
     plain: dict[str, list] = {}
@@ -122,8 +124,11 @@ def governed_sql(
     for name, df in views.items():
         df.createOrReplaceTempView(name)
         allowed_files.update(df.inputFiles())
+    # Wrapping the statement as a subquery lets only queries through: a
+    # command such as DROP or INSERT is a syntax error there and never runs.
+    query = f"SELECT * FROM ({sql.strip().rstrip(';')}) AS governed_result"
     try:
-        result = spark.sql(sql)
+        result = spark.sql(query)
     except Exception as exc:
         raise AccessDenied(f"{principal} may not run this statement: {exc}") from exc
     finally:
