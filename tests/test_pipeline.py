@@ -155,3 +155,13 @@ def test_empty_results_read_back_as_empty_tables(spark, tmp_path):
                             ("clean-orders", "r1", "SUCCEEDED", None, 5))], ddl).write.parquet(events)
     job = start_job(spark, "test_empty_alerts")
     assert streams.failure_alerts_stream(job, events).count() == 0
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from tierlake.__main__ import job_names, main
+
+    assert {"refresh_lake", "sales_metrics", "job_failure_alerts"} <= set(job_names())
+    root = write_raw_layer(str(tmp_path / "landing"))
+    out = str(tmp_path / "out")
+    assert main(["sales_metrics", root, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 3
