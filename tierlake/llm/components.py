@@ -15,7 +15,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours and then the label of that label, so chains shorten
     by a factor each round. A much linked id costs one pre-aggregated row per task.
     """
-    both = settled(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b")
+    # Tie what an id is linked with to the smallest of it: many links between the same few ids become one each.
+    least = links.groupBy("b").agg(F.min("a").alias("least"))
+    stars = links.join(least, "b").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+    stars = stars.where("a <> b").distinct()
+    both = settled(stars.union(stars.select("b", "a")).distinct())
     labels = settled(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
     while True:
         near = (

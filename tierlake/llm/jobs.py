@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.decontamination import find_benchmark_items
 from tierlake.llm.language import identify_languages
+from tierlake.llm.line_chunks import remove_repeated_passages
 from tierlake.llm.mixing import mix_sources, word_count
 from tierlake.llm.near_duplicates import near_duplicates
+from tierlake.llm.personal_data import find_personal_data
+from tierlake.llm.quality import rate_quality
 from tierlake.llm.storage import run_folder
+from tierlake.llm.token_counts import count_tokens
 from tierlake.llm.token_files import checksum, read_token_files, write_token_files
 
 END_ID = 2
@@ -61,3 +65,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain items of the benchmark."""
     return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on the quality of every document."""
+    return rate_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under the unigram vocabulary."""
+    return count_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and secrets in every document."""
+    return find_personal_data(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of several lines that earlier ones have."""
+    return remove_repeated_passages(_table(spark, folder, "documents"))

@@ -15,7 +15,7 @@ import numpy as np
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTE = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.random.default_rng(12).integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
@@ -59,7 +59,7 @@ def blocks(texts: list[bytes], lower: bool = False) -> Iterator[Block]:
         joined = b"\n".join(texts[at:to]) + b"\n"
         data = np.frombuffer(joined.lower() if lower else joined, np.uint8)
         offset = np.cumsum([0, *(len(t) + 1 for t in texts[at:to])])
-        space = _SPACE[data]
+        space = SPACE[data]
         edge = np.flatnonzero(np.diff(space, prepend=True))
         start, end = edge[0::2], edge[1::2]
         yield Block(range(at, to), data, offset, start, end, np.searchsorted(start, offset))
