@@ -14,6 +14,7 @@ from tierlake.llm.mixing import mix_sources, word_count
 from tierlake.llm.near_duplicates import near_duplicates
 from tierlake.llm.personal_data import find_personal_data
 from tierlake.llm.quality import rate_quality
+from tierlake.llm.repeated_strings import remove_repeated_strings
 from tierlake.llm.storage import run_folder
 from tierlake.llm.token_counts import count_tokens
 from tierlake.llm.token_files import checksum, read_token_files, write_token_files
@@ -85,3 +86,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages of several lines that earlier ones have."""
     return remove_repeated_passages(_table(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that earlier ones have."""
+    return remove_repeated_strings(_table(spark, folder, "documents")).drop("kept")
