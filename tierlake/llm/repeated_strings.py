@@ -138,6 +138,32 @@ def _shared_hashes(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     )
 
 
+def _stretches(values: list[int], pieces: list[bytes], owner: np.ndarray, length: int) -> dict[int, list[tuple[int, int]]]:
+    """Per piece, the stretches covered by strings that a piece of an earlier document has too.
+
+    Only pieces filed under the same value can share a string.
+    """
+    _, same, times = np.unique(np.array(values, np.int64), return_inverse=True, return_counts=True)
+    use = np.flatnonzero(times[same] > 1)
+    if not len(use):
+        return {}
+    size = np.array([len(pieces[k]) for k in use])
+    many = size - length + 1
+    which = np.repeat(use, many)
+    inner = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+    data = np.frombuffer(b"".join(pieces[k] for k in use), np.uint8)
+    order, head = equal_strings(data, np.repeat(np.cumsum(size) - size, many) + inner, length)
+    docs = owner[which[order]]
+    earliest = np.repeat(np.minimum.reduceat(docs, head), np.diff(np.append(head, len(docs))))
+    gone = np.sort(order[docs > earliest])
+    new = np.flatnonzero((np.diff(gone, prepend=-2) != 1) | (np.diff(which[gone], prepend=-1) != 0))
+    last = np.append(new[1:], len(gone)) - 1
+    found: dict[int, list[tuple[int, int]]] = {}
+    for k, a, b in zip(which[gone[new]].tolist(), inner[gone[new]].tolist(), inner[gone[last]].tolist() if len(new) else []):
+        found.setdefault(k, []).append((a, b + length))
+    return found
+
+
 def _earlier_strings(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Stretches covered by strings that an earlier document has: ``doc_id, begins, ends``."""
 
@@ -149,39 +175,38 @@ def _earlier_strings(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 known = np.concatenate([np.frombuffer(s["hashes"], "<u4").astype(np.uint64) * np.uint64(buckets) + np.uint64(s["bucket"]) for s in shared[row]])
                 mine = (value >> np.uint64(32)) * np.uint64(buckets) + value % np.uint64(buckets)
                 for k in np.flatnonzero(np.isin(mine, known)).tolist():
-                    rows.append((int(value[k] % np.uint64(buckets)), ids[row], first[k], texts[row][first[k] : last[k] + length]))
+                    rows.append((int(value[k] % np.uint64(buckets)), int(value[k] >> np.uint64(1)), ids[row], first[k], texts[row][first[k] : last[k] + length]))
             if rows:
                 bucket = np.array([r[0] for r in rows])
                 out = []
                 for b, part in _grouped(bucket):
                     own = [rows[i] for i in part]
-                    places = np.array([(r[1], r[2], len(r[3])) for r in own], np.int64)
-                    out.append((b, places.tobytes(), b"".join(r[3] for r in own)))
+                    places = np.array([(*r[1:4], len(r[4])) for r in own], np.int64)
+                    out.append((b, places.tobytes(), b"".join(r[4] for r in own)))
                 columns = list(zip(*out))
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["bucket", "places", "data"])
 
     def sort(table):
-        doc, place, size = _numbers(table.column("places"), np.int64).reshape(-1, 3).T
-        data = _numbers(table.column("data"), np.uint8)
-        begin = np.cumsum(size) - size
-        many = size - length + 1
-        owner = np.repeat(np.arange(len(doc)), many)
-        inner = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        order, head = equal_strings(data, begin[owner] + inner, length)
-        ids = doc[owner][order]
-        earliest = np.repeat(np.minimum.reduceat(ids, head), np.diff(np.append(head, len(ids)))) if len(ids) else ids
-        gone = np.sort(order[ids > earliest])
-        # Neighbouring starts of one run make one stretch.
-        new = np.flatnonzero((np.diff(gone, prepend=-2) != 1) | (np.diff(owner[gone], prepend=-1) != 0))
-        last = np.append(new[1:], len(gone)) - 1
-        a = place[owner[gone[new]]] + inner[gone[new]]
-        b = place[owner[gone[new]]] + inner[gone[last]] + length
-        parts = list(_grouped(doc[owner[gone[new]]]))
+        value, doc, place, size = _numbers(table.column("places"), np.int64).reshape(-1, 4).T
+        data, end = b"".join(table.column("data").to_pylist()), np.cumsum(size)
+        # Equal pieces hold equal strings: all but the earliest document's go whole, and one piece stands for all.
+        number: dict[tuple[int, bytes], int] = {}
+        piece = np.array([number.setdefault((v, data[e - n : e]), len(number)) for v, e, n in zip(value.tolist(), end.tolist(), size.tolist())], np.int64)
+        owner = np.full(len(number), np.iinfo(np.int64).max)
+        np.minimum.at(owner, piece, doc)
+        stretches = _stretches([v for v, _ in number], [t for _, t in number], owner, length)
+        found: dict[int, list[tuple[int, int]]] = {}
+        for k, d, at, n in zip(piece.tolist(), doc.tolist(), place.tolist(), size.tolist()):
+            if d > owner[k]:
+                found.setdefault(d, []).append((at, at + n))
+            elif k in stretches:
+                found.setdefault(d, []).extend((at + x, at + y) for x, y in stretches[k])
+        both = [np.array(f, np.int64) for f in found.values()]
         return pa.table(
             {
-                "doc_id": pa.array([d for d, _ in parts], pa.int64()),
-                "begins": pa.array([a[p].tobytes() for _, p in parts], pa.binary()),
-                "ends": pa.array([b[p].tobytes() for _, p in parts], pa.binary()),
+                "doc_id": pa.array(list(found), pa.int64()),
+                "begins": pa.array([f[:, 0].tobytes() for f in both], pa.binary()),
+                "ends": pa.array([f[:, 1].tobytes() for f in both], pa.binary()),
             }
         )
 
