@@ -108,3 +108,19 @@ def test_governed_sql_runs_queries_only(spark, grants, summary, tmp_path):
     assert spark.catalog.tableExists("governed_test.keep")
     ok = access.governed_sql(spark, "SELECT customer_id FROM customer_orders_summary;", "role/lake-analyst", g, tables)
     assert ok.count() == 1
+
+
+def test_catalog_names_and_paths_are_refused(spark, grants, summary, tmp_path):
+    path = str(tmp_path / "summary")
+    summary.write.parquet(path)
+    spark.sql("CREATE DATABASE IF NOT EXISTS refused_test")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS refused_test.customer_orders_summary USING parquet LOCATION '{path}'")
+    tables = {("curated", "customer_orders_summary"): spark.read.parquet(path)}
+    g = access.collect_grants(grants)
+    run = lambda sql: access.governed_sql(spark, sql, "role/lake-analyst", g, tables)
+    assert "total_spent" not in run("WITH s AS (SELECT * FROM customer_orders_summary) SELECT * FROM s").columns
+    for name in (f"parquet.`{path}`", "refused_test.customer_orders_summary"):
+        with pytest.raises(access.AccessDenied):
+            run(f"SELECT * FROM {name}")
+        with pytest.raises(access.AccessDenied):
+            run(f"SELECT customer_id FROM customer_orders_summary WHERE customer_id IN (SELECT customer_id FROM {name})")

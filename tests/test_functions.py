@@ -107,3 +107,10 @@ def test_project_joined_keeps_clashing_columns_apart(spark):
     joined = a.join(b, F.col("o.order_id") == F.col("i.order_id"))
     out = project_joined(joined, {"o.order_id": "order_id", "i.ingestion_date": "item_batch"})
     assert [tuple(r) for r in out.collect()] == [("o1", "2024-02-01")]
+
+
+def test_sums_keep_fractions_below_a_millionth(spark):
+    from tierlake.functions.money import money_sum
+
+    row = spark.createDataFrame([(4e-7,), (4e-7,)], "v double").agg(money_sum("v")).first()
+    assert row[0] == 8e-7

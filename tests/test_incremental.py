@@ -39,7 +39,7 @@ def orders_raw(spark):
 def test_order_merge_equals_rebuild_and_replays_cleanly(spark, orders_raw):
     before, batch = orders_raw
     job = start_job(spark, "test_merge_orders")
-    incremental.build_processed_from(job, before, ORDERS)
+    pipeline.build_processed_from(job, before, ORDERS)
     merged = incremental.merge_batch(job, batch, ORDERS)
     expected = rows_of(clean_table(before.unionByName(batch), ORDERS))
     assert rows_of(merged) == expected
@@ -52,7 +52,7 @@ def test_moving_the_only_order_out_of_a_month_empties_it(spark):
     job = start_job(spark, "test_merge_move")
     before = spark.createDataFrame([order("o1", "2024-01-05 10:00:00")], ORDER_DDL)
     batch = spark.createDataFrame([order("o1", "2024-03-02 10:00:00", batch=D2)], ORDER_DDL)
-    incremental.build_processed_from(job, before, ORDERS)
+    pipeline.build_processed_from(job, before, ORDERS)
     merged = incremental.merge_batch(job, batch, ORDERS)
     assert [(r["order_year"], r["order_month"]) for r in merged.collect()] == [(2024, 3)]
     assert spark.table(job.table("processed", "orders")).where("order_month = 1").count() == 0
@@ -64,7 +64,7 @@ def test_customer_merge_keeps_raw_values_for_the_next_survivor(spark):
     before = spark.createDataFrame([("c1", "u1", "01409", "alpha", "SP", D1), ("c2", "u2", "22775", "beta", "RJ", D1)], ddl)
     batch = spark.createDataFrame([("c1", "u1", "99001", "gamma", "SP", D2), ("c1", "u1", "11001", "gamma", "SP", D2)], ddl)
     job = start_job(spark, "test_merge_customers")
-    incremental.build_processed_from(job, before, CUSTOMERS)
+    pipeline.build_processed_from(job, before, CUSTOMERS)
     merged = {r["customer_id"]: r for r in incremental.merge_batch(job, batch, CUSTOMERS).collect()}
     assert merged["c1"]["customer_zip_code_prefix"] == "11"
     assert merged["c2"]["customer_zip_code_prefix"] == "22"
@@ -80,8 +80,8 @@ def test_sales_months_refresh_equals_rebuild(spark, orders_raw):
     )
     pays_batch = spark.createDataFrame([("o5", "1", "voucher", "1", "7.50", D2), ("o2", "2", "voucher", "1", "1.00", D2)], PAY_DDL)
     job = start_job(spark, "test_sales_months")
-    incremental.build_processed_from(job, before, ORDERS)
-    incremental.build_processed_from(job, pays_before, PAYMENTS)
+    pipeline.build_processed_from(job, before, ORDERS)
+    pipeline.build_processed_from(job, pays_before, PAYMENTS)
     incremental.build_sales_metrics(job)
     touched = incremental.refresh_sales_metrics_months(job, batch, pays_batch)
     assert (2024, 1) in touched and (2024, 3) in touched
@@ -113,7 +113,7 @@ def test_merge_leaves_untouched_months_byte_for_byte(spark):
     )
     batch = spark.createDataFrame([order("o1", "2024-03-02 10:00:00", "delivered", D2)], ORDER_DDL)
     job = start_job(spark, "test_merge_untouched")
-    incremental.build_processed_from(job, before, ORDERS)
+    pipeline.build_processed_from(job, before, ORDERS)
     root = job.lake.processed("orders").replace("file:", "")
     files_before = _files_by_month(root)
     incremental.merge_batch(job, batch, ORDERS)
@@ -129,7 +129,7 @@ def test_order_leaving_the_null_month_empties_it(spark):
     job = start_job(spark, "test_merge_null_month")
     before = spark.createDataFrame([order("o1", "not-a-date"), order("o2", "2024-01-05 10:00:00")], ORDER_DDL)
     batch = spark.createDataFrame([order("o1", "2024-03-02 10:00:00", batch=D2)], ORDER_DDL)
-    incremental.build_processed_from(job, before, ORDERS)
+    pipeline.build_processed_from(job, before, ORDERS)
     merged = incremental.merge_batch(job, batch, ORDERS)
     assert sorted((r["order_id"], r["order_month"]) for r in merged.collect()) == [("o1", 3), ("o2", 1)]
 
@@ -143,7 +143,7 @@ def test_payment_merge_matches_null_key_parts_and_keeps_old_dates(spark):
     )
     batch = spark.createDataFrame([("o1", None, "boleto", "1", "12.00", D2), ("o3", "1", "boleto", "2", "4.00", D2)], PAY_DDL)
     job = start_job(spark, "test_merge_payments_state")
-    incremental.build_processed_from(job, before, PAYMENTS)
+    pipeline.build_processed_from(job, before, PAYMENTS)
     state_root = job.lake.state("payments").replace("file:", "")
     old_files = {p: v for p, v in _files_by_month(state_root).items() if "2023-12-01" in p}
     merged = rows_of(incremental.merge_batch(job, batch, PAYMENTS))
@@ -153,3 +153,27 @@ def test_payment_merge_matches_null_key_parts_and_keeps_old_dates(spark):
     after = _files_by_month(state_root)
     assert old_files and all(after.get(p) == v for p, v in old_files.items())
     assert rows_of(incremental.merge_batch(job, batch, PAYMENTS)) == merged
+
+
+def test_merges_after_full_loads_keep_earlier_rows(spark):
+    # Made-up payments: two full loads with a merge after each.
+    before = spark.createDataFrame([("o1", "1", "boleto", "1", "10.00", D1), ("o2", "1", "boleto", "1", "20.00", D1)], PAY_DDL)
+    batch = spark.createDataFrame([("o3", "1", "voucher", "1", "7.50", D2)], PAY_DDL)
+
+    class Raw:
+        def read(self, table):
+            return before
+
+    job = start_job(spark, "test_merge_after_refresh")
+    expected = rows_of(clean_table(before.unionByName(batch), PAYMENTS, job.run_date))
+    for _ in range(2):
+        pipeline.build_processed(job, Raw(), PAYMENTS)
+        assert rows_of(incremental.merge_batch(job, batch, PAYMENTS)) == expected
+
+
+def test_merge_refuses_a_table_without_state(spark):
+    job = start_job(spark, "test_merge_without_state")
+    rows = spark.createDataFrame([("o1", "1", "boleto", "1", "10.00", D1)], PAY_DDL)
+    clean_table(rows, PAYMENTS, job.run_date).write.parquet(job.lake.processed("payments"))
+    with pytest.raises(incremental.MissingStateError):
+        incremental.merge_batch(job, rows, PAYMENTS)

@@ -81,3 +81,15 @@ def test_retention_keeps_rows_strictly_after_the_cutoff(spark):
     kept = [r[0] for r in apply_retention(df, "ingestion_date", 30, dt.date(2025, 1, 15)).orderBy("ingestion_date").collect()]
     assert kept == dates[1:]
     assert apply_retention(df, "ingestion_date", 30, "2025-01-15").where(F.col("ingestion_date") < "2024-12-17").count() == 0
+
+
+def test_landed_text_comes_back_unchanged(spark, tmp_path):
+    from tierlake.sources.raw import append_raw_batch, csv_scan
+
+    # Made-up order values with outer spaces, quotes and commas.
+    values = [" shipped ", 'say "yes", then', "a,b", 'ends with "']
+    rows = [(f"o{i}", "c1", v, *[None] * 5) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ORDERS.column_names))
+    append_raw_batch(spark, df, str(tmp_path / "orders"), "2024-01-01")
+    got = csv_scan(spark, str(tmp_path / "orders"), ORDERS).orderBy("order_id").collect()
+    assert [r["order_status"] for r in got] == values

@@ -148,3 +148,17 @@ def test_orders_upsert_streams_landed_csv_batches(spark, tmp_path):
     assert got["o4"]["order_status"] == "delivered"
     assert got["o4"]["ingestion_date"] == dt.date(2024, 1, 2)
     assert (got["o2"]["order_year"], got["o2"]["order_month"]) == (2018, 2)
+
+
+def test_late_events_and_old_files_still_count(spark, tmp_path):
+    folder = str(tmp_path / "events")
+    week = 7 * 24 * 60
+    write_events(spark, folder, "a", [job_event(1, 2 * week, "FAILED", secs=5)])
+    job = start_job(spark, "test_late")
+    assert streams.failure_alerts_stream(job, folder).count() == 1
+    write_events(spark, folder, "b", [job_event(2, 0, "FAILED", run="r2", secs=7)])
+    for name in os.listdir(folder):
+        if name.startswith("b-"):
+            os.utime(os.path.join(folder, name), (1_600_000_000, 1_600_000_000))
+    assert sorted(r["event_id"] for r in streams.failure_alerts_stream(job, folder).collect()) == [1, 2]
+    assert sum(r["failed"] for r in streams.job_windows_stream(job, folder).collect()) == 2

@@ -3,9 +3,9 @@
 A plain DOUBLE sum depends on the order in which partitions are combined, so
 the same data can give totals that differ in the last bits between runs or
 partition counts. Money is therefore summed as an exact decimal (to the
-micro-unit) and converted to DOUBLE once at the end. Values that a decimal
-cannot hold (NaN, infinities and magnitudes of 1e18 and more) are summed as
-doubles on the side, so a NaN still turns the total into NaN as a DOUBLE sum
+micro-unit) and converted to DOUBLE once at the end. Values that such a decimal
+cannot hold (NaN, infinities, magnitudes of 1e18 and more) and what lies below a
+micro-unit are summed as doubles on the side, so a NaN still turns the total into NaN as a DOUBLE sum
 would.
 
 The sum is split into partial columns that add up associatively. A per-order
@@ -29,13 +29,16 @@ def _is_exact(c: Column) -> Column:
     return (~F.isnan(c)) & (F.abs(c) < F.lit(_EXACT_LIMIT))
 
 
+def _rest(c: Column) -> Column:
+    """What the exact part of a value leaves over; 0 for amounts of up to six decimals."""
+    return F.when(c.isNull(), 0.0).when(_is_exact(c), c - c.cast(EXACT_TYPE).cast("double")).otherwise(c)
+
+
 def partial_columns(col, prefix: str) -> list[Column]:
     """Aggregate expressions of one partial sum: exact part, inexact part and count."""
     c = as_column(col)
     exact = F.sum(F.when(_is_exact(c), c.cast(EXACT_TYPE))).alias(f"{prefix}_exact")
-    inexact = F.sum(
-        F.when(c.isNotNull() & ~_is_exact(c), c).otherwise(F.lit(0.0))
-    ).alias(f"{prefix}_inexact")
+    inexact = F.sum(_rest(c)).alias(f"{prefix}_inexact")
     count = F.count(c).alias(f"{prefix}_n")
     return [exact, inexact, count]
 
@@ -66,7 +69,7 @@ def money_sum(col) -> Column:
     """One-step reproducible sum for use inside a single ``agg``."""
     c = as_column(col)
     exact = F.sum(F.when(_is_exact(c), c.cast(EXACT_TYPE)))
-    inexact = F.sum(F.when(c.isNotNull() & ~_is_exact(c), c).otherwise(F.lit(0.0)))
+    inexact = F.sum(_rest(c))
     n = F.count(c)
     return F.when(n > 0, F.coalesce(exact.cast("double"), F.lit(0.0)) + inexact)
 

@@ -10,6 +10,8 @@ can still read the files, so it is not a security boundary on its own.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +90,17 @@ def role_view(
     return df.select(*visible)
 
 
+def _relations(spark: SparkSession, sql: str) -> set[str]:
+    """Names of the tables, views and paths that a query reads, but for its own WITH clauses."""
+    try:
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).treeString()
+    except Exception as exc:
+        raise AccessDenied(f"not a query: {exc}") from exc
+    own = {name.lower() for name in re.findall(r"(\w+)\s*(?:\([^()]*\))?\s+AS\s*\(\s*(?:SELECT|WITH|VALUES|FROM|TABLE)\b", sql, re.I)}
+    names = {n.strip() for n in re.findall(r"UnresolvedRelation \[([^\]]*)\]", plan)}
+    return {n for n in names if n.lower() not in own}
+
+
 def governed_sql(
     spark: SparkSession,
     sql: str,
@@ -100,9 +113,8 @@ def governed_sql(
     Every granted table becomes a temporary view named ``<database>_<table>``
     (and plain ``<table>`` when that name is unique) with the granted columns
     only. Ungranted tables get no view, so a query naming one fails to resolve
-    and is refused. A statement that reaches an ungranted table through its
-    qualified catalog name is refused too, because every file the query reads
-    must belong to a granted table. Only queries run: the statement is
+    and is refused. So is every statement that names a catalog table or a path:
+    these views are all it may read, and they hold the granted columns only. Only queries run: the statement is
     analyzed as a subquery, so commands are refused before they execute. The
     views are dropped once the statement is analyzed; the returned DataFrame
     keeps its resolved plan.
@@ -124,6 +136,11 @@ def governed_sql(
     for name, df in views.items():
         df.createOrReplaceTempView(name)
         allowed_files.update(df.inputFiles())
+    unknown = _relations(spark, sql) - views.keys()
+    if unknown:
+        for name in views:
+            spark.catalog.dropTempView(name)
+        raise AccessDenied(f"{principal} may only read {sorted(views)}, not {sorted(unknown)}")
     # Wrapping the statement as a subquery lets only queries through: a
     # command such as DROP or INSERT is a syntax error there and never runs.
     query = f"SELECT * FROM ({sql.strip().rstrip(';')}) AS governed_result"

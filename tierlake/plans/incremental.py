@@ -16,21 +16,19 @@ from pyspark.sql.types import StructType
 
 from tierlake.contracts import ORDERS, PAYMENTS, TableContract
 from tierlake.operators import marts
-from tierlake.operators.cleaning import publish, survivors, valid_typed_rows
+from tierlake.operators.cleaning import publish
 from tierlake.operators.dedup import BATCH_COLUMN
 from tierlake.operators.incremental import (
     MONTH_COLUMNS,
     batch_survivors,
     clear_partitions,
-    read_state,
     upsert_by_month,
     upsert_state,
-    write_state,
 )
 from tierlake.plans import pipeline
 from tierlake.session import JobRun
 from tierlake.sources.catalog import recover_partitions
-from tierlake.sources.lake import overwrite_partitions, read_table, write_table
+from tierlake.sources.lake import overwrite_partitions, path_exists, read_table, write_table
 
 
 def latest_batch_on_or_before(raw: DataFrame, cutoff: dt.date):
@@ -53,29 +51,14 @@ def land_batches(raw: DataFrame, table_path: str) -> None:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .partitionBy(BATCH_COLUMN)
         .csv(table_path)
     )
 
 
-def build_processed_from(job: JobRun, raw: DataFrame, contract: TableContract, keep_state: bool = True) -> str:
-    """Clean ``raw`` into the processed table; also keep merge state when it needs one.
-
-    Orders keep their raw batch date and unmasked values, so the processed
-    table is its own state. Other tables get a state table of survivors.
-    """
-    chosen = survivors(valid_typed_rows(raw, contract), contract)
-    if keep_state and contract is not ORDERS:
-        write_state(chosen, job.lake.state(contract.name))
-        chosen = read_state(job.spark, job.lake.state(contract.name), contract)
-    write_table(
-        publish(chosen, contract, job.run_date),
-        job.lake.processed(contract.name),
-        contract.partition_by,
-        rebalance=not contract.stamp_run_date,
-    )
-    pipeline.ensure_databases(job, ("processed",))
-    return pipeline.register_processed(job, contract)
+class MissingStateError(RuntimeError):
+    """A processed table exists without the survivors that a merge has to start from."""
 
 
 def merge_batch(job: JobRun, raw_batch: DataFrame, contract: TableContract) -> DataFrame:
@@ -93,6 +76,8 @@ def merge_batch(job: JobRun, raw_batch: DataFrame, contract: TableContract) -> D
         upsert_by_month(spark, job.lake.processed(contract.name), incoming, contract, staging)
         pipeline.register_processed(job, contract)
     else:
+        if path_exists(spark, job.lake.processed(contract.name)) and not path_exists(spark, job.lake.state(contract.name)):
+            raise MissingStateError(f"{contract.name} has no merge state; rebuild it from all raw batches first")
         state = upsert_state(spark, job.lake.state(contract.name), incoming, contract, staging)
         write_table(
             publish(state, contract, job.run_date),

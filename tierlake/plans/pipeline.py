@@ -24,8 +24,9 @@ from tierlake.contracts import (
     TableContract,
 )
 from tierlake.operators import marts, reports
-from tierlake.operators.cleaning import clean_table
+from tierlake.operators.cleaning import publish, survivors, valid_typed_rows
 from tierlake.operators.dedup import BATCH_COLUMN
+from tierlake.operators.incremental import read_state, write_state
 from tierlake.session import JobRun
 from tierlake.sources.catalog import (
     create_layer_database,
@@ -95,7 +96,21 @@ def read_processed(job: JobRun, contract: TableContract) -> DataFrame:
 
 def build_processed(job: JobRun, raw: RawLayer, contract: TableContract, register: bool = True) -> str:
     """Clean one raw table, replace its processed table and register it."""
-    df = clean_table(raw.read(contract.name), contract, job.run_date)
+    return build_processed_from(job, raw.read(contract.name), contract, register)
+
+
+def build_processed_from(job: JobRun, raw: DataFrame, contract: TableContract, register: bool = True) -> str:
+    """Clean ``raw`` into the processed table, with the state that later merges start from.
+
+    Orders keep their raw batch date and unmasked values, so the processed
+    table is its own state. Other tables get a state table of survivors,
+    replaced together with the processed table so that the two never differ.
+    """
+    chosen = survivors(valid_typed_rows(raw, contract), contract)
+    if contract is not ORDERS:
+        write_state(chosen, job.lake.state(contract.name))
+        chosen = read_state(job.spark, job.lake.state(contract.name), contract)
+    df = publish(chosen, contract, job.run_date)
     write_table(df, job.lake.processed(contract.name), contract.partition_by, rebalance=not contract.stamp_run_date)
     if register:
         ensure_databases(job, ("processed",))

@@ -16,9 +16,6 @@ per run with ``--conf``:
 ``spark.tierlake.batchCutoff``
     Incremental jobs merge the latest batch on or before this date
     (default 2024-06-30).
-``spark.tierlake.eventLateness``
-    How late an event may arrive and still count in the event streams; also
-    how long redelivered event ids are remembered (default ``6 hours``).
 """
 
 from __future__ import annotations
@@ -82,7 +79,6 @@ class JobRun:
     run_date: dt.date
     as_of: dt.date
     batch_cutoff: dt.date
-    event_lateness: str = "6 hours"
 
     def database(self, layer: str) -> str:
         return f"{self.db_prefix}{layer}"
@@ -113,5 +109,4 @@ def start_job(spark: SparkSession, job_name: str) -> JobRun:
         run_date=_date(spark, "runDate", DEFAULT_RUN_DATE),
         as_of=_date(spark, "asOfDate", DEFAULT_AS_OF_DATE),
         batch_cutoff=_date(spark, "batchCutoff", DEFAULT_BATCH_CUTOFF),
-        event_lateness=_conf(spark, "eventLateness", "6 hours"),
     )

@@ -35,7 +35,7 @@ def csv_scan(spark: SparkSession, path: str, contract: TableContract | None = No
     order (``enforceSchema`` off), so a file with swapped columns fails instead
     of shifting values between columns.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("escape", '"')
     if contract is not None:
         reader = reader.schema(raw_text_schema(contract)).option("enforceSchema", False)
     else:
@@ -78,7 +78,15 @@ def append_raw_batch(spark: SparkSession, df: DataFrame, table_path: str, batch_
     if fs.exists(jvm_path):
         raise BatchExistsError(f"batch {target} is already landed")
     body = df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
-    body.write.mode("errorifexists").option("header", True).option("emptyValue", "").csv(target)
+    (
+        body.write.mode("errorifexists")
+        .option("header", True)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .csv(target)
+    )
     return target
 
 

@@ -1,14 +1,8 @@
 """Job-state and storage events: filters, alerts and five-minute job charts.
 
-Events arrive at least once and up to a few hours late. Each stream drops
-redelivered copies with ``dropDuplicatesWithinWatermark`` on ``event_id``,
-which keeps only the ids younger than the watermark in state, so state stays
-bounded however long the stream runs. Events older than the watermark are
-late beyond the allowed lateness; the default allows six hours, twice the
-lateness the event bus is known to produce.
-
-The transforms here work on batch and streaming DataFrames alike; the
-``sinks`` module runs them as restartable streams.
+Events arrive at least once and late. Repeated copies share their ``event_id``.
+The transforms here work on batch and streaming DataFrames alike; the ``jobs``
+module runs them as restartable streams.
 """
 
 from __future__ import annotations
@@ -30,7 +24,6 @@ ALERT_STATES = ("FAILED", "TIMEOUT", "STOPPED")
 RAW_TABLE_FOLDERS = ("customers", "orders", "order_items", "payments", "products")
 
 WINDOW_SECONDS = 300
-DEFAULT_LATENESS = "6 hours"
 
 
 def raw_key_pattern(tables=RAW_TABLE_FOLDERS) -> str:
@@ -38,11 +31,6 @@ def raw_key_pattern(tables=RAW_TABLE_FOLDERS) -> str:
     return r"^(" + "|".join(tables) + r")/ingestion_date=(\d{4}-\d{2}-\d{2})/([^/]+)$"
 
 
-def deduplicate_events(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """One row per ``event_id``; state holds ids for ``lateness`` past the watermark."""
-    return events.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
-
-
 def lake_job_events(events: DataFrame) -> DataFrame:
     """Job state changes of the lake's jobs, with the detail fields flattened."""
     return events.where(
@@ -58,6 +46,11 @@ def lake_job_events(events: DataFrame) -> DataFrame:
     )
 
 
+def final_job_events(events: DataFrame) -> DataFrame:
+    """State changes that end a run of a lake job."""
+    return lake_job_events(events).where(F.col("state").isin(*FINAL_STATES)).drop("message")
+
+
 def job_failure_alerts(events: DataFrame) -> DataFrame:
     """Alert rows for runs that ended FAILED, TIMEOUT or STOPPED (exact case)."""
     return lake_job_events(events).where(F.col("state").isin(*ALERT_STATES)).select(
@@ -98,17 +91,6 @@ def job_window_partials(job_events: DataFrame, seconds: int = WINDOW_SECONDS) ->
     )
 
 
-def merge_window_partials(partials: DataFrame) -> DataFrame:
-    """Add up partials of the same window and job."""
-    return partials.groupBy("window_start", "window_end", "job_name").agg(
-        F.sum("final_events").alias("final_events"),
-        F.sum("succeeded").alias("succeeded"),
-        F.sum("failed").alias("failed"),
-        F.sum("duration_sum").alias("duration_sum"),
-        F.sum("duration_runs").alias("duration_runs"),
-    )
-
-
 def job_success_counts(windows: DataFrame) -> DataFrame:
     return windows.where(F.col("succeeded") > 0).select(
         "window_start", "window_end", "job_name", F.col("succeeded").cast("bigint").alias("succeeded")

@@ -16,7 +16,7 @@ from tierlake.operators.incremental import batch_survivors, upsert_by_month
 from tierlake.plans import pipeline
 from tierlake.session import JobRun, start_job
 from tierlake.sources.catalog import recover_partitions
-from tierlake.sources.lake import path_exists, read_table
+from tierlake.sources.lake import path_exists
 from tierlake.sources.raw import RawLayer
 from tierlake.streaming import events as ev
 from tierlake.streaming.runners import (
@@ -24,7 +24,6 @@ from tierlake.streaming.runners import (
     read_file_stream,
     read_raw_batch_stream,
     run_foreach_batch,
-    run_to_parquet,
 )
 
 
@@ -37,15 +36,25 @@ def _events_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def failure_alerts_stream(job: JobRun, events_path: str) -> DataFrame:
-    """Alert each failed, timed-out or stopped run once into a Parquet sink."""
-    stream = read_file_stream(job.spark, events_path)
-    alerts = ev.deduplicate_events(ev.job_failure_alerts(stream), job.event_lateness)
-    sink = job.lake.sink("job_failure_alerts")
-    run_to_parquet(alerts, sink, job.lake.checkpoint("job_failure_alerts"))
-    return read_table(job.spark, sink, alerts.schema).select(
-        "event_id", "event_time", "job_name", "job_run_id", "state", "message"
+def stored_events(job: JobRun, events_path: str, name: str, select) -> DataFrame:
+    """The events that ``select`` keeps, each once, however late or often they arrive.
+
+    Each micro-batch adds its events to a log and repeated copies are dropped when
+    the log is read, so the stream itself remembers nothing between batches.
+    """
+    spark = job.spark
+    log = EpochLog(job.lake.sink(name))
+    run_foreach_batch(
+        read_file_stream(spark, events_path),
+        lambda df, epoch: log.write(select(df).dropDuplicates(["event_id"]), epoch),
+        job.lake.checkpoint(name),
     )
+    return log.read(spark, select(_no_rows(spark, events_path)).schema).dropDuplicates(["event_id"])
+
+
+def failure_alerts_stream(job: JobRun, events_path: str) -> DataFrame:
+    """Alert each failed, timed-out or stopped run once."""
+    return stored_events(job, events_path, "job_failure_alerts", ev.job_failure_alerts)
 
 
 def job_failure_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,15 +64,8 @@ def job_failure_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def job_windows_stream(job: JobRun, events_path: str, name: str = "job_windows") -> DataFrame:
-    """Five-minute job window sums, kept current by a deduplicating stream."""
-    spark = job.spark
-    stream = ev.deduplicate_events(ev.lake_job_events(read_file_stream(spark, events_path)), job.event_lateness)
-    log = EpochLog(job.lake.sink(name))
-    run_foreach_batch(
-        stream, lambda df, epoch: log.write(ev.job_window_partials(df), epoch), job.lake.checkpoint(name)
-    )
-    empty = ev.job_window_partials(ev.lake_job_events(_no_rows(spark, events_path)))
-    return ev.merge_window_partials(log.read(spark, empty.schema))
+    """Five-minute job window sums over all final events that have arrived."""
+    return ev.job_window_partials(stored_events(job, events_path, name, ev.final_job_events))
 
 
 def job_success_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,17 +93,18 @@ def job_monitor_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def job_run_outcomes_stream(job: JobRun, events_path: str) -> DataFrame:
-    """Per job run: start, final state, end and duration, as an update-mode stream.
+    """Per job run: start, final state, end and duration.
 
-    The streaming aggregation emits a run's row whenever one of its events
-    arrives; each micro-batch's updated rows go to the run log. Aggregates are
-    minima and maxima, so a redelivered event changes nothing and merging the
-    log gives each run's latest row.
+    Each micro-batch logs what it says about its runs as minima and maxima, so a
+    redelivered event changes nothing and merging the log gives each run's latest row.
     """
     spark = job.spark
-    runs = ev.run_partials(ev.lake_job_events(read_file_stream(spark, events_path)))
     log = EpochLog(job.lake.sink("job_run_outcomes"))
-    run_foreach_batch(runs, log.write, job.lake.checkpoint("job_run_outcomes"), output_mode="update")
+    run_foreach_batch(
+        read_file_stream(spark, events_path),
+        lambda df, epoch: log.write(ev.run_partials(ev.lake_job_events(df)), epoch),
+        job.lake.checkpoint("job_run_outcomes"),
+    )
     empty = ev.run_partials(ev.lake_job_events(_no_rows(spark, events_path)))
     return ev.job_run_outcomes(ev.merge_run_partials(log.read(spark, empty.schema)))
 
@@ -113,14 +116,8 @@ def job_run_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def arrivals_stream(job: JobRun, events_path: str) -> DataFrame:
-    """Qualifying raw-file arrivals, each event once, into a Parquet sink."""
-    stream = read_file_stream(job.spark, events_path)
-    arrivals = ev.deduplicate_events(ev.skip_empty_files(stream), job.event_lateness)
-    sink = job.lake.sink("raw_arrivals")
-    run_to_parquet(arrivals, sink, job.lake.checkpoint("raw_arrivals"))
-    return read_table(job.spark, sink, arrivals.schema).select(
-        "event_id", "event_time", "table_name", "batch_date", "object_key", "object_size"
-    )
+    """Qualifying raw-file arrivals, each event once."""
+    return stored_events(job, events_path, "raw_arrivals", ev.skip_empty_files)
 
 
 def skip_empty_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,24 +129,22 @@ def skip_empty_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_on_arrival_stream(job: JobRun, events_path: str, raw: RawLayer) -> list[tuple[str, int]]:
     """Rebuild the processed layer from all raw batches for every micro-batch with an arrival.
 
-    A micro-batch without a qualifying arrival rebuilds nothing. The rebuild
-    always reads every raw batch, never just the arriving file, so duplicates
-    across batches are resolved and a replayed event is harmless.
+    A micro-batch without a new qualifying arrival rebuilds nothing; an event that an earlier
+    micro-batch has handled is not new. The rebuild always reads every raw batch, never
+    just the arriving file, so duplicates across batches are resolved.
     """
     spark = job.spark
     stream = ev.skip_empty_files(read_file_stream(spark, events_path))
     log = EpochLog(job.lake.sink("refresh_log"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        arrivals = batch.count()
-        if arrivals:
+        ids = batch.select("event_id").distinct()
+        handled = log.read(spark, ids.schema, before=epoch)
+        if not ids.join(handled, "event_id", "left_anti").isEmpty():
             for contract in REFRESH_ORDER:
                 pipeline.build_processed(job, raw, contract)
-        log.write(
-            spark.createDataFrame([(int(epoch), int(arrivals), bool(arrivals))],
-                                  "epoch_id BIGINT, arrivals BIGINT, rebuilt BOOLEAN"),
-            epoch,
-        )
+        # Logged last: a batch that fails half way is new again when it is replayed.
+        log.write(ids, epoch)
 
     run_foreach_batch(stream, handle, job.lake.checkpoint("refresh_on_arrival"))
     out = []

@@ -11,7 +11,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+# By default a file more than a week older than the newest one is skipped.
+ANY_AGE = "36500d"
 
 
 def read_file_stream(
@@ -27,7 +32,7 @@ def read_file_stream(
     """
     if schema is None:
         schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet") and not _is_dir(spark, path):
@@ -54,6 +59,8 @@ def read_raw_batch_stream(
         return read_file_stream(spark, location, max_files_per_trigger=max_files_per_trigger)
     reader = (
         spark.readStream.schema(raw_text_schema(contract))
+        .option("maxFileAge", ANY_AGE)
+        .option("escape", '"')
         .option("header", True)
         .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
@@ -120,8 +127,9 @@ class EpochLog:
     def write(self, df: DataFrame, epoch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}")
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """All partials written so far; empty with ``schema`` before the first epoch."""
+    def read(self, spark: SparkSession, schema: StructType, before: int | None = None) -> DataFrame:
+        """All partials written so far, or those of earlier epochs; empty with ``schema`` if there are none."""
         if not _is_dir(spark, self.path):
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(self.path).select(*schema.fieldNames())
+        rows = spark.read.schema(StructType([*schema.fields, StructField("epoch", LongType())])).parquet(self.path)
+        return (rows if before is None else rows.where(F.col("epoch") < before)).select(*schema.fieldNames())
