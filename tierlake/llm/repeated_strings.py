@@ -23,7 +23,7 @@ from tierlake.llm.storage import settled
 
 INNER = 20
 # Words of eight bytes that are sorted before the blind tries take over.
-SHALLOW = 3
+SHALLOW = 5
 
 
 def filed_runs(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
