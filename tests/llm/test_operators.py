@@ -10,7 +10,7 @@ import re
 import numpy as np
 import pytest
 
-from tierlake.llm import huffman
+from tierlake.llm import huffman, near_duplicates as near
 from tierlake.llm.decontamination import find_benchmark_items
 from tierlake.llm.language import identify_languages
 from tierlake.llm.line_chunks import remove_repeated_passages
@@ -54,7 +54,8 @@ def none(spark):
     return spark.createDataFrame([], DOCS)
 
 
-def test_near_duplicates_equal_brute_force(docs, texts, none):
+def near_groups(texts: dict) -> tuple[dict, dict]:
+    """Shingle sets of the texts, and the smallest id reachable from each, by comparing all."""
     sets = {}
     for i, t in texts.items():
         w = (t or "").lower().split()
@@ -63,7 +64,26 @@ def test_near_duplicates_equal_brute_force(docs, texts, none):
     for i in texts:
         for j in texts:
             if j < i and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
-                want[i] = min(want[i], want[j])
+                old, new = max(want[i], want[j]), min(want[i], want[j])
+                want = {k: new if c == old else c for k, c in want.items()}
+    return sets, want
+
+
+def test_near_duplicates_in_crowded_buckets_lose_no_link(spark, monkeypatch):
+    # Texts that drift away from the first one word at a time: only neighbours are similar enough.
+    drift, texts = prose(7, 200).split(), {}
+    for i in range(60):
+        texts[(i * 37) % 61] = " ".join(drift)
+        drift[(i * 3) % 200] = f"changed{i}"
+    sets, want = near_groups(texts)
+    monkeypatch.setattr(near, "HUBS", 1)
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", 2000)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, 3, 85).collect()} == want
+
+
+def test_near_duplicates_equal_brute_force(docs, texts, none):
+    sets, want = near_groups(texts)
     got = near_duplicates(docs, shingle_words=3, percent=85).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), want[i], want[i] == i) for i in texts}
     assert near_duplicates(none).count() == 0

@@ -27,6 +27,8 @@ BAND_REGISTERS = 6
 MISS = 1e-7
 # Members of a band bucket that every other member is compared with.
 HUBS = 8
+# Shingles that one task of the search between groups holds on each side.
+BLOCK_SHINGLES = 2_000_000
 # Register scale: value k stands for minima near BASE ** -k / RATE.
 BASE, RATE, TOP = 1.001, 20.0, 65535
 
@@ -93,7 +95,8 @@ def _candidates(sketches: DataFrame) -> DataFrame:
 
     Every member meets the bucket's most popular members: those whose bands are
     shared with the most documents, as those of a text that many copies were
-    made from. In buckets of up to ``HUBS + 1`` members this is every pair.
+    made from. In buckets of up to ``HUBS + 1`` members this is every pair; what
+    larger ones leave apart is searched group against group afterwards.
     """
     member = sketches.select("doc_id", F.explode("bands").alias("bucket"))
     crowd = member.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
@@ -186,6 +189,88 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     )
 
 
+def _crowded(sketches: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents of large buckets in which the most popular members did not tie all together.
+
+    One row for each ``main``, the largest group of a bucket, and member of such a bucket;
+    ``outside`` tells members of other groups.
+    """
+    member = (
+        sketches.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+        .join(groups, "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    )
+    mixed = (
+        member.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(F.sum("n").alias("crowd"), F.count("*").alias("parts"), F.max(F.struct("n", "component"))["component"].alias("main"))
+        .where((F.col("crowd") > HUBS + 1) & (F.col("parts") > 1))
+    )
+    return (
+        member.join(mixed.select("bucket", "main"), "bucket")
+        .select("main", "doc_id", "component", "n_shingles", (F.col("component") != F.col("main")).alias("outside"))
+        .distinct()
+    )
+
+
+def joined_groups(rows: list[np.ndarray], groups: np.ndarray, asked: list[np.ndarray], own: np.ndarray, percent: int) -> set[tuple[int, int]]:
+    """Pairs of groups with a link between a set of ``asked`` and one of ``rows``."""
+    sizes = np.array([len(s) for s in rows])
+    known, codes = np.unique(np.concatenate(rows), return_inverse=True)
+    begin = np.cumsum(sizes) - sizes
+    inside, found = np.zeros(len(known), np.int32), set()
+    for group, s in zip(own.tolist(), asked):
+        at = np.minimum(np.searchsorted(known, s), len(known) - 1)
+        at = at[known[at] == s]
+        inside[at] = 1
+        common = np.add.reduceat(inside[codes], begin, dtype=np.int64)
+        inside[at] = 0
+        linked = (100 * common >= percent * (sizes + len(s) - common)) & (groups != group)
+        found.update((group, other) for other in np.unique(groups[linked]).tolist())
+    return found
+
+
+def _links_between_groups(sketches: DataFrame, groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of groups that the most popular members of large buckets left apart.
+
+    Members outside a bucket's main group meet all of its members, block against block;
+    a task returns which groups belong together, not which documents.
+    """
+    crowded = settled(_crowded(sketches, groups))
+    share = lambda total: F.ceil(total / BLOCK_SHINGLES).cast("int")
+    blocks = crowded.groupBy("main").agg(
+        share(F.sum("n_shingles")).alias("row_blocks"),
+        share(F.sum(F.when(F.col("outside"), F.col("n_shingles")))).alias("asked_blocks"),
+    )
+    need = crowded.select("doc_id").distinct()
+    full = docs.join(need, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    def sets(batches):
+        for batch in batches:
+            found = [s.tobytes() for s in shingle_sets(_texts(batch), size)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "set"])
+
+    placed = crowded.join(blocks, "main").join(full.mapInArrow(sets, "doc_id long, set binary"), "doc_id")
+    own_block = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+    every_block = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    rows = placed.withColumn("asks", F.lit(False)).withColumn("i", own_block("row_blocks")).withColumn("j", every_block("asked_blocks"))
+    asked = placed.where("outside").withColumn("asks", F.lit(True)).withColumn("j", own_block("asked_blocks")).withColumn("i", every_block("row_blocks"))
+    columns = ["main", "i", "j", "asks", "component", "set"]
+
+    def compare(table: pa.Table) -> pa.Table:
+        asks = table.column("asks").to_numpy()
+        of = table.column("component").to_numpy()
+        found = [np.frombuffer(s, np.uint64) for s in table.column("set").to_pylist()]
+        pairs: set[tuple[int, int]] = set()
+        if asks.any() and not asks.all():
+            pairs = joined_groups(
+                [s for s, a in zip(found, asks) if not a], of[~asks], [s for s, a in zip(found, asks) if a], of[asks], percent
+            )
+        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+    return rows.select(columns).union(asked.select(columns)).groupBy("main", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -206,9 +291,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     first = leaders.select(F.col("leader").alias("doc_id")).distinct()
     lead = settled(sketches.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     pairs = settled(_likely(_candidates(lead), lead, percent))
-    found = connected_components(_confirmed(pairs, docs, shingle_words, percent))
-    group = leaders.join(found, leaders.leader == found.id, "left").select(
-        "key_a", "key_b", "n_shingles", F.coalesce("component", "leader").alias("component")
+    found = connected_components(_confirmed(pairs, docs, shingle_words, percent)).withColumnRenamed("id", "leader")
+    apart = _links_between_groups(lead, found.withColumnRenamed("leader", "doc_id"), docs, shingle_words, percent)
+    united = connected_components(apart).select(F.col("id").alias("part"), F.col("component").alias("whole"))
+    group = (
+        leaders.join(found, "leader", "left")
+        .withColumn("part", F.coalesce("component", "leader"))
+        .join(united, "part", "left")
+        .select("key_a", "key_b", "n_shingles", F.coalesce("whole", "part").alias("component"))
     )
     return (
         sketches.select("doc_id", "n_shingles", "key_a", "key_b")
