@@ -35,18 +35,17 @@ VALID = {
 }
 KINDS = [*PATTERNS, "secret"]
 
-# Runs of 16 or more characters with a digit may be secrets.
-CANDIDATE = r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]*+[0-9])[A-Za-z0-9_/+=-]{16,}+"
+# Runs of 16 or more characters with a digit and a letter may be secrets.
+CANDIDATE = r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]*+[0-9])(?=[0-9_/+=-]*+[A-Za-z])[A-Za-z0-9_/+=-]{16,}+"
 # Each labeler says 1 for a secret, -1 for none and 0 if it has no opinion.
 LABELERS = {
-    "pattern": "CASE WHEN x.hit RLIKE '^([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$' THEN 1 WHEN x.hit RLIKE '^[0-9-]+$' THEN -1 ELSE 0 END",
+    "pattern": "CASE WHEN x.hit RLIKE '^([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$' THEN 1 ELSE 0 END",
     "known_beginning": "CASE WHEN x.hit RLIKE '^(AKIA|ASIA|gh[pousr]_|sk[-_]|pk[-_]|xox[abprs]-|eyJ|AIza|glpat-)' THEN 1 ELSE 0 END",
     "words_before": r"CASE WHEN x.before RLIKE '(token|secret|passw(or)?d|api[ _-]?key|credential|bearer)[\x22\x27 :=]*$' THEN 1 WHEN x.before RLIKE '[/.@]$' THEN -1 ELSE 0 END",
     "mixture": "CASE WHEN x.hit RLIKE '[0-9][A-Za-z]+[0-9]+[A-Za-z]+[0-9]' THEN 1 WHEN x.hit RLIKE '^[A-Za-z]+[0-9]{1,4}$' THEN -1 ELSE 0 END",
 }
 FEATURES = {
     "long": "length(x.hit) >= 32",
-    "digits_only": "x.hit RLIKE '^[0-9-]+$'",
     "hexadecimal": "x.hit RLIKE '^[0-9a-f]+$'",
     "many_digits": "length(regexp_replace(x.hit, '[^0-9]', '')) * 5 >= length(x.hit)",
     "many_changes": "x.hit RLIKE '[0-9][A-Za-z]+[0-9]+[A-Za-z]+[0-9]'",
