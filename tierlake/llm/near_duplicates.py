@@ -90,7 +90,14 @@ def _sketch(docs: DataFrame, size: int, bands: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
+def _shared_buckets(sketches: DataFrame) -> DataFrame:
+    """Band buckets of more than one document: ``bucket, doc_id`` and the bucket's ``crowd``."""
+    member = sketches.select("doc_id", F.explode("bands").alias("bucket"))
+    crowd = member.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    return member.join(crowd, "bucket")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of ids that share a band bucket, linear in the bucket's size.
 
     Every member meets the bucket's most popular members: those whose bands are
@@ -98,9 +105,6 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     made from. In buckets of up to ``HUBS + 1`` members this is every pair; what
     larger ones leave apart is searched group against group afterwards.
     """
-    member = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    crowd = member.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    shared = settled(member.join(crowd, "bucket"))
     fame = shared.groupBy("doc_id").agg(F.sum("crowd").alias("fame"))
     # Spark keeps the best rows of each task before it shuffles them, so a huge bucket stays cheap.
     rank = Window.partitionBy("bucket").orderBy(F.desc("fame"), "doc_id")
@@ -189,22 +193,18 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     )
 
 
-def _crowded(sketches: DataFrame, groups: DataFrame) -> DataFrame:
+def _crowded(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Documents of large buckets in which the most popular members did not tie all together.
 
     One row for each ``main``, the largest group of a bucket, and member of such a bucket;
     ``outside`` tells members of other groups.
     """
-    member = (
-        sketches.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-        .join(groups, "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    )
+    member = shared.where(F.col("crowd") > HUBS + 1).select("bucket", "doc_id").join(groups, "doc_id")
     mixed = (
         member.groupBy("bucket", "component").agg(F.count("*").alias("n"))
         .groupBy("bucket")
-        .agg(F.sum("n").alias("crowd"), F.count("*").alias("parts"), F.max(F.struct("n", "component"))["component"].alias("main"))
-        .where((F.col("crowd") > HUBS + 1) & (F.col("parts") > 1))
+        .agg(F.count("*").alias("parts"), F.max(F.struct("n", "component"))["component"].alias("main"))
+        .where("parts > 1")
     )
     return (
         member.join(mixed.select("bucket", "main"), "bucket")
@@ -230,20 +230,20 @@ def joined_groups(rows: list[np.ndarray], groups: np.ndarray, asked: list[np.nda
     return found
 
 
-def _links_between_groups(sketches: DataFrame, groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links_between_groups(shared: DataFrame, groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of groups that the most popular members of large buckets left apart.
 
     Members outside a bucket's main group meet all of its members, block against block;
     a task returns which groups belong together, not which documents.
     """
-    crowded = settled(_crowded(sketches, groups))
+    crowded = settled(_crowded(shared, groups))
     share = lambda total: F.ceil(total / BLOCK_SHINGLES).cast("int")
     blocks = crowded.groupBy("main").agg(
         share(F.sum("n_shingles")).alias("row_blocks"),
         share(F.sum(F.when(F.col("outside"), F.col("n_shingles")))).alias("asked_blocks"),
     )
     need = crowded.select("doc_id").distinct()
-    full = docs.join(need, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    full = docs.join(need, "doc_id", "left_semi")
 
     def sets(batches):
         for batch in batches:
@@ -290,15 +290,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     leaders = settled(equal.agg(F.min("doc_id").alias("leader")))
     first = leaders.select(F.col("leader").alias("doc_id")).distinct()
     lead = settled(sketches.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    pairs = settled(_likely(_candidates(lead), lead, percent))
+    shared = settled(_shared_buckets(lead))
+    pairs = settled(_likely(_candidates(shared), lead, percent))
     found = connected_components(_confirmed(pairs, docs, shingle_words, percent)).withColumnRenamed("id", "leader")
-    apart = _links_between_groups(lead, found.withColumnRenamed("leader", "doc_id"), docs, shingle_words, percent)
+    grouped = leaders.join(found, "leader", "left").withColumn("part", F.coalesce("component", "leader")).drop("component")
+    by_id = grouped.select(F.col("leader").alias("doc_id"), "n_shingles", F.col("part").alias("component"))
+    apart = _links_between_groups(shared, by_id, docs, shingle_words, percent)
     united = connected_components(apart).select(F.col("id").alias("part"), F.col("component").alias("whole"))
-    group = (
-        leaders.join(found, "leader", "left")
-        .withColumn("part", F.coalesce("component", "leader"))
-        .join(united, "part", "left")
-        .select("key_a", "key_b", "n_shingles", F.coalesce("whole", "part").alias("component"))
+    group = grouped.join(united, "part", "left").select(
+        "key_a", "key_b", "n_shingles", F.coalesce("whole", "part").alias("component")
     )
     return (
         sketches.select("doc_id", "n_shingles", "key_a", "key_b")
