@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tierlake.contracts import ORDERS
-from tierlake.plans import pipeline
+from tierlake.plans import jobs, pipeline
 from tierlake.session import start_job
 from tierlake.sources.catalog import create_report_table, recover_partitions
 from tierlake.sources.raw import RawLayer
@@ -165,3 +165,28 @@ def test_command_line_runs_a_job(spark, tmp_path):
     out = str(tmp_path / "out")
     assert main(["sales_metrics", root, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 3
+
+
+def test_reading_jobs_leave_an_existing_lake_as_it_is(spark, tmp_path):
+    source = write_raw_layer(str(tmp_path / "raw"))
+    grant = [("role/lake-analyst", "curated", "*", None, ["SELECT"])]
+    ddl = "principal string, database_name string, table_name string, column_names array<string>, permissions array<string>"
+    spark.createDataFrame(grant, ddl).write.parquet(f"{source}/lake_grants.parquet")
+    spark.conf.set("spark.tierlake.lakeRoot", str(tmp_path / "lake"))
+    try:
+        jobs.refresh_lake(spark, source)
+
+        def files():
+            tables = [p for layer in ("processed", "curated", "state") for p in (tmp_path / "lake" / layer).rglob("*.parquet")]
+            return {str(p): p.stat().st_mtime_ns for p in tables}
+
+        before = files()
+        for job in (
+            jobs.preview_table, jobs.partition_pruned_orders, jobs.processed_retention_orders, jobs.orphan_references,
+            jobs.orders_volume_report, jobs.customer_data_quality_report, jobs.data_freshness_report, jobs.refresh_report_tables,
+            jobs.analyst_summary_view, jobs.analyst_sales_metrics_view, jobs.governed_sql_query,
+        ):
+            job(spark, source).collect()
+        assert before and files() == before
+    finally:
+        spark.conf.unset("spark.tierlake.lakeRoot")

@@ -4,13 +4,16 @@ tables and returns its result as a DataFrame. The folder holds either
 ``<table>/ingestion_date=YYYY-MM-DD/``; grant and event jobs read
 ``lake_grants.parquet``, ``job_runs.parquet`` and ``object_events.parquet``.
 
-Jobs that write tables write them under the run's lake (see
+Jobs that only read processed or curated tables use those the lake has and build
+what is absent. Jobs that write tables write them under the run's lake (see
 :mod:`tierlake.session`) and return what they read back, so the returned
 DataFrame is a cheap scan of the written files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,16 +205,11 @@ def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_curated(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the processed layer, then rebuild the curated tables twice.
-
-    The second rebuild shows that a rerun replaces each table instead of
-    adding a copy; the counts are of the tables read back after it.
-    """
+    """Rebuild the curated tables from the processed layer; rows of each, read back."""
     job = start_job(spark, "refresh_curated")
     raw = _raw(spark, source_dir)
     for contract in REFRESH_ORDER:
-        pipeline.build_processed(job, raw, contract)
-    pipeline.refresh_curated(job)
+        pipeline.ensure_processed(job, raw, contract)
     rows = pipeline.refresh_curated(job)
     return pipeline.rows_frame(spark, rows, "table_name STRING, rows BIGINT")
 
@@ -236,16 +234,24 @@ def effective_column_grants(spark: SparkSession, source_dir: str) -> DataFrame:
     return access.effective_column_grants(_grants(spark, source_dir))
 
 
+def _curated(spark: SparkSession, source_dir: str, build: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """The curated table that ``build`` is named for: the lake's own, or a new one where it has none."""
+    job = start_job(spark, f"read_{build.__name__}")
+    if pipeline.is_written(job, job.lake.curated(build.__name__)):
+        return pipeline.read_curated(job, build.__name__)
+    return build(spark, source_dir)
+
+
 def analyst_summary_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The analyst's view of the customer summary: only the granted columns."""
-    summary = customer_orders_summary(spark, source_dir)
+    summary = _curated(spark, source_dir, customer_orders_summary)
     grants = access.collect_grants(_grants(spark, source_dir))
     return access.role_view(summary, "curated", "customer_orders_summary", ANALYST, grants)
 
 
 def analyst_sales_metrics_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The analyst's view of monthly sales metrics: every column."""
-    metrics = sales_metrics(spark, source_dir)
+    metrics = _curated(spark, source_dir, sales_metrics)
     grants = access.collect_grants(_grants(spark, source_dir))
     return access.role_view(metrics, "curated", "sales_metrics", ANALYST, grants)
 
@@ -265,8 +271,9 @@ def governed_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
     job = start_job(spark, "governed_sql_query")
     raw = _raw(spark, source_dir)
     for contract in REFRESH_ORDER:
-        pipeline.build_processed(job, raw, contract)
-    pipeline.refresh_curated(job)
+        pipeline.ensure_processed(job, raw, contract)
+    if not all(pipeline.is_written(job, job.lake.curated(name)) for name in pipeline.CURATED_TABLES):
+        pipeline.refresh_curated(job)
     tables = {("curated", name): pipeline.read_curated(job, name) for name in
               ("customer_orders_summary", "order_details_enriched", "sales_metrics")}
     tables.update({("processed", c.name): pipeline.read_processed(job, c) for c in REFRESH_ORDER})
@@ -286,7 +293,7 @@ def raw_retention_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def processed_retention_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Processed orders inside the processed layer's 90-day window."""
     job = start_job(spark, "processed_retention_orders")
-    pipeline.build_processed(job, _raw(spark, source_dir), ORDERS)
+    pipeline.ensure_processed(job, _raw(spark, source_dir), ORDERS)
     return layer_retention(pipeline.read_processed(job, ORDERS), "processed", job.as_of)
 
 
@@ -345,7 +352,7 @@ def repair_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 def partition_pruned_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Processed orders of November and December 2024, read from those partitions."""
     job = start_job(spark, "partition_pruned_orders")
-    qualified = pipeline.build_processed(job, _raw(spark, source_dir), ORDERS)
+    qualified = pipeline.ensure_processed(job, _raw(spark, source_dir), ORDERS)
     months = (F.col("order_year") == 2024) & F.col("order_month").isin(11, 12)
     return partition_pruned_scan(spark, qualified, months).select(*pipeline.processed_columns(ORDERS))
 
@@ -353,18 +360,17 @@ def partition_pruned_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def preview_table(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """Ten rows of processed orders, to check the table after a load."""
     job = start_job(spark, "preview_table")
-    pipeline.build_processed(job, _raw(spark, source_dir), ORDERS)
+    pipeline.ensure_processed(job, _raw(spark, source_dir), ORDERS)
     table = spark.table(job.table("processed", "orders")).select(*pipeline.processed_columns(ORDERS))
     return reports.preview(table, n)
 
 
 def refresh_report_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the three stored reports twice; one copy of each remains."""
+    """Replace the three stored reports with fresh ones from the processed tables."""
     job = start_job(spark, "refresh_report_tables")
     raw = _raw(spark, source_dir)
-    pipeline.build_processed(job, raw, CUSTOMERS)
-    pipeline.build_processed(job, raw, ORDERS)
-    pipeline.refresh_reports(job)
+    pipeline.ensure_processed(job, raw, CUSTOMERS)
+    pipeline.ensure_processed(job, raw, ORDERS)
     rows = pipeline.refresh_reports(job)
     return pipeline.rows_frame(spark, rows, "table_name STRING, rows BIGINT")
 
@@ -381,7 +387,7 @@ def _stored_report(job: JobRun, name: str, df: DataFrame) -> DataFrame:
 def customer_data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row quality report on processed customers, stored as a report table."""
     job = start_job(spark, "customer_data_quality_report")
-    pipeline.build_processed(job, _raw(spark, source_dir), CUSTOMERS)
+    pipeline.ensure_processed(job, _raw(spark, source_dir), CUSTOMERS)
     df = reports.customer_data_quality(pipeline.read_processed(job, CUSTOMERS), job.run_date)
     return _stored_report(job, "customer_data_quality", df)
 
@@ -389,7 +395,7 @@ def customer_data_quality_report(spark: SparkSession, source_dir: str) -> DataFr
 def data_freshness_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row freshness report on processed orders, stored as a report table."""
     job = start_job(spark, "data_freshness_report")
-    pipeline.build_processed(job, _raw(spark, source_dir), ORDERS)
+    pipeline.ensure_processed(job, _raw(spark, source_dir), ORDERS)
     df = reports.data_freshness(pipeline.read_processed(job, ORDERS), job.run_date)
     return _stored_report(job, "data_freshness", df)
 
@@ -397,7 +403,7 @@ def data_freshness_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_volume_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Processed orders per purchase month, stored as a report table."""
     job = start_job(spark, "orders_volume_report")
-    pipeline.build_processed(job, _raw(spark, source_dir), ORDERS)
+    pipeline.ensure_processed(job, _raw(spark, source_dir), ORDERS)
     df = reports.orders_volume(pipeline.read_processed(job, ORDERS))
     return _stored_report(job, "orders_volume", df)
 
@@ -459,7 +465,7 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     job = start_job(spark, "orphan_references")
     raw = _raw(spark, source_dir)
     for contract in REFRESH_ORDER:
-        pipeline.build_processed(job, raw, contract, register=False)
+        pipeline.ensure_processed(job, raw, contract, register=False)
     t = {c.name: pipeline.read_processed(job, c) for c in REFRESH_ORDER}
     return reports.orphan_references(
         [

@@ -34,7 +34,7 @@ from tierlake.sources.catalog import (
     register_table,
     replace_report_table,
 )
-from tierlake.sources.lake import read_table, write_table
+from tierlake.sources.lake import path_exists, read_table, write_table
 from tierlake.sources.raw import RawLayer
 
 log = logging.getLogger(__name__)
@@ -118,6 +118,22 @@ def build_processed_from(job: JobRun, raw: DataFrame, contract: TableContract, r
     return job.lake.processed(contract.name)
 
 
+def is_written(job: JobRun, path: str) -> bool:
+    """Whether a table at ``path`` was written to its end."""
+    return path_exists(job.spark, f"{path}/_SUCCESS")
+
+
+def ensure_processed(job: JobRun, raw: RawLayer, contract: TableContract, register: bool = True) -> str:
+    """Make a processed table ready to read: build it only where the lake has none yet."""
+    path = job.lake.processed(contract.name)
+    if not is_written(job, path):
+        return build_processed(job, raw, contract, register)
+    if not register:
+        return path
+    ensure_databases(job, ("processed",))
+    return register_processed(job, contract)
+
+
 def curated_columns(name: str) -> list[str]:
     return [c for c, _ in CURATED_TABLES[name]["columns"]]
 
