@@ -95,6 +95,7 @@ def test_joins_reuse_the_partitioning_of_their_inputs(spark, raw):
     try:
         c = {t.name: clean_table(raw.read(t.name), t, "2026-04-01") for t in (CUSTOMERS, ORDERS, PAYMENTS)}
         sales = plan_of(marts.sales_metrics(c["orders"], c["payments"]))
+        sketched = plan_of(marts.approx_sales_metrics(c["orders"], c["payments"]))
         summary = plan_of(marts.customer_orders_summary(c["customers"], c["orders"], c["payments"]))
     finally:
         for k, v in saved.items():
@@ -104,6 +105,8 @@ def test_joins_reuse_the_partitioning_of_their_inputs(spark, raw):
 
     # Dedup of orders and of payments, the per-order roll-up, the monthly groups.
     assert exchanges(sales) == 4
+    # Both dedups, payments by order for the join, the monthly groups.
+    assert exchanges(sketched) == 4
     # Dedup of customers, orders and payments, the per-order roll-up and the
     # per-customer groups; the order join and the customer join add none.
     assert exchanges(summary) == 5

@@ -275,45 +275,25 @@ def order_fanout_check(item_grain: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def same_month(a: str, b: str):
-    """Join condition on year and month where the NULL month matches itself."""
-    return F.col(f"{a}.order_year").eqNullSafe(F.col(f"{b}.order_year")) & F.col(
-        f"{a}.order_month"
-    ).eqNullSafe(F.col(f"{b}.order_month"))
-
-
-def approx_sales_metrics(
-    orders: DataFrame, payments: DataFrame, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
+def approx_sales_metrics(orders: DataFrame, payments: DataFrame, log_entries: int = 14) -> DataFrame:
     """Monthly sales metrics with a sketch-based count of paid orders.
 
     Payments join orders row by row and are aggregated per month in one pass:
-    exact money totals and a HyperLogLog estimate of distinct orders, with no
-    per-order aggregation. Months whose estimate is below ``exact_below`` are
-    recounted exactly; their orders are few by construction, so that pass only
-    broadcasts a bounded set of order ids against a scan of payments.
+    exact money totals and a Theta sketch of the order ids. The sketch keeps up to
+    ``2 ** log_entries`` hashes: a month with fewer orders is counted exactly, a
+    larger one with a standard error of about one in the root of that number.
     """
-    o = orders.select("order_id", "order_year", "order_month")
-    rows = o.join(payments.select("order_id", "payment_value"), "order_id", "inner")
+    rows = orders.select("order_id", "order_year", "order_month").join(
+        payments.select("order_id", "payment_value"), "order_id", "inner"
+    )
     monthly = rows.groupBy("order_year", "order_month").agg(
         *money.partial_columns("payment_value", PAY),
-        F.approx_count_distinct("order_id", rsd).alias("approx_orders"),
+        F.theta_sketch_agg("order_id", log_entries).alias("orders_sketch"),
     )
-    small = monthly.where(F.col("approx_orders") < exact_below).select("order_year", "order_month")
-    small_orders = o.alias("o").join(small.alias("s"), same_month("o", "s"), "left_semi")
-    # Payments probe the bounded set of order ids of small months; adaptive
-    # execution broadcasts that set once its size is known.
-    exact_small = (
-        payments.select("order_id")
-        .join(small_orders, "order_id", "inner")
-        .groupBy("order_year", "order_month")
-        .agg(F.count_distinct("order_id").alias("exact_orders"))
-    )
-    joined = monthly.alias("m").join(exact_small.alias("e"), same_month("m", "e"), "left")
-    return joined.select(
-        F.col("m.order_year").alias("order_year"),
-        F.col("m.order_month").alias("order_month"),
+    return monthly.select(
+        "order_year",
+        "order_month",
         money.total_of(PAY).alias("total_revenue"),
-        F.coalesce(F.col("e.exact_orders"), F.col("m.approx_orders")).cast("bigint").alias("approx_orders"),
+        F.theta_sketch_estimate("orders_sketch").cast("bigint").alias("approx_orders"),
         money.mean_of(PAY).alias("avg_order_value"),
     )
