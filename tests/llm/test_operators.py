@@ -205,10 +205,22 @@ def test_repeated_passages_go_from_later_documents(spark, none):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
     assert got[1].text == texts[1] and got[3].text is None and got[4].text == "" and got[5].text == "alone"
-    assert got[2].n_removed >= 10 and got[2].text.startswith("other\nlines") and got[2].text.endswith("end")
+    assert got[2].n_removed == 20 and got[2].text == "other\nlines\nend"
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_short_passages_go_whole_between_different_neighbours(spark):
+    texts, want = {}, {}
+    for i in range(40):
+        passage = [prose(1000 + 10 * i + k, 15) for k in range(2 + i % 4)]
+        around = [prose(2000 + 10 * i + k, 9) for k in range(6)]
+        texts[i] = "\n".join(around[:2] + passage + around[2:3])
+        texts[100 + i] = "\n".join(around[3:4] + passage + around[4:])
+        want |= {i: (texts[i], 0), 100 + i: ("\n".join(around[3:]), len(passage))}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_passages(docs).collect()} == want
+
+
 def test_quality_counts_and_verdicts(spark, docs, none):
     # Made-up labels: texts full of symbols are bad.
     rows = [(i, prose(i, 60) if i % 2 else " ".join(w + "###" for w in prose(i, 60).split())) for i in range(100, 400)]

@@ -1,8 +1,9 @@
 """Remove passages of several lines that other documents have already, in SQL expressions.
 
-A text is cut into chunks of lines where a hash of the last two lines says so. The cuts move
-with the content, so a shared passage gives equal chunks wherever it stands. Of every
-chunk of two or more lines that occurs again, only the first occurrence stays.
+Every run of two adjacent lines is compared with all others, so a shared passage goes from its
+first to its last line, whatever stands around it. A text is also cut into chunks of lines where a
+hash of the last two lines says so; the cuts move with the content. Chunks are compared whole, which
+covers what pairs of lines cannot tell apart, such as blank lines within a passage.
 """
 
 from __future__ import annotations
@@ -14,46 +15,64 @@ from pyspark.sql import functions as F
 SPACING = 3
 
 
+def _runs(docs: DataFrame, spacing: int) -> DataFrame:
+    """Each pair of adjacent lines and each longer chunk: its place in a text and its checksum."""
+    ends = f"""filter(sequence(0, size(lines) - 1), i ->
+        i = size(lines) - 1 OR i > 0 AND pmod(xxhash64(sums[i - 1], sums[i]), {spacing}) = 0)"""
+    pairs = r"""transform(slice(lines, 2, size(lines)), (l, i) -> if(l RLIKE '\\S' OR lines[i] RLIKE '\\S',
+        struct(i AS start, i + 1 AS stop, unhex(concat(sums[i], sums[i + 1])) AS run), NULL))"""
+    chunks = r"""transform(
+        filter(transform(ends, (e, k) -> struct(if(k = 0, 0, ends[k - 1] + 1) AS start, e AS stop)), c ->
+            c.stop - c.start > 1 AND exists(slice(lines, c.start + 1, c.stop - c.start + 1), l -> l RLIKE '\\S')),
+        c -> struct(c.start, c.stop,
+            unhex(sha2(binary(array_join(slice(sums, c.start + 1, c.stop - c.start + 1), '')), 256)) AS run))"""
+    return (
+        docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+        .select("doc_id", "text_hash", F.split("text", "\n", -1).alias("lines"))
+        .withColumn("sums", F.expr("transform(lines, l -> left(sha2(binary(l), 256), 32))"))
+        .withColumn("ends", F.expr(ends))
+        # The outer form keeps Spark from working out every array a second time to test its size.
+        .select("doc_id", "text_hash", F.explode_outer(F.expr(f"concat({pairs}, {chunks})")).alias("at"))
+        .where("at IS NOT NULL")
+        .select("doc_id", "text_hash", "at.*")
+    )
+
+
 def remove_repeated_passages(docs: DataFrame, spacing: int = SPACING) -> DataFrame:
-    """Each document's ``text`` without the multi-line chunks that occur earlier.
+    """Each document's ``text`` without the passages of two or more lines that occur earlier.
 
-    Takes ``doc_id`` and ``text``. A chunk occurs earlier if a document with a smaller id has
-    it, or the same document further up; chunks are compared byte by byte. Returns ``doc_id``, ``text``,
-    ``n_lines`` and ``n_removed`` (lines). Chunks without any visible character stay. A null text
-    stays null with no lines; rows that share an id count as one document, and rows without an id keep their text.
+    Takes ``doc_id`` and ``text``. A passage occurs earlier if a document with a smaller id has
+    it, or the same document further up without overlap; lines are compared by SHA-256. Returns ``doc_id``,
+    ``text``, ``n_lines`` and ``n_removed`` (lines). Passages without any visible character stay. A null text
+    stays null with no lines. Of different texts that share an id one counts as earlier; rows without an id keep their text.
     """
-    ends = f"""filter(sequence(0, size(lines) - 1), i ->
-        i = size(lines) - 1 OR i > 0 AND pmod(xxhash64(hashes[i - 1], hashes[i]), {spacing}) = 0)"""
-    cut = (
-        docs.select("doc_id", F.split("text", "\n", -1).alias("lines"))
-        .withColumn("hashes", F.expr("transform(lines, l -> xxhash64(l))"))
-        .withColumn("ends", F.expr(ends))
+    # Places are only valid in one text, and rows may share an id.
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    runs = _runs(texts, spacing)
+    # Equal runs are summed up in each task before they are shuffled, however common they are.
+    repeated = (
+        runs.groupBy("run")
+        .agg(F.min(F.struct("doc_id", "text_hash", "start")).alias("first"), F.count("*").alias("n"))
+        .where("n > 1")
+        .select("run", "first")
+    )
+    later = """first.doc_id < doc_id OR first.doc_id = doc_id AND (first.text_hash < text_hash
+        OR first.text_hash = text_hash AND first.start < start - (stop - start))"""
+    gone = (
+        runs.join(repeated, "run")
+        .where(later)
+        .groupBy("doc_id", "text_hash")
+        .agg(F.flatten(F.collect_list(F.sequence("start", "stop"))).alias("gone"))
+    )
+    kept = "if(gone IS NULL, NULL, array_except(sequence(0, size(lines) - 1), gone))"
+    return (
+        texts.join(gone, ["doc_id", "text_hash"], "left")
+        .withColumn("lines", F.split("text", "\n", -1))
+        .withColumn("kept", F.expr(kept))
         .select(
             "doc_id",
-            F.expr("""transform(ends, (e, k) -> array_join(
-                slice(lines, if(k = 0, 0, ends[k - 1] + 1) + 1, e - if(k = 0, -1, ends[k - 1])), '\n'))""").alias("chunks"),
+            F.expr(r"if(kept IS NULL, text, array_join(transform(kept, i -> lines[i]), '\n'))").alias("text"),
+            F.expr("if(text IS NULL, NULL, bigint(size(lines)))").alias("n_lines"),
+            F.expr("if(text IS NULL, NULL, bigint(if(kept IS NULL, 0, size(lines) - size(kept))))").alias("n_removed"),
         )
     )
-    # The outer form keeps Spark from working out every array a second time to test its size.
-    several = cut.select("doc_id", F.explode_outer("chunks").alias("chunk")).where(r"doc_id IS NOT NULL AND instr(chunk, '\n') > 0 AND chunk RLIKE '\\S'")
-    # Equal chunks are summed up in each task before they are shuffled, however common they are.
-    repeated = several.groupBy("chunk").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    repeated = repeated.select(F.xxhash64("chunk").alias("hash"), "chunk", "owner")
-    # Only hashes travel from the other side; the chunk itself is compared where it would be removed.
-    places = several.select("doc_id", F.xxhash64("chunk").alias("hash"))
-    known = (
-        places.distinct().join(repeated, "hash").where("owner < doc_id").groupBy("doc_id").agg(F.collect_set("chunk").alias("known"))
-    )
-    size = r"length(c) - length(replace(c, '\n', '')) + 1"
-    marked = cut.join(known, "doc_id", "left").select(
-        "doc_id",
-        "chunks",
-        F.expr(r"""transform(chunks, (c, i) -> instr(c, '\n') > 0 AND c RLIKE '\\S'
-            AND (coalesce(array_contains(known, c), false) OR array_position(chunks, c) <= i))""").alias("gone"),
-    )
-    return marked.select(
-        "doc_id",
-        F.expr(r"array_join(filter(chunks, (c, i) -> NOT gone[i]), '\n')").alias("text"),
-        F.expr(f"aggregate(chunks, 0L, (n, c) -> n + {size})").alias("n_lines"),
-        F.expr(f"aggregate(filter(chunks, (c, i) -> gone[i]), 0L, (n, c) -> n + {size})").alias("n_removed"),
-    )
