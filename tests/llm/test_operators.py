@@ -199,6 +199,18 @@ def test_personal_data_equals_plain_patterns(spark):
     assert got[40].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_secrets_in_plain_assignments_are_found_without_their_key(spark):
+    # Made-up secrets.
+    values = {i: hashlib.sha1(bytes([i])).hexdigest() for i in range(40)}
+    values |= {i: "ghp_" + hashlib.sha1(bytes([i])).hexdigest()[:36] for i in range(40, 60)}
+    keys = ["token=", "api_key=", "deployment_2_secret_token=", 'token = "']
+    texts = {i: f"set {keys[i % 4]}{v} now" for i, v in values.items()}
+    texts |= {i: f"see {prose(i, 5).replace(' ', '')}long{i} here" for i in range(100, 160)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in find_personal_data(docs).collect()}
+    assert got == {i: f"secret:{t.index(values[i])}:{t.index(values[i]) + len(values[i])}" if i in values else "" for i, t in texts.items()}
+
+
 def test_repeated_passages_go_from_later_documents(spark, none):
     passage = "\n".join(prose(i, 8) for i in range(50, 70))
     texts = {1: "start\n" + passage, 2: "other\nlines\n" + passage + "\nend", 3: None, 4: "", 5: "alone"}

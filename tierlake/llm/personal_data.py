@@ -35,8 +35,13 @@ VALID = {
 }
 KINDS = [*PATTERNS, "secret"]
 
-# Runs of 16 or more characters with a digit and a letter may be secrets.
-CANDIDATE = r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]*+[0-9])(?=[0-9_/+=-]*+[A-Za-z])[A-Za-z0-9_/+=-]{16,}+"
+# Runs of 16 or more characters with a digit and a letter may be secrets. An equals sign can only
+# pad their end: elsewhere it parts a key name from its value, which is judged alone.
+RUN = "[A-Za-z0-9_/+-]"
+CANDIDATE = (
+    rf"(?<!{RUN})(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])"
+    rf"(?:{RUN}{{16,}}+(?:=++(?!{RUN}))?+|{RUN}{{15}}=++(?!{RUN})|{RUN}{{14}}==++(?!{RUN}))"
+)
 # Each labeler says 1 for a secret, -1 for none and 0 if it has no opinion.
 LABELERS = {
     "pattern": "CASE WHEN x.hit RLIKE '^([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$' THEN 1 ELSE 0 END",

@@ -19,6 +19,9 @@ def matches(text: str, pattern: str) -> Column:
     p = "r'" + pattern.replace("'", r"\x27") + "'"
     kind = "array<struct<start:int,stop:int,hit:string,before:string>>"
     last = "coalesce(get(acc, size(acc) - 1).stop, 0)"
+    # A short piece leaves room for the match before it.
+    context = f"""if(char_length(x.before) = {CONTEXT} OR size(acc) = 0, x.before,
+        right(concat(get(acc, size(acc) - 1).before, lower(get(acc, size(acc) - 1).hit), x.before), {CONTEXT}))"""
     return F.expr(f"""
         aggregate(
             filter(
@@ -27,5 +30,5 @@ def matches(text: str, pattern: str) -> Column:
                 x -> x.hit IS NOT NULL),
             cast(array() AS {kind}),
             (acc, x) -> concat(acc, array(struct(
-                {last} + x.gap AS start, {last} + x.gap + char_length(x.hit) AS stop, x.hit AS hit, x.before AS before))))
+                {last} + x.gap AS start, {last} + x.gap + char_length(x.hit) AS stop, x.hit AS hit, {context} AS before))))
     """)
