@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tierlake.llm import huffman, near_duplicates as near
 from tierlake.llm.decontamination import find_benchmark_items
 from tierlake.llm.language import identify_languages
@@ -262,3 +263,19 @@ def test_languages_are_told_apart_on_held_out_texts(spark, none):
     assert held and np.mean([r.lang_pred == truth[r.doc_id] for r in held]) > 0.98
     assert all(r.lang_pred == "und" and r.score == 0 for r in got if r.doc_id >= 1000)
     assert identify_languages(none).count() == 0
+
+
+def test_corpus_keeps_one_row_of_each_id(spark):
+    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (1, None), (2, prose(2, 50)), (3, prose(2, 50)), (None, prose(4, 50)), (None, prose(5, 50))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([rows[0], rows[3], rows[5], rows[6]], key=str)
+
+
+def test_corpus_mix_takes_documents_without_an_id(spark, tmp_path):
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(None if i % 2 else i, prose(i, 20), "a") for i in range(200)], "doc_id long, text string, source string")
+    got = corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path)).collect()
+    # The mix is one and a half times as large as its only source.
+    assert len(got) == 300 and {r.text for r in got} == {prose(i, 20) for i in range(200)}
+    assert 100 < sum(r.doc_id is None for r in got) < 200
