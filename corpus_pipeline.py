@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm import jobs
-from tierlake.llm.decontamination import benchmark_items_in
+from tierlake.llm.decontamination import with_benchmark_items
 from tierlake.llm.language import UNKNOWN, held_out, predicted_language, train_on
 from tierlake.llm.mixing import mix_sources, word_count
 from tierlake.llm.near_duplicates import near_duplicates
@@ -47,7 +47,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return docs.where(F.size(benchmark_items_in(F.col("text"), benchmark)) == 0)
+    return with_benchmark_items(docs, benchmark).where(F.size("items") == 0).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tierlake.llm import huffman, near_duplicates as near
+from tierlake.llm import decontamination, huffman, near_duplicates as near
 from tierlake.llm.decontamination import find_benchmark_items
 from tierlake.llm.language import identify_languages
 from tierlake.llm.line_chunks import remove_repeated_passages
@@ -200,6 +200,16 @@ def test_personal_data_equals_plain_patterns(spark):
     assert got[40].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_large_benchmarks_are_searched_for_one_index_at_a_time(spark, docs, monkeypatch):
+    items = [(1, prose(2, 12)), (2, prose(99, 30)), (5, " ".join(prose(5, 3000).split()[1500:1540])), (6, prose(4, 40)), (7, prose(3, 40))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 150)
+    found = find_benchmark_items(docs, benchmark)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("found(") <= 1
+    got = {r.doc_id: r["items"] for r in found.collect()}
+    assert len(got) == 13 and {i: f for i, f in got.items() if f} == {9: [1, 7], 10: [1, 6], 11: [5], 12: [1]}
+
+
 def test_secrets_in_plain_assignments_are_found_without_their_key(spark):
     # Made-up secrets.
     values = {i: hashlib.sha1(bytes([i])).hexdigest() for i in range(40)}

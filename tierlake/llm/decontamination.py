@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm import words
+from tierlake.llm.storage import settled
 
 SHINGLE = 5
 K1, B = 1.2, 0.75
@@ -132,25 +133,41 @@ def _search_with(index: ItemIndex):
     return found
 
 
-def benchmark_items_in(text, benchmark: DataFrame, percent: int = 80) -> Column:
-    """Sorted ids of the benchmark items of which a text holds at least ``percent``.
+def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with ``items``: sorted ids of the benchmark items of which ``text`` holds at least ``percent``.
 
     ``benchmark`` has ``item_id`` and ``text``. Null and empty texts hold nothing. Items without an
     id, without text or of fewer than five words are never looked for. Letter case doesn't matter.
+    A benchmark that takes several indexes is searched for one index at a time.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards, found = size // INDEX_BYTES + 1, F.array().cast("array<long>")
-    for shard in range(shards):
+    shards = size // INDEX_BYTES + 1
+
+    def search(shard: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).distinct().orderBy("item_id", "text").collect()
-        found = F.array_union(found, _search_with(ItemIndex([r[0] for r in own], [r[1] for r in own], percent))(text))
-    return F.array_sort(found)
+        return _search_with(ItemIndex([r[0] for r in own], [r[1] for r in own], percent))(F.col("text"))
+
+    if shards == 1:
+        return docs.withColumn("items", search(0))
+    # What a text holds depends on nothing else, so its checksum leads matches back to it.
+    checksum = F.sha2(F.col("text").cast("binary"), 256)
+    matches = None
+    for shard in range(shards):
+        # Stored before the next index is built, so that only one is held.
+        found = settled(docs.select(checksum.alias("_text"), F.explode(search(shard)).alias("_item")).distinct())
+        matches = found if matches is None else matches.union(found)
+    held = matches.groupBy("_text").agg(F.array_sort(F.collect_set("_item")).alias("items"))
+    return (
+        docs.withColumn("_text", checksum).join(held, "_text", "left")
+        .select(*docs.columns, F.coalesce("items", F.array().cast("array<long>")).alias("items"))
+    )
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """Each document's ``doc_id``, leaked benchmark ``items`` and ``kept``, false if there are any.
 
-    Takes ``doc_id`` and ``text`` from ``docs``; see ``benchmark_items_in`` for what counts.
+    Takes ``doc_id`` and ``text`` from ``docs``; see ``with_benchmark_items`` for what counts.
     """
-    found = docs.select("doc_id", benchmark_items_in(F.col("text"), benchmark, percent).alias("items"))
+    found = with_benchmark_items(docs.select("doc_id", "text"), benchmark, percent).select("doc_id", "items")
     return found.withColumn("kept", F.size("items") == 0)
