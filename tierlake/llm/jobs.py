@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.decontamination import find_benchmark_items
 from tierlake.llm.language import identify_languages
+from tierlake.llm.licenses import find_license_notices, summarize_notices
 from tierlake.llm.line_chunks import remove_repeated_passages
 from tierlake.llm.mixing import mix_sources, word_count
 from tierlake.llm.near_duplicates import near_duplicates
@@ -91,3 +92,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 50 bytes that earlier ones have."""
     return remove_repeated_strings(_table(spark, folder, "documents")).drop("kept")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return summarize_notices(find_license_notices(_table(spark, folder, "documents")))
