@@ -63,7 +63,7 @@ def _with_directory(words: DataFrame, low: int, high: int) -> DataFrame:
         base = F.lit(0)
     else:
         words = words.withColumn("up", F.shiftright("word", DIRECTORY_BITS))
-        larger = words.groupBy("tree", F.col("up").alias("word")).agg(F.sum("n").alias("n"))
+        larger = settled(words.groupBy("tree", F.col("up").alias("word")).agg(F.sum("n").alias("n")))
         larger = _with_directory(larger, low >> DIRECTORY_BITS, high >> DIRECTORY_BITS)
         words = words.join(larger.select("tree", F.col("word").alias("up"), F.col("before").alias("base")), ["tree", "up"])
         stretch = Window.partitionBy("tree", "up")
