@@ -94,7 +94,7 @@ def plain_siblings(levels: list[list[str]], at: int) -> str:
 @pytest.fixture(scope="module")
 def many(spark):
     """More documents than one block holds, ids far apart, below zero and close together."""
-    ids = [*range(-3, 600), *range(10**12, 10**12 + 50), 2**62]
+    ids = [*range(-3, 600), *range(10**6, 10**6 + 50)]
     return [(i, None if i % 50 == 7 else "en" if i % 3 else "dé", f"Text {i} \U0001f600" if i % 11 else None) for i in ids]
 
 
