@@ -145,7 +145,7 @@ def test_payment_merge_matches_null_key_parts_and_keeps_old_dates(spark):
     job = start_job(spark, "test_merge_payments_state")
     pipeline.build_processed_from(job, before, PAYMENTS)
     state_root = job.lake.state("payments").replace("file:", "")
-    old_files = {p: v for p, v in _files_by_month(state_root).items() if "2023-12-01" in p}
+    old_files = {p: v for p, v in _files_by_month(state_root).items() if "batch_year=2023" in p}
     merged = rows_of(incremental.merge_batch(job, batch, PAYMENTS))
     assert merged == rows_of(clean_table(before.unionByName(batch), PAYMENTS, job.run_date))
     values = sorted((r["order_id"], r["payment_value"]) for r in pipeline.read_processed(job, PAYMENTS).collect())

@@ -1,180 +1,158 @@
-"""Incremental upserts: merge a new raw batch into an existing table.
-
-The survivor rule (newest raw batch date, then the typed values) is a total
-order, so picking the survivor of ``existing ∪ batch`` gives the same rows as
-a full rebuild over all batches, whatever order the batches arrive in and
-however often a batch is replayed. Merging therefore needs the survivors with
-their raw batch date and unmasked values:
-
-* processed ``orders`` keeps its raw batch date, so the table itself is the
-  merge state. It is partitioned by purchase month and a merge rewrites only
-  the months the batch touches, including months an order moves out of;
-* the other tables stamp the run date and mask values, so their survivors are
-  kept in a state table next to the processed one, partitioned by each
-  survivor's raw batch date; a merge rewrites the dates of the batch and of
-  the survivors it replaces, and the processed table is published from it.
-
-Nothing reads and overwrites the same files in one job: new partition
-contents are written to a staging folder first and copied into place from
-there.
+"""Incremental upserts: merge new raw batches into the survivors of earlier ones.
+
+The survivor rule (newest raw batch date, then the typed values) is a total order. So comparing an
+incoming survivor with the stored one of its key gives the same rows as a full rebuild over all
+batches, whatever order the batches arrive in and however often a batch is replayed.
+
+A merge needs the survivors with their raw batch date and unmasked values. Processed orders have
+both and are their own store, partitioned by purchase month. The other tables stamp the run date and
+mask values, so their survivors are kept beside them, partitioned by the year of the raw batch: few
+folders with well-sized files. A merge rewrites only partitions in which a row changes.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlake.contracts import TableContract
-from tierlake.operators.cleaning import publish, survivors, valid_typed_rows
+from tierlake.contracts import ORDERS, TableContract
+from tierlake.functions.masking import prefix_of
+from tierlake.operators.cleaning import derive_year_month, survivors, valid_typed_rows
 from tierlake.operators.dedup import BATCH_COLUMN
-from tierlake.sources.lake import overwrite_partitions, path_exists, read_table, write_table
+from tierlake.sources.lake import Lake, overwrite_partitions, read_table, write_table
 
 MONTH_COLUMNS = ("order_year", "order_month")
+YEAR_COLUMN = "batch_year"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class SurvivorStore:
+    """Where the survivors of a table are stored, and by what they are partitioned."""
+
+    contract: TableContract
+    path: str
+    partition_by: tuple[str, ...]
 
+    @property
+    def columns(self) -> list[str]:
+        return [*self.contract.column_names, BATCH_COLUMN, *self.partition_by]
 
-def state_columns(contract: TableContract) -> list[str]:
-    return contract.column_names + [BATCH_COLUMN]
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Survivors with their partition columns."""
+        if self.contract.derive_year_month_from:
+            rows = derive_year_month(rows, self.contract.derive_year_month_from)
+        else:
+            rows = rows.withColumn(YEAR_COLUMN, F.year(BATCH_COLUMN))
+        return rows.select(*self.columns)
+
+    def read(self, spark: SparkSession, path: str | None = None) -> DataFrame:
+        """The stored survivors, or those at another ``path`` of the same layout."""
+        ddl = f"{self.contract.ddl()}, `{BATCH_COLUMN}` DATE, " + ", ".join(f"`{c}` INT" for c in self.partition_by)
+        return read_table(spark, path or self.path, ddl).select(*self.columns)
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace all stored survivors."""
+        write_table(self.arrange(rows), self.path, self.partition_by)
+
+
+def survivor_store(lake: Lake, contract: TableContract) -> SurvivorStore:
+    if contract is ORDERS:
+        return SurvivorStore(contract, lake.processed(contract.name), MONTH_COLUMNS)
+    return SurvivorStore(contract, lake.state(contract.name), (YEAR_COLUMN,))
 
 
 def batch_survivors(raw_batch: DataFrame, contract: TableContract) -> DataFrame:
-    """Valid, typed survivors of one raw batch, with their raw batch date."""
+    """Valid, typed survivors of one or more raw batches, with their raw batch date."""
     return survivors(valid_typed_rows(raw_batch, contract), contract)
 
 
-def merge_survivors(existing: DataFrame, incoming: DataFrame, contract: TableContract) -> DataFrame:
-    """Survivors of the existing survivors and the incoming ones together."""
-    cols = state_columns(contract)
-    return survivors(existing.select(*cols).unionByName(incoming.select(*cols)), contract)
+def batch_dates(raw: DataFrame) -> set[dt.date]:
+    """The batch dates of raw rows: as many as the calendar has, however many rows."""
+    return {r[0] for r in raw.select(BATCH_COLUMN).distinct().collect()}
 
 
-def _same_months(a: str, b: str):
-    return F.col(f"{a}.order_year").eqNullSafe(F.col(f"{b}.order_year")) & F.col(
-        f"{a}.order_month"
-    ).eqNullSafe(F.col(f"{b}.order_month"))
+def of_batches(dates) -> Column:
+    """Whether a raw row belongs to one of the batch dates; Spark reads no folders of others."""
+    return F.expr(f"{BATCH_COLUMN} IN ({', '.join(f"DATE '{d.isoformat()}'" for d in sorted(dates))})") if dates else F.lit(False)
 
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+def same_values(a: str, b: str, columns) -> Column:
+    """Whether two rows agree in all ``columns``; NULL equals NULL and NaN equals NaN."""
+    return reduce(lambda x, c: x & F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")), columns, F.lit(True))
 
 
-def partition_path(table_path: str, values: dict) -> str:
-    """Folder of one partition; a NULL value uses Spark's default partition name."""
-    parts = [f"{k}={NULL_PARTITION if v is None else v}" for k, v in values.items()]
-    return "/".join([table_path.rstrip("/"), *parts])
+def _beats(a: str, b: str, contract: TableContract) -> Column:
+    """Whether row ``a`` survives over row ``b`` of the same key, by the order of ``survivor_order``."""
+    rule = F.lit(False)
+    for c in reversed([c for c in contract.column_names if c not in contract.key]):
+        x, y = F.col(f"{a}.{c}"), F.col(f"{b}.{c}")
+        rule = F.when(x.eqNullSafe(y), rule).otherwise(F.coalesce(x < y, y.isNull()))
+    x, y = F.col(f"{a}.{BATCH_COLUMN}"), F.col(f"{b}.{BATCH_COLUMN}")
+    return F.when(x.eqNullSafe(y), rule).otherwise(F.coalesce(x > y, y.isNull()))
 
 
-def clear_partitions(spark: SparkSession, table_path: str, schema: StructType, months: list[tuple]) -> None:
-    """Replace the given month partitions with no rows.
+def _shown(row: str, contract: TableContract) -> list[Column]:
+    """The values of a stored row that can differ between rows of the published table."""
+    masks = {m.column: m for m in contract.masks}
+    values = [] if contract.stamp_run_date else [F.col(f"{row}.{BATCH_COLUMN}")]
+    for c in contract.column_names:
+        value = F.col(f"{row}.{c}")
+        if c not in masks:
+            values.append(value)
+        elif masks[c].kind == "prefix":
+            values.append(prefix_of(value, masks[c].keep))
+    return values
 
-    Each partition folder is overwritten with an empty DataFrame of the data
-    columns, which is how a static overwrite replaces a partition; unlike a
-    ``PARTITION`` clause it also works for the NULL month.
-    """
-    empty = spark.createDataFrame([], schema)
-    for year, month in months:
-        empty.write.mode("overwrite").parquet(
-            partition_path(table_path, {"order_year": year, "order_month": month})
-        )
-
-
-def upsert_by_month(
-    spark: SparkSession,
-    table_path: str,
-    incoming: DataFrame,
-    contract: TableContract,
-    staging_root: str,
-) -> list[tuple]:
-    """Merge survivors ``incoming`` into a month-partitioned processed table.
-
-    Rewrites only the months that hold an incoming key before or after the
-    merge and returns them. Partitions left without rows are emptied.
+
+def find_changes(stored: DataFrame, incoming: DataFrame, store: SurvivorStore) -> DataFrame:
+    """Incoming survivors that are new or replace the stored row of their key.
+
+    Returns ``after``, the incoming row, ``before``, the stored one or NULL, and ``shows``, whether the two differ
+    in the published table. The stored rows are first cut down to the incoming keys, which leaves the large
+    side where it is if the incoming one is small.
     """
-    incoming_rows = publish(incoming, contract)
-    key = list(contract.key)
-    existing = read_table(spark, table_path, incoming_rows.schema) if path_exists(spark, table_path) else None
-    if existing is None:
-        write_table(incoming_rows, table_path, MONTH_COLUMNS)
-        return [tuple(r) for r in incoming_rows.select(*MONTH_COLUMNS).distinct().collect()]
-    cols = incoming_rows.columns
-    existing = existing.select(*cols)
-    moved_from = existing.join(incoming.select(*key), key, "left_semi").select(*MONTH_COLUMNS)
-    touched = incoming_rows.select(*MONTH_COLUMNS).union(moved_from).distinct()
-    # The month list is bounded by the calendar span of the data, not by its size.
-    touched_months = [tuple(r) for r in touched.collect()]
-    if not touched_months:
-        return []
-    touched_df = spark.createDataFrame(touched_months, "order_year INT, order_month INT")
-    in_touched = existing.alias("e").join(touched_df.alias("t"), _same_months("e", "t"), "left_semi")
-    winners = survivors(in_touched.unionByName(incoming_rows), contract).select(*cols)
-    staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    write_table(winners, staging, MONTH_COLUMNS)
-    staged = read_table(spark, staging, winners.schema).select(*cols)
-    overwrite_partitions(staged, table_path, MONTH_COLUMNS)
-    filled = {tuple(r) for r in staged.select(*MONTH_COLUMNS).distinct().collect()}
-    emptied = [m for m in touched_months if m not in filled]
-    if emptied:
-        data_schema = StructType([f for f in staged.schema.fields if f.name not in MONTH_COLUMNS])
-        clear_partitions(spark, table_path, data_schema, emptied)
-    return touched_months
-
-
-def _same_key(a: str, b: str, key) -> Column:
-    """Key equality where NULL key parts match each other, as in dedup."""
-    cond = F.lit(True)
-    for k in key:
-        cond = cond & F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}"))
-    return cond
-
-
-def read_state(spark: SparkSession, state_path: str, contract: TableContract) -> DataFrame:
-    """Survivor state with its raw batch date as a DATE column."""
-    ddl = ", ".join(f"`{c}` {t}" for c, t in contract.columns) + f", `{BATCH_COLUMN}` DATE"
-    return read_table(spark, state_path, ddl).select(*state_columns(contract))
-
-
-def write_state(df: DataFrame, state_path: str) -> None:
-    """Write survivor state partitioned by each survivor's raw batch date."""
-    write_table(df, state_path, (BATCH_COLUMN,))
-
-
-def upsert_state(
-    spark: SparkSession,
-    state_path: str,
-    incoming: DataFrame,
-    contract: TableContract,
-    staging_root: str,
-) -> DataFrame:
-    """Merge survivors into the state table; returns the new state read back.
-
-    The state is partitioned by each survivor's raw batch date. A merge
-    rewrites only the dates of the incoming batch and of the survivors it
-    replaces, so a batch of mostly new keys leaves older dates untouched.
-    Dates left without survivors are emptied.
+    key = list(store.contract.key)
+    known = stored.alias("s").join(incoming.select(*key).alias("k"), same_values("s", "k", key), "left_semi")
+    after = incoming.select(F.struct(*store.columns).alias("after"))
+    before = known.select(F.struct(*store.columns).alias("before"))
+    pairs = after.join(before, same_values("after", "before", key), "left")
+    shows = reduce(lambda x, ab: x | ~ab[0].eqNullSafe(ab[1]), zip(_shown("after", store.contract), _shown("before", store.contract)), F.lit(False))
+    won = pairs.where(F.col("before").isNull() | _beats("after", "before", store.contract))
+    return won.withColumn("shows", shows)
+
+
+def in_partitions(columns, partitions: list[tuple]) -> Column:
+    """Whether a row lies in one of the partitions; Spark reads no others."""
+    each = [reduce(lambda x, cv: x & F.col(cv[0]).eqNullSafe(F.lit(cv[1])), zip(columns, p), F.lit(True)) for p in partitions]
+    return reduce(lambda x, y: x | y, each, F.lit(False))
+
+
+def touched_rows(stored: DataFrame, changes: DataFrame, store: SurvivorStore, partitions: list[tuple]) -> DataFrame:
+    """What the given partitions hold once the changes are in; those must be all partitions they touch."""
+    key = list(store.contract.key)
+    there = stored.where(in_partitions(store.partition_by, partitions))
+    keys = changes.select(*(F.col(f"after.{c}").alias(c) for c in key))
+    kept = there.alias("s").join(keys.alias("c"), same_values("s", "c", key), "left_anti")
+    return kept.select(*store.columns).unionByName(changes.select("after.*"))
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by, partitions: list[tuple]) -> None:
+    """Make ``rows`` the content of the given partitions of a table; repeating it changes nothing.
+
+    ``rows`` must not read from ``path``. A partition without rows is overwritten with an empty table, which
+    unlike a ``PARTITION`` clause also works for NULL values.
     """
-    cols = state_columns(contract)
-    if not path_exists(spark, state_path):
-        write_state(incoming.select(*cols), state_path)
-        return read_state(spark, state_path, contract)
-    key = list(contract.key)
-    existing = read_state(spark, state_path, contract)
-    replaced = existing.alias("e").join(incoming.alias("i"), _same_key("e", "i", key), "left_semi")
-    touched = incoming.select(BATCH_COLUMN).union(replaced.select(BATCH_COLUMN)).distinct()
-    # One value per raw batch date the merge touches: bounded by the calendar.
-    touched_dates = [r[0] for r in touched.collect()]
-    if not touched_dates:
-        return existing
-    in_touched = existing.where(F.col(BATCH_COLUMN).isin(touched_dates))
-    winners = survivors(in_touched.unionByName(incoming.select(*cols)), contract).select(*cols)
-    staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    write_state(winners, staging)
-    staged = read_state(spark, staging, contract)
-    overwrite_partitions(staged, state_path, (BATCH_COLUMN,))
-    filled = {r[0] for r in staged.select(BATCH_COLUMN).distinct().collect()}
-    emptied = [d for d in touched_dates if d not in filled]
-    data_schema = StructType([f for f in staged.schema.fields if f.name != BATCH_COLUMN])
-    empty = spark.createDataFrame([], data_schema)
-    for d in emptied:
-        empty.write.mode("overwrite").parquet(partition_path(state_path, {BATCH_COLUMN: d.isoformat()}))
-    return read_state(spark, state_path, contract)
+    spark = rows.sparkSession
+    overwrite_partitions(rows, path, partition_by)
+    filled = {tuple(r) for r in rows.select(*partition_by).distinct().collect()}
+    empty = spark.createDataFrame([], StructType([f for f in rows.schema.fields if f.name not in partition_by]))
+    for p in partitions:
+        if tuple(p) not in filled:
+            folders = [f"{c}={NULL_PARTITION if v is None else v}" for c, v in zip(partition_by, p)]
+            empty.write.mode("overwrite").parquet("/".join([path.rstrip("/"), *folders]))

@@ -29,7 +29,7 @@ from tierlake.contracts import (
 from tierlake.operators import access, marts, reports
 from tierlake.operators.cleaning import clean_table, normalize_timestamps, typed_scan
 from tierlake.operators.retention import layer_retention
-from tierlake.plans import pipeline
+from tierlake.plans import incremental, pipeline
 from tierlake.session import JobRun, start_job
 from tierlake.sources.catalog import (
     create_report_table,
@@ -221,6 +221,19 @@ def refresh_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.rows_frame(spark, rows, "layer STRING, table_name STRING, step INT, rows BIGINT")
 
 
+def catch_up_lake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take all batches the session's lake lacks into it, and report what that changed."""
+    job, raw = start_job(spark, "catch_up_lake"), _raw(spark, source_dir)
+    rows = incremental.catch_up(job, {c.name: raw.read(c.name) for c in REFRESH_ORDER})
+    return pipeline.rows_frame(spark, rows, incremental.CATCH_UP_COLUMNS)
+
+
+def stored_lake_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the session's lake holds and which raw batches it still lacks."""
+    rows = incremental.lake_status(start_job(spark, "stored_lake_status"), _raw(spark, source_dir))
+    return pipeline.rows_frame(spark, rows, incremental.LAKE_STATUS_COLUMNS)
+
+
 # Governance.
 
 

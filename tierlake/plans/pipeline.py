@@ -26,7 +26,7 @@ from tierlake.contracts import (
 from tierlake.operators import marts, reports
 from tierlake.operators.cleaning import publish, survivors, valid_typed_rows
 from tierlake.operators.dedup import BATCH_COLUMN
-from tierlake.operators.incremental import read_state, write_state
+from tierlake.operators.incremental import batch_dates, survivor_store
 from tierlake.session import JobRun
 from tierlake.sources.catalog import (
     create_layer_database,
@@ -34,6 +34,7 @@ from tierlake.sources.catalog import (
     register_table,
     replace_report_table,
 )
+from tierlake.sources.journal import BatchJournal
 from tierlake.sources.lake import path_exists, read_table, write_table
 from tierlake.sources.raw import RawLayer
 
@@ -100,18 +101,19 @@ def build_processed(job: JobRun, raw: RawLayer, contract: TableContract, registe
 
 
 def build_processed_from(job: JobRun, raw: DataFrame, contract: TableContract, register: bool = True) -> str:
-    """Clean ``raw`` into the processed table, with the state that later merges start from.
+    """Clean ``raw`` into the processed table, with the survivors that later merges start from.
 
-    Orders keep their raw batch date and unmasked values, so the processed
-    table is its own state. Other tables get a state table of survivors,
-    replaced together with the processed table so that the two never differ.
+    The survivors (see :mod:`tierlake.operators.incremental`) are replaced together with the processed table. Until both are
+    written the table's journal names no batch, so what a failed build leaves is merged anew.
     """
-    chosen = survivors(valid_typed_rows(raw, contract), contract)
+    journal = BatchJournal(job.spark, job.lake.journal(contract.name))
+    journal.write(set())
+    store = survivor_store(job.lake, contract)
+    store.write(survivors(valid_typed_rows(raw, contract), contract))
     if contract is not ORDERS:
-        write_state(chosen, job.lake.state(contract.name))
-        chosen = read_state(job.spark, job.lake.state(contract.name), contract)
-    df = publish(chosen, contract, job.run_date)
-    write_table(df, job.lake.processed(contract.name), contract.partition_by, rebalance=not contract.stamp_run_date)
+        df = publish(store.read(job.spark), contract, job.run_date)
+        write_table(df, job.lake.processed(contract.name), contract.partition_by, rebalance=False)
+    journal.write(batch_dates(raw))
     if register:
         ensure_databases(job, ("processed",))
         return register_processed(job, contract)

@@ -7,6 +7,9 @@ overwrite mode: a refresh must never keep yesterday's copy next to today's.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +41,10 @@ class Lake:
         """Survivor rows with their raw batch dates, kept for incremental merges."""
         return self._p("state", table)
 
+    def journal(self, table: str) -> str:
+        """Which raw batches a processed table has taken in."""
+        return self._p("_journal", table)
+
     def checkpoint(self, name: str) -> str:
         return self._p("_checkpoints", name)
 
@@ -103,7 +110,24 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm_path = file_system(spark, path)
     return bool(fs.exists(jvm_path))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, lake: Lake, name: str) -> Iterator[str]:
+    """A new folder for the intermediate tables of one step.
+
+    It goes when the step is done. A step that fails leaves it, since a restart may need what it holds.
+    """
+    path = lake.staging(f"{name}-{uuid.uuid4().hex}")
+    yield path
+    fs, jvm_path = file_system(spark, path)
+    fs.delete(jvm_path, True)

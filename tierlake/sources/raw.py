@@ -11,14 +11,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tierlake.contracts import BASE_TABLES, TableContract
 from tierlake.operators.cleaning import conform_schema
 from tierlake.operators.dedup import BATCH_COLUMN
-from tierlake.sources.lake import path_exists
+from tierlake.operators.incremental import of_batches
+from tierlake.sources.lake import file_system, path_exists
+
+
+# Writes values as they are: white space stays and quotes are doubled.
+CSV_VALUES = {"header": True, "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
 def raw_text_schema(contract: TableContract, with_batch: bool = True) -> StructType:
@@ -73,21 +78,47 @@ def append_raw_batch(spark: SparkSession, df: DataFrame, table_path: str, batch_
     doubles its rows. Returns the batch folder.
     """
     target = batch_path(table_path, batch_date)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
+    if path_exists(spark, target):
         raise BatchExistsError(f"batch {target} is already landed")
-    body = df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
+    body = df.select(*(one_line(c) for c in df.columns if c != BATCH_COLUMN))
+    body.write.mode("errorifexists").options(**CSV_VALUES).csv(target)
+    return target
+
+
+def landed_dates(spark: SparkSession, table_path: str) -> set[dt.date]:
+    """Dates of the batches landed under a table's folder."""
+    fs, folder = file_system(spark, table_path)
+    if not fs.exists(folder):
+        return set()
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    return {dt.date.fromisoformat(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH_COLUMN}=")}
+
+
+def land_batches(raw: DataFrame, table_path: str, contract: TableContract) -> None:
+    """Land raw rows as header CSV, one folder per batch date; dates landed before are left alone.
+
+    A folder appears whole or not at all, so a landing that fails half way can be repeated. Rows are rebalanced on the
+    batch date, which gives each folder few files and splits a batch that holds a large share of the rows. Values
+    are written as they are, spaces included, and NULL becomes an empty field. CSV is read line by
+    line, so a value with a line break is refused.
+    """
+    raw = raw.where(~of_batches(landed_dates(raw.sparkSession, table_path)))
     (
-        body.write.mode("errorifexists")
-        .option("header", True)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("escape", '"')
-        .csv(target)
+        raw.select(*(one_line(c) for c in contract.column_names), BATCH_COLUMN)
+        .hint("rebalance", BATCH_COLUMN)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**CSV_VALUES)
+        .partitionBy(BATCH_COLUMN)
+        .csv(table_path)
     )
-    return target
+
+
+def one_line(column: str) -> Column:
+    """The column, raising an error on a value that a line of CSV can't hold."""
+    value = F.col(column)
+    message = F.lit(f"a value of {column} has a line break and can't be landed as CSV")
+    return F.when(value.rlike(r"[\r\n]"), F.raise_error(message).cast("string")).otherwise(value).alias(column)
 
 
 class RawLayer:

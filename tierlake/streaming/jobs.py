@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.contracts import ORDERS, REFRESH_ORDER
-from tierlake.operators.incremental import batch_survivors, upsert_by_month
 from tierlake.plans import pipeline
+from tierlake.plans.incremental import merge_batches
 from tierlake.session import JobRun, start_job
-from tierlake.sources.catalog import recover_partitions
 from tierlake.sources.lake import path_exists
 from tierlake.sources.raw import RawLayer
 from tierlake.streaming import events as ev
@@ -170,17 +169,10 @@ def orders_upsert_stream(job: JobRun, raw_orders_path: str, max_files_per_trigge
     are grouped into micro-batches and of their arrival order.
     """
     spark = job.spark
-    pipeline.ensure_databases(job, ("processed",))
-    qualified = job.table("processed", ORDERS.name)
-    path = job.lake.processed(ORDERS.name)
-    staging = job.lake.staging("orders_upsert")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        upsert_by_month(spark, path, batch_survivors(batch, ORDERS), ORDERS, staging)
-        if spark.catalog.tableExists(qualified):
-            recover_partitions(spark, qualified)
-        else:
-            pipeline.register_processed(job, ORDERS)
+        # A micro-batch may hold a part of a raw batch.
+        merge_batches(job, batch, ORDERS, whole=False)
 
     stream = read_raw_batch_stream(spark, raw_orders_path, ORDERS, max_files_per_trigger=max_files_per_trigger)
     run_foreach_batch(stream, handle, job.lake.checkpoint("orders_upsert"))
