@@ -19,7 +19,7 @@ Plan shape, chosen for skewed keys at scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions import money
@@ -297,3 +297,26 @@ def approx_sales_metrics(orders: DataFrame, payments: DataFrame, log_entries: in
         F.theta_sketch_estimate("orders_sketch").cast("bigint").alias("approx_orders"),
         money.mean_of(PAY).alias("avg_order_value"),
     )
+
+
+def customer_cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per month of first order and months since: how many of those people order again, and how often.
+
+    Orders are counted per customer id and month before customers are joined, and per person and month after
+    it, so a customer with very many orders is a few rows by the time ids are put together.
+    """
+    month = F.trunc("order_purchase_timestamp", "month")
+    placed = orders.where("order_purchase_timestamp IS NOT NULL").groupBy("customer_id", month.alias("month")).agg(F.count(F.lit(1)).alias("orders"))
+    people = placed.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+    monthly = people.groupBy("customer_unique_id", "month").agg(F.sum("orders").alias("orders"))
+    first = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = first.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("orders").alias("orders")
+    )
+    # Everybody of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers", "orders",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )

@@ -265,3 +265,33 @@ def orphan_references(relations: list[tuple[str, DataFrame, str, DataFrame, str]
             ).select(F.lit(name).alias("relation"), "*")
         )
     return union_all(frames)
+
+
+# Days before a batch whose volume it is compared with.
+USUAL_DAYS = 28
+
+
+def batch_volume_anomalies(tables: dict[str, DataFrame]) -> DataFrame:
+    """Days on which a raw table got no batch, under half or over twice the usual rows.
+
+    Usual is the median of the 28 calendar days before; days without a batch count as 0. The first 28 days
+    of a table, and days after 28 mostly empty ones, have nothing to be compared with. Batches are counted first, so the
+    calendar of each table is all that is put in order.
+    """
+    rows = ingestion_batch_volume(tables).select("table_name", BATCH_COLUMN, "rows")
+    span = rows.groupBy("table_name").agg(F.min(BATCH_COLUMN).alias("first"), F.max(BATCH_COLUMN).alias("last"))
+    calendar = span.select("table_name", "first", F.explode(F.sequence("first", "last")).alias(BATCH_COLUMN))
+    daily = calendar.join(rows, ["table_name", BATCH_COLUMN], "left").fillna(0, ["rows"])
+    before = Window.partitionBy("table_name").orderBy(BATCH_COLUMN).rowsBetween(-USUAL_DAYS, -1)
+    # All judged days have 28 days before them, so the median is the mean of the two middle ones.
+    usual = daily.withColumn("usual", F.array_sort(F.collect_list("rows").over(before)))
+    middle = [F.get("usual", F.lit(USUAL_DAYS // 2 - 1)), F.get("usual", F.lit(USUAL_DAYS // 2))]
+    judged = usual.withColumn("typical_rows", (middle[0] + middle[1]) / 2).where(
+        (F.col(BATCH_COLUMN) >= F.date_add("first", USUAL_DAYS)) & (F.col("typical_rows") > 0)
+    )
+    anomaly = (
+        F.when(F.col("rows") == 0, "missing")
+        .when(F.col("rows") < F.col("typical_rows") / 2, "low")
+        .when(F.col("rows") > F.col("typical_rows") * 2, "high")
+    )
+    return judged.select("table_name", BATCH_COLUMN, "rows", "typical_rows", anomaly.alias("anomaly")).where("anomaly IS NOT NULL")

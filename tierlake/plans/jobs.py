@@ -26,8 +26,9 @@ from tierlake.contracts import (
     REFRESH_ORDER,
     TableContract,
 )
-from tierlake.operators import access, marts, reports
+from tierlake.operators import access, baskets, marts, reports
 from tierlake.operators.cleaning import clean_table, normalize_timestamps, typed_scan
+from tierlake.operators.history import row_history
 from tierlake.operators.retention import layer_retention
 from tierlake.plans import incremental, pipeline
 from tierlake.session import JobRun, start_job
@@ -36,8 +37,9 @@ from tierlake.sources.catalog import (
     partition_pruned_scan,
     recover_partitions,
     register_table,
+    replace_report_table,
 )
-from tierlake.sources.lake import read_table, write_table
+from tierlake.sources.lake import read_table, scratch_folder, write_table
 from tierlake.sources.raw import RawLayer, read_table_file
 
 ANALYST = "role/lake-analyst"
@@ -204,6 +206,30 @@ def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.payment_type_mix(_clean(job, source_dir, ORDERS), _clean(job, source_dir, PAYMENTS))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of first order: how many people order again in each later month."""
+    job = start_job(spark, "customer_cohort_retention")
+    return marts.customer_cohort_retention(_clean(job, source_dir, CUSTOMERS), _clean(job, source_dir, ORDERS))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, stored as a report table."""
+    lines = order_details_item_grain(spark, source_dir)
+    job = start_job(spark, "products_bought_together")
+    with scratch_folder(spark, job.lake, "baskets") as scratch:
+        write_table(baskets.basket_lines(lines), scratch)
+        pairs = baskets.products_bought_together(read_table(spark, scratch, "order_id STRING, product_id STRING"))
+        pipeline.ensure_databases(job, ("reporting",))
+        path = job.lake.reporting("products_bought_together")
+        return spark.table(replace_report_table(spark, pairs, job.database("reporting"), "products_bought_together", path))
+
+
+def orders_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each order with the batch dates between which it held."""
+    start_job(spark, "orders_history")
+    return row_history(_raw(spark, source_dir).read("orders"), ORDERS)
+
+
 def refresh_curated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the curated tables from the processed layer; rows of each, read back."""
     job = start_job(spark, "refresh_curated")
@@ -496,6 +522,12 @@ def ingestion_batch_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.ingestion_batch_volume(_raw_tables(spark, source_dir))
 
 
+def batch_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a raw table got no batch, or far fewer or more rows than usual."""
+    start_job(spark, "batch_volume_anomalies")
+    return reports.batch_volume_anomalies(_raw_tables(spark, source_dir))
+
+
 def raw_table_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per raw table: newest and oldest batch, batches and rows."""
     start_job(spark, "raw_table_freshness")

@@ -488,6 +488,62 @@ SELECT 'customer_data_quality' AS table_name, 1 AS rows
 UNION ALL SELECT 'data_freshness', 1
 UNION ALL SELECT 'orders_volume', COUNT(*) FROM (SELECT DISTINCT order_year, order_month FROM clean_orders)"""
 
+# Every date on which an order has a batch, with its survivor among all rows up to then.
+ORDERS_HISTORY_SQL = TYPED_ORDERS.replace("typed_orders AS (", "WITH typed_orders AS (", 1) + """,
+valid AS (SELECT * FROM typed_orders WHERE order_id IS NOT NULL AND customer_id IS NOT NULL),
+days AS (SELECT DISTINCT order_id AS id, ingestion_date AS day FROM valid),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, day ORDER BY ingestion_date DESC NULLS LAST, customer_id NULLS LAST,
+    order_status NULLS LAST, order_purchase_timestamp NULLS LAST, order_approved_at NULLS LAST,
+    order_delivered_carrier_date NULLS LAST, order_delivered_customer_date NULLS LAST,
+    order_estimated_delivery_date NULLS LAST) AS place
+  FROM days JOIN valid ON order_id = id AND ingestion_date <= day),
+winners AS (
+  SELECT * EXCLUDE (id, place, ingestion_date), row(customer_id, order_status, order_purchase_timestamp, order_approved_at,
+    order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date) AS v
+  FROM ranked WHERE place = 1),
+compared AS (SELECT *, row_number() OVER w AS nth, lag(v) OVER w AS earlier FROM winners WINDOW w AS (PARTITION BY order_id ORDER BY day))
+SELECT * EXCLUDE (day, v, nth, earlier), day AS valid_from, lead(day) OVER (PARTITION BY order_id ORDER BY day) AS valid_to
+FROM compared WHERE nth = 1 OR v IS DISTINCT FROM earlier"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_clean("orders", "order_items", "products") + """,
+lines AS (
+  SELECT DISTINCT o.order_id, i.product_id FROM clean_order_items i JOIN clean_orders o ON i.order_id = o.order_id
+  JOIN clean_products p ON i.product_id = p.product_id),
+n AS (SELECT product_id, COUNT(*) AS orders FROM lines GROUP BY 1)
+SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders_together, any_value(a.orders) AS orders_a,
+       any_value(b.orders) AS orders_b,
+       COUNT(*) * (SELECT COUNT(DISTINCT order_id) FROM lines)::DOUBLE / (any_value(a.orders)::DOUBLE * any_value(b.orders)) AS lift
+FROM lines x JOIN lines y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN n a ON a.product_id = x.product_id JOIN n b ON b.product_id = y.product_id
+GROUP BY 1, 2"""
+
+BATCH_VOLUME_ANOMALIES_SQL = "WITH batches AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, ingestion_date FROM {t}" for t in _RAW_COLUMNS
+) + """),
+days AS (
+  SELECT table_name, first, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS ingestion_date
+  FROM (SELECT table_name, min(ingestion_date) AS first, max(ingestion_date) AS last FROM batches GROUP BY 1)),
+daily AS (
+  SELECT d.table_name, d.first, d.ingestion_date, COUNT(b.ingestion_date) AS rows
+  FROM days d LEFT JOIN batches b USING (table_name, ingestion_date) GROUP BY 1, 2, 3),
+judged AS (
+  SELECT d.table_name, d.ingestion_date, d.rows, median(e.rows) AS typical_rows
+  FROM daily d JOIN daily e ON e.table_name = d.table_name AND e.ingestion_date BETWEEN d.ingestion_date - 28 AND d.ingestion_date - 1
+  WHERE d.ingestion_date >= d.first + 28 GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN rows = 0 THEN 'missing' WHEN rows < typical_rows / 2 THEN 'low' ELSE 'high' END AS anomaly
+FROM judged WHERE typical_rows > 0 AND (rows < typical_rows / 2 OR rows > 2 * typical_rows)"""
+
+CUSTOMER_COHORT_RETENTION_SQL = with_clean("customers", "orders") + """,
+placed AS (
+  SELECT c.customer_unique_id AS person, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month
+  FROM clean_orders o JOIN clean_customers c ON o.customer_id = c.customer_id WHERE o.order_purchase_timestamp IS NOT NULL),
+firsts AS (SELECT person, min(month) AS cohort_month FROM placed GROUP BY 1),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, any_value(cohort_size) AS cohort_size,
+       COUNT(DISTINCT person) AS active_customers, COUNT(*) AS orders, COUNT(DISTINCT person) / any_value(cohort_size) AS retention
+FROM placed JOIN firsts USING (person) JOIN sizes USING (cohort_month) GROUP BY 1, 2"""
+
 _JOB_EVENTS = """
 job_events AS (
   SELECT DISTINCT event_id, event_time AT TIME ZONE 'UTC' AS event_time, detail.job_name AS job_name,
@@ -557,6 +613,10 @@ STREAM_ORDERS_UPSERT_SQL = CLEAN_ORDERS_SQL
 
 # Reference SQL by job name.
 BY_JOB: dict[str, str] = {
+    "orders_history": ORDERS_HISTORY_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "batch_volume_anomalies": BATCH_VOLUME_ANOMALIES_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
     "clean_customers": CLEAN_CUSTOMERS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_order_items": CLEAN_ORDER_ITEMS_SQL,
