@@ -162,3 +162,28 @@ def test_late_events_and_old_files_still_count(spark, tmp_path):
             os.utime(os.path.join(folder, name), (1_600_000_000, 1_600_000_000))
     assert sorted(r["event_id"] for r in streams.failure_alerts_stream(job, folder).collect()) == [1, 2]
     assert sum(r["failed"] for r in streams.job_windows_stream(job, folder).collect()) == 2
+
+
+def test_incidents_follow_late_events(spark, tmp_path):
+    # Made-up job events: (event id, time, job, state); some arrive after later ones.
+    def add(n, rows):
+        ddl = "event_id bigint, event_time timestamp, source string, detail_type string, detail struct<job_name:string,job_run_id:string,state:string,message:string,execution_seconds:bigint>"
+        rows = [(i, dt.datetime.fromisoformat(f"2025-01-{t}"), "lake.jobs", "Job State Change", (job, f"r{i}", state, f"m{i}", 1)) for i, t, job, state in rows]
+        spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(f"{tmp_path}/events/part{n}")
+
+    def incidents(which=ev.LAKE_JOBS, job=None):
+        rows = streams.job_incidents_stream(job or run, f"{tmp_path}/events/*", which).collect()
+        return sorted((r.job_name, r.first_event_id, r.failures, r.last_message, r.resolved_at and r.resolved_at.isoformat()[8:13]) for r in rows)
+
+    run = start_job(spark, "incidents")
+    add(1, [(1, "01 10:00", "a", "FAILED"), (2, "01 11:00", "a", "TIMEOUT"), (3, "03 09:00", "a", "FAILED"), (4, "04 09:00", "a", "SUCCEEDED"),
+            (5, "01 10:00", "b", "STOPPED"), (6, "01 10:30", "b", "failed"), (7, "02 08:00", None, "FAILED")])
+    assert incidents() == [("a", 1, 3, "m3", "04T09"), ("b", 5, 1, "m5", None)]
+    # A late success splits the first outage; copies and other states change nothing.
+    add(2, [(8, "02 12:00", "a", "SUCCEEDED"), (3, "03 09:00", "a", "FAILED"), (9, "02 13:00", "a", "RUNNING"), (10, "05 10:00", "b", "FAILED")])
+    assert incidents() == [("a", 1, 2, "m2", "02T12"), ("a", 3, 1, "m3", "04T09"), ("b", 5, 2, "m10", None)]
+    assert incidents() == [("a", 1, 2, "m2", "02T12"), ("a", 3, 1, "m3", "04T09"), ("b", 5, 2, "m10", None)]
+    # Several outages within one day, the last one open.
+    add(3, [(11, "01 09:00", "a", "SUCCEEDED"), (12, "01 10:30", "a", "SUCCEEDED"), (13, "06 10:00", "b", "SUCCEEDED")])
+    assert incidents() == [("a", 1, 1, "m1", "01T10"), ("a", 2, 1, "m2", "02T12"), ("a", 3, 1, "m3", "04T09"), ("b", 5, 2, "m10", "06T10")]
+    assert incidents(ev.JobFilter(jobs=("b",)), start_job(spark, "incidents_b")) == [("b", 5, 2, "m10", "06T10")]

@@ -589,6 +589,20 @@ SELECT r.job_run_id, r.job_name, r.started_at, f.state AS final_state, f.event_t
        f.execution_seconds
 FROM runs r LEFT JOIN finals f ON f.job_run_id = r.job_run_id AND f.rn = 1"""
 
+JOB_INCIDENTS_SQL = "WITH" + _JOB_EVENTS + """,
+outcomes AS (
+  SELECT *, COUNT(*) FILTER (state = 'SUCCEEDED') OVER (PARTITION BY job_name ORDER BY event_time, event_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS successes
+  FROM job_events WHERE job_name IS NOT NULL AND state IN ('FAILED', 'TIMEOUT', 'STOPPED', 'SUCCEEDED')),
+incidents AS (
+  SELECT job_name, arg_min(event_id, (event_time, event_id)) FILTER (state <> 'SUCCEEDED') AS first_event_id,
+    min(event_time) FILTER (state <> 'SUCCEEDED') AS started_at, max(event_time) FILTER (state <> 'SUCCEEDED') AS last_failure_at,
+    COUNT(*) FILTER (state <> 'SUCCEEDED') AS failures, max((event_time, event_id, state, message)) FILTER (state <> 'SUCCEEDED') AS latest,
+    min(event_time) FILTER (state = 'SUCCEEDED') AS resolved_at
+  FROM outcomes GROUP BY job_name, successes)
+SELECT first_event_id, job_name, started_at, last_failure_at, failures, latest[3] AS last_state, latest[4] AS last_message, resolved_at
+FROM incidents WHERE failures > 0"""
+
 _ARRIVALS = r"""
 arrivals AS (
   SELECT DISTINCT event_id, event_time AT TIME ZONE 'UTC' AS event_time,
@@ -613,6 +627,7 @@ STREAM_ORDERS_UPSERT_SQL = CLEAN_ORDERS_SQL
 
 # Reference SQL by job name.
 BY_JOB: dict[str, str] = {
+    "job_incidents": JOB_INCIDENTS_SQL,
     "orders_history": ORDERS_HISTORY_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "batch_volume_anomalies": BATCH_VOLUME_ANOMALIES_SQL,

@@ -7,7 +7,9 @@ module runs them as restartable streams.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LAKE_JOBS_SOURCE = "lake.jobs"
@@ -31,11 +33,24 @@ def raw_key_pattern(tables=RAW_TABLE_FOLDERS) -> str:
     return r"^(" + "|".join(tables) + r")/ingestion_date=(\d{4}-\d{2}-\d{2})/([^/]+)$"
 
 
-def lake_job_events(events: DataFrame) -> DataFrame:
-    """Job state changes of the lake's jobs, with the detail fields flattened."""
-    return events.where(
-        (F.col("source") == LAKE_JOBS_SOURCE) & (F.col("detail_type") == JOB_STATE_CHANGE)
-    ).select(
+@dataclass(frozen=True)
+class JobFilter:
+    """Which events count: their source and type, and the jobs they are about (None: every job)."""
+
+    source: str = LAKE_JOBS_SOURCE
+    detail_type: str = JOB_STATE_CHANGE
+    jobs: tuple[str, ...] | None = None
+
+
+LAKE_JOBS = JobFilter()
+
+
+def lake_job_events(events: DataFrame, which: JobFilter = LAKE_JOBS) -> DataFrame:
+    """Job state changes, by default of all the lake's jobs, with the detail fields flattened."""
+    chosen = events.where((F.col("source") == which.source) & (F.col("detail_type") == which.detail_type))
+    if which.jobs is not None:
+        chosen = chosen.where(F.col("detail.job_name").isin(*which.jobs))
+    return chosen.select(
         "event_id",
         "event_time",
         F.col("detail.job_name").alias("job_name"),
@@ -46,14 +61,14 @@ def lake_job_events(events: DataFrame) -> DataFrame:
     )
 
 
-def final_job_events(events: DataFrame) -> DataFrame:
-    """State changes that end a run of a lake job."""
-    return lake_job_events(events).where(F.col("state").isin(*FINAL_STATES)).drop("message")
+def final_job_events(events: DataFrame, which: JobFilter = LAKE_JOBS) -> DataFrame:
+    """State changes that end a job run."""
+    return lake_job_events(events, which).where(F.col("state").isin(*FINAL_STATES)).drop("message")
 
 
-def job_failure_alerts(events: DataFrame) -> DataFrame:
+def job_failure_alerts(events: DataFrame, which: JobFilter = LAKE_JOBS) -> DataFrame:
     """Alert rows for runs that ended FAILED, TIMEOUT or STOPPED (exact case)."""
-    return lake_job_events(events).where(F.col("state").isin(*ALERT_STATES)).select(
+    return lake_job_events(events, which).where(F.col("state").isin(*ALERT_STATES)).select(
         "event_id", "event_time", "job_name", "job_run_id", "state", "message"
     )
 
@@ -125,7 +140,50 @@ def job_monitor_dashboard(windows: DataFrame) -> DataFrame:
     )
 
 
-def run_partials(job_events: DataFrame) -> DataFrame:
+def failure_stretches(final_events: DataFrame) -> DataFrame:
+    """Per job and day: stretches of failures, each up to the success that ends it.
+
+    ``final_events`` has ``day`` and each event once. ``stretch`` counts the successes before. Stretches without a
+    failure are left out, but for the first of a day, which tells when an earlier failure was over.
+    """
+    order = Window.partitionBy("job_name", "day").orderBy("event_time", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    failed, done = F.col("state").isin(*ALERT_STATES), F.col("state") == "SUCCEEDED"
+    first = F.struct("event_time", "event_id")
+    last = F.struct("event_time", "event_id", "state", "message")
+    return (
+        final_events.where("job_name IS NOT NULL")
+        .withColumn("stretch", F.count_if(done).over(order))
+        .groupBy("job_name", "day", "stretch")
+        .agg(
+            F.count_if(failed).alias("failures"), F.min(F.when(failed, first)).alias("first"),
+            F.max(F.when(failed, last)).alias("last"), F.min(F.when(done, F.col("event_time"))).alias("resolved_at"),
+        )
+        .where("failures > 0 OR stretch = 0")
+    )
+
+
+def job_incidents(stretches: DataFrame) -> DataFrame:
+    """Failures of one job with no success between them as one incident, from the stretches of all days.
+
+    Only the first and the last stretch of a day can go on in another day; the others are incidents as they are. So
+    however often a job fails, few rows per day are put in order.
+    """
+    inner = F.col("resolved_at").isNotNull() & (F.col("stretch") > 0)
+    order = Window.partitionBy("job_name").orderBy("day", "stretch").rowsBetween(Window.unboundedPreceding, -1)
+    edges = stretches.where(~inner).withColumn("incident", F.count_if(F.col("resolved_at").isNotNull()).over(order))
+    joined = edges.groupBy("job_name", "incident").agg(
+        F.sum("failures").alias("failures"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("resolved_at").alias("resolved_at")
+    )
+    columns = ["job_name", "failures", "first", "last", "resolved_at"]
+    incidents = stretches.where(inner).select(*columns).unionByName(joined.select(*columns)).where("failures > 0")
+    return incidents.select(
+        F.col("first.event_id").alias("first_event_id"), "job_name", F.col("first.event_time").alias("started_at"),
+        F.col("last.event_time").alias("last_failure_at"), "failures", F.col("last.state").alias("last_state"),
+        F.col("last.message").alias("last_message"), "resolved_at",
+    )
+
+
+def run_partials(job_events: DataFrame, *by: str) -> DataFrame:
     """Per job run: first event time and the latest final event, as mergeable maxima.
 
     ``min`` and ``max`` are idempotent, so a redelivered event changes nothing
@@ -142,7 +200,7 @@ def run_partials(job_events: DataFrame) -> DataFrame:
     )
     return (
         job_events.where(F.col("job_run_id").isNotNull())
-        .groupBy("job_run_id")
+        .groupBy("job_run_id", *by)
         .agg(
             F.min("job_name").alias("job_name"),
             F.min("event_time").alias("started_at"),

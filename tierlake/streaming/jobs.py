@@ -10,6 +10,7 @@ committed micro-batch ended.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierlake.contracts import ORDERS, REFRESH_ORDER
 from tierlake.plans import pipeline
@@ -22,38 +23,24 @@ from tierlake.streaming.runners import (
     EpochLog,
     read_file_stream,
     read_raw_batch_stream,
+    run_daily_view,
     run_foreach_batch,
 )
 
 
-def _no_rows(spark: SparkSession, path: str) -> DataFrame:
-    """An empty DataFrame with the schema of the table at ``path``."""
-    return spark.createDataFrame([], spark.read.parquet(path).schema)
-
-
 def _events_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def stored_events(job: JobRun, events_path: str, name: str, select) -> DataFrame:
-    """The events that ``select`` keeps, each once, however late or often they arrive.
-
-    Each micro-batch adds its events to a log and repeated copies are dropped when
-    the log is read, so the stream itself remembers nothing between batches.
-    """
-    spark = job.spark
-    log = EpochLog(job.lake.sink(name))
-    run_foreach_batch(
-        read_file_stream(spark, events_path),
-        lambda df, epoch: log.write(select(df).dropDuplicates(["event_id"]), epoch),
-        job.lake.checkpoint(name),
-    )
-    return log.read(spark, select(_no_rows(spark, events_path)).schema).dropDuplicates(["event_id"])
+def daily_view(job: JobRun, events_path: str, name: str, select, summarize=lambda events: events) -> DataFrame:
+    """Daily results over the events that ``select`` keeps; see :func:`run_daily_view`."""
+    stream = read_file_stream(job.spark, events_path)
+    return run_daily_view(stream, select, summarize, job.lake.sink(name), job.lake.checkpoint(name))
 
 
-def failure_alerts_stream(job: JobRun, events_path: str) -> DataFrame:
+def failure_alerts_stream(job: JobRun, events_path: str, which: ev.JobFilter = ev.LAKE_JOBS) -> DataFrame:
     """Alert each failed, timed-out or stopped run once."""
-    return stored_events(job, events_path, "job_failure_alerts", ev.job_failure_alerts)
+    return daily_view(job, events_path, "job_failure_alerts", lambda df: ev.job_failure_alerts(df, which)).drop("day")
 
 
 def job_failure_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,9 +49,21 @@ def job_failure_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return failure_alerts_stream(job, _events_path(source_dir, "job_runs"))
 
 
-def job_windows_stream(job: JobRun, events_path: str, name: str = "job_windows") -> DataFrame:
-    """Five-minute job window sums over all final events that have arrived."""
-    return ev.job_window_partials(stored_events(job, events_path, name, ev.final_job_events))
+def job_windows_stream(job: JobRun, events_path: str, name: str = "job_windows", which: ev.JobFilter = ev.LAKE_JOBS) -> DataFrame:
+    """Five-minute job window sums over all final events that have arrived; no window reaches into another day."""
+    windows = lambda events: ev.job_window_partials(events).withColumn("day", F.to_date("window_start"))
+    return daily_view(job, events_path, name, lambda df: ev.final_job_events(df, which), windows).drop("day")
+
+
+def job_incidents_stream(job: JobRun, events_path: str, which: ev.JobFilter = ev.LAKE_JOBS) -> DataFrame:
+    """One row per outage of a job; an open one changes as events arrive, and late events can split or join some."""
+    final = lambda df: ev.lake_job_events(df, which).where(F.col("state").isin(*ev.FINAL_STATES))
+    return ev.job_incidents(daily_view(job, events_path, "job_incidents", final, ev.failure_stretches))
+
+
+def job_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated failures of a job as one incident, until it succeeds again."""
+    return job_incidents_stream(start_job(spark, "job_incidents"), _events_path(source_dir, "job_runs"))
 
 
 def job_success_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,21 +90,13 @@ def job_monitor_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.job_monitor_dashboard(job_windows_stream(job, _events_path(source_dir, "job_runs")))
 
 
-def job_run_outcomes_stream(job: JobRun, events_path: str) -> DataFrame:
+def job_run_outcomes_stream(job: JobRun, events_path: str, which: ev.JobFilter = ev.LAKE_JOBS) -> DataFrame:
     """Per job run: start, final state, end and duration.
 
-    Each micro-batch logs what it says about its runs as minima and maxima, so a
-    redelivered event changes nothing and merging the log gives each run's latest row.
+    Each day keeps what its events say of a run as minima and maxima; a run's days are merged on reading.
     """
-    spark = job.spark
-    log = EpochLog(job.lake.sink("job_run_outcomes"))
-    run_foreach_batch(
-        read_file_stream(spark, events_path),
-        lambda df, epoch: log.write(ev.run_partials(ev.lake_job_events(df)), epoch),
-        job.lake.checkpoint("job_run_outcomes"),
-    )
-    empty = ev.run_partials(ev.lake_job_events(_no_rows(spark, events_path)))
-    return ev.job_run_outcomes(ev.merge_run_partials(log.read(spark, empty.schema)))
+    partials = lambda events: ev.run_partials(events, "day")
+    return ev.job_run_outcomes(ev.merge_run_partials(daily_view(job, events_path, "job_run_outcomes", lambda df: ev.lake_job_events(df, which), partials)))
 
 
 def job_run_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,7 +107,7 @@ def job_run_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_stream(job: JobRun, events_path: str) -> DataFrame:
     """Qualifying raw-file arrivals, each event once."""
-    return stored_events(job, events_path, "raw_arrivals", ev.skip_empty_files)
+    return daily_view(job, events_path, "raw_arrivals", ev.skip_empty_files).drop("day")
 
 
 def skip_empty_files(spark: SparkSession, source_dir: str) -> DataFrame:

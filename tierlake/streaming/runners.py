@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tierlake.sources.lake import overwrite_partitions, read_table
+
 
 # By default a file more than a week older than the newest one is skipped.
 ANY_AGE = "36500d"
@@ -115,21 +117,50 @@ def run_foreach_batch(stream: DataFrame, handler, checkpoint: str, output_mode:
 
 
 class EpochLog:
-    """Partial results per micro-batch, stored under ``epoch=<id>`` folders.
+    """Rows per micro-batch, stored under ``epoch=<id>`` folders.
 
-    Writing an epoch replaces that epoch's folder, so replaying a batch after
-    a failure leaves one copy. Readers merge the partials of all epochs.
+    Writing an epoch replaces that epoch's folder, so replaying a batch after a failure leaves one copy. With
+    ``by`` the rows of an epoch are partitioned by that column, and readers that filter on it read no other rows.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, by: str | None = None):
         self.path = path.rstrip("/")
+        self.by = by
 
     def write(self, df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}")
+        writer = df.write.mode("overwrite")
+        if self.by:
+            writer = df.hint("rebalance", self.by).write.mode("overwrite").partitionBy(self.by)
+        writer.parquet(f"{self.path}/epoch={int(epoch_id)}")
 
     def read(self, spark: SparkSession, schema: StructType, before: int | None = None) -> DataFrame:
-        """All partials written so far, or those of earlier epochs; empty with ``schema`` if there are none."""
+        """All rows written so far, or those of earlier epochs; empty with ``schema`` if there are none."""
         if not _is_dir(spark, self.path):
             return spark.createDataFrame([], schema)
         rows = spark.read.schema(StructType([*schema.fields, StructField("epoch", LongType())])).parquet(self.path)
         return (rows if before is None else rows.where(F.col("epoch") < before)).select(*schema.fieldNames())
+
+
+def run_daily_view(stream: DataFrame, select, summarize, path: str, checkpoint: str) -> DataFrame:
+    """Keep a table of daily results current with a stream of events, and return it.
+
+    ``select`` picks the events that count; each counts once, however late or often it arrives. A micro-batch adds
+    its events to a log by day and computes ``summarize`` anew for the days it touches, reading no other days. The result
+    has one more column, ``day``. A batch that fails half way is replayed and replaces what it left.
+    """
+    spark = stream.sparkSession
+    dated = lambda df: select(df).withColumn("day", F.to_date("event_time"))
+    log, results = EpochLog(f"{path}/events", "day"), f"{path}/daily"
+    empty = dated(spark.createDataFrame([], stream.schema))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        log.write(dated(batch).dropDuplicates(["event_id"]), epoch)
+        # Days are as many as the calendar has.
+        days = [r[0] for r in spark.read.schema(empty.schema).parquet(f"{log.path}/epoch={int(epoch)}").select("day").distinct().collect()]
+        if days:
+            events = log.read(spark, empty.schema).where(F.col("day").isin(days)).dropDuplicates(["event_id"])
+            overwrite_partitions(summarize(events), results, ("day",))
+
+    run_foreach_batch(stream, handle, checkpoint)
+    schema = summarize(empty).schema
+    return read_table(spark, results, schema).select(*schema.fieldNames()) if _is_dir(spark, results) else spark.createDataFrame([], schema)
