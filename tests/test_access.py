@@ -124,3 +124,34 @@ def test_catalog_names_and_paths_are_refused(spark, grants, summary, tmp_path):
             run(f"SELECT * FROM {name}")
         with pytest.raises(access.AccessDenied):
             run(f"SELECT customer_id FROM customer_orders_summary WHERE customer_id IN (SELECT customer_id FROM {name})")
+
+
+def test_no_statement_shows_an_ungranted_column(spark, grants, summary, tmp_path):
+    path = str(tmp_path / "summary")
+    summary.write.parquet(path)
+    spark.sql("CREATE DATABASE IF NOT EXISTS leak_test")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS leak_test.customer_orders_summary USING parquet LOCATION '{path}'")
+    tables = {("curated", "customer_orders_summary"): spark.read.parquet(path)}
+    g = access.collect_grants(grants)
+    run = lambda sql: access.governed_sql(spark, sql, "role/lake-analyst", g, tables)
+    # The caller's own views: one shares a granted table's name, one holds everything.
+    spark.range(3).createOrReplaceTempView("customer_orders_summary")
+    spark.read.parquet(path).createOrReplaceTempView("everything")
+    secret = "leak_test.customer_orders_summary"
+    for sql in (
+        f"SELECT * FROM IDENTIFIER('{secret}')",
+        f"SELECT * FROM IDENTIFIER('leak_test' || '.customer_orders_summary')",
+        f"SELECT 'x AS (SELECT 1)' AS note, s.* FROM {secret} s",
+        f"SELECT (SELECT max(total_spent) FROM {secret}) AS most FROM customer_orders_summary",
+        f"SELECT * FROM customer_orders_summary c, LATERAL (SELECT total_spent FROM {secret} s WHERE s.customer_id = c.customer_id)",
+        f"WITH s AS (SELECT * FROM parquet.`{path}`) SELECT * FROM s",
+        "SELECT * FROM everything",
+        f"SELECT customer_id FROM customer_orders_summary) AS a, (SELECT total_spent FROM {secret}",
+    ):
+        with pytest.raises(access.AccessDenied):
+            run(sql)
+    assert run("SELECT 'FROM leak_test.x' AS note, count(*) AS n FROM customer_orders_summary -- all").first().n == 1
+    assert run("SELECT v FROM VALUES (1), (2) AS t(v)").count() == 2
+    assert spark.table("customer_orders_summary").columns == ["id"] and spark.table("everything").count() == 1
+    spark.catalog.dropTempView("customer_orders_summary")
+    spark.catalog.dropTempView("everything")

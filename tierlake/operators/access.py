@@ -10,8 +10,6 @@ can still read the files, so it is not a security boundary on its own.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,15 +88,20 @@ def role_view(
     return df.select(*visible)
 
 
-def _relations(spark: SparkSession, sql: str) -> set[str]:
-    """Names of the tables, views and paths that a query reads, but for its own WITH clauses."""
-    try:
-        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).treeString()
-    except Exception as exc:
-        raise AccessDenied(f"not a query: {exc}") from exc
-    own = {name.lower() for name in re.findall(r"(\w+)\s*(?:\([^()]*\))?\s+AS\s*\(\s*(?:SELECT|WITH|VALUES|FROM|TABLE)\b", sql, re.I)}
-    names = {n.strip() for n in re.findall(r"UnresolvedRelation \[([^\]]*)\]", plan)}
-    return {n for n in names if n.lower() not in own}
+# What a query may read besides the granted views: its own values, rows and WITH clauses.
+OWN_ROWS = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef"}
+
+
+def _foreign_reads(plan, allowed) -> list[str]:
+    """Everything an analyzed plan reads but the temporary views in ``allowed`` and rows the query makes itself."""
+    name = plan.nodeName()
+    if name == "View":
+        known = plan.isTempView() and plan.desc().identifier().table() in allowed
+        return [] if known else [plan.simpleString(5)]
+    below = [seq.apply(i) for seq in (plan.children(), plan.subqueries()) for i in range(seq.length())]
+    if plan.children().isEmpty() and name not in OWN_ROWS:
+        return [plan.simpleString(5)]
+    return [found for node in below for found in _foreign_reads(node, allowed)]
 
 
 def governed_sql(
@@ -110,14 +113,11 @@ def governed_sql(
 ) -> DataFrame:
     """Run ``sql`` as ``principal`` over the granted projections of ``tables``.
 
-    Every granted table becomes a temporary view named ``<database>_<table>``
-    (and plain ``<table>`` when that name is unique) with the granted columns
-    only. Ungranted tables get no view, so a query naming one fails to resolve
-    and is refused. So is every statement that names a catalog table or a path:
-    these views are all it may read, and they hold the granted columns only. Only queries run: the statement is
-    analyzed as a subquery, so commands are refused before they execute. The
-    views are dropped once the statement is analyzed; the returned DataFrame
-    keeps its resolved plan.
+    While the statement is analyzed, every granted table is a temporary view named ``<database>_<table>`` (and
+    plain ``<table>`` when that name is unique) with the granted columns only. The analyzed plan may read nothing
+    else, however the statement names it: catalog tables, paths, identifiers put together from text and the
+    caller's own views are refused. So is everything but a query. Views that the caller has under these names
+    come back afterwards.
     """
     views: dict[str, DataFrame] = {}
     plain: dict[str, list] = {}
@@ -132,26 +132,20 @@ def governed_sql(
     for name, frames in plain.items():
         if len(frames) == 1 and name not in views:
             views[name] = frames[0]
-    allowed_files: set[str] = set()
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-        allowed_files.update(df.inputFiles())
-    unknown = _relations(spark, sql) - views.keys()
-    if unknown:
-        for name in views:
-            spark.catalog.dropTempView(name)
-        raise AccessDenied(f"{principal} may only read {sorted(views)}, not {sorted(unknown)}")
-    # Wrapping the statement as a subquery lets only queries through: a
-    # command such as DROP or INSERT is a syntax error there and never runs.
-    query = f"SELECT * FROM ({sql.strip().rstrip(';')}) AS governed_result"
+    callers = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in views}
     try:
-        result = spark.sql(query)
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        # Only a query can be a subquery: a command is a syntax error here and never runs.
+        result = spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n) AS governed_result")
     except Exception as exc:
         raise AccessDenied(f"{principal} may not run this statement: {exc}") from exc
     finally:
         for name in views:
             spark.catalog.dropTempView(name)
-    stray = [f for f in result.inputFiles() if f not in allowed_files]
-    if stray:
-        raise AccessDenied(f"{principal} reads data outside its grants: {stray[:3]}")
+        for name, df in callers.items():
+            df.createOrReplaceTempView(name)
+    foreign = _foreign_reads(result._jdf.queryExecution().analyzed(), views)
+    if foreign:
+        raise AccessDenied(f"{principal} may only read {sorted(views)}, not {foreign[:3]}")
     return result
