@@ -155,3 +155,19 @@ def test_no_statement_shows_an_ungranted_column(spark, grants, summary, tmp_path
     assert spark.table("customer_orders_summary").columns == ["id"] and spark.table("everything").count() == 1
     spark.catalog.dropTempView("customer_orders_summary")
     spark.catalog.dropTempView("everything")
+
+
+def test_catalog_shows_and_explains_only_declared_columns(spark):
+    from compare import data_dir
+    from tierlake.plans import jobs
+
+    rows = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.lake_data_dictionary(spark, data_dir("sf0.001")).collect()}
+    assert len(rows) == 40
+    shown = sorted(c for d, t, c in rows if (d, t) == ("processed", "orders"))
+    assert shown == ["customer_id", "order_id", "order_month", "order_purchase_timestamp", "order_status", "order_year"]
+    customers = jobs.clean_customers(spark, data_dir("sf0.001"))
+    filled = customers.where("customer_zip_code_prefix IS NOT NULL").count()
+    assert rows["processed", "customers", "customer_zip_code_prefix"] == ("string", "Partial mask", filled, 1)
+    # The analyst and the engineer may read the first, only the engineer the second.
+    assert rows["curated", "customer_orders_summary", "total_orders"][3] == 2
+    assert rows["curated", "customer_orders_summary", "total_spent"][3] == 1

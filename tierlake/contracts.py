@@ -3,7 +3,8 @@
 A contract names a table's columns and declared types, its primary key, the
 columns a row must have, the columns that must hold non-negative numbers, the
 masks applied before publishing, the partition layout and the classification
-label. Readers, casts, validation, dedup, masking and catalog registration are
+label. Of a processed table the catalog shows ``catalog_columns`` (None: every declared column), with the
+``protection`` of a sensitive one as its comment. Readers, casts, validation, dedup, masking and catalog registration are
 all derived from it, so a new table needs a new contract and no new code.
 """
 
@@ -38,6 +39,7 @@ class TableContract:
     stamp_run_date: bool = True
     classification: str = "Internal"
     catalog_columns: tuple[str, ...] | None = None
+    protection: dict[str, str] = field(default_factory=dict, compare=False, hash=False)
     derive_year_month_from: str | None = None
     raw_name: str | None = None
     extra: dict = field(default_factory=dict, compare=False, hash=False)
@@ -79,6 +81,7 @@ CUSTOMERS = TableContract(
     ),
     partition_by=("ingestion_date",),
     classification="Confidential",
+    protection={"customer_city": "Mask", "customer_zip_code_prefix": "Partial mask"},
 )
 
 ORDERS = TableContract(
@@ -99,6 +102,7 @@ ORDERS = TableContract(
     stamp_run_date=False,
     derive_year_month_from="order_purchase_timestamp",
     classification="Internal",
+    catalog_columns=("order_id", "customer_id", "order_status", "order_purchase_timestamp"),
 )
 
 ORDER_ITEMS = TableContract(
@@ -117,6 +121,7 @@ ORDER_ITEMS = TableContract(
     non_negative=("price", "freight_value"),
     partition_by=("ingestion_date",),
     classification="Internal",
+    catalog_columns=("order_id", "order_item_id", "product_id", "price", "freight_value"),
 )
 
 PAYMENTS = TableContract(
@@ -133,6 +138,7 @@ PAYMENTS = TableContract(
     non_negative=("payment_value",),
     partition_by=("ingestion_date",),
     classification="Confidential",
+    protection={"payment_value": "Restricted access"},
 )
 
 PRODUCTS = TableContract(
@@ -152,6 +158,7 @@ PRODUCTS = TableContract(
     required=("product_id",),
     partition_by=("ingestion_date",),
     classification="Public",
+    catalog_columns=("product_id", "product_category_name"),
 )
 
 # The five processed tables in the order a full refresh builds them.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.contracts import TableContract
@@ -295,3 +295,26 @@ def batch_volume_anomalies(tables: dict[str, DataFrame]) -> DataFrame:
         .when(F.col("rows") > F.col("typical_rows") * 2, "high")
     )
     return judged.select("table_name", BATCH_COLUMN, "rows", "typical_rows", anomaly.alias("anomaly")).where("anomaly IS NOT NULL")
+
+
+def data_dictionary(spark: SparkSession, columns: dict[tuple[str, str], list], tables: dict[tuple[str, str], DataFrame], grants: DataFrame) -> DataFrame:
+    """One row per column of the catalog: type, protection, filled values and roles that may read it.
+
+    ``columns`` is what the catalog lists for each (database, table), ``grants`` has one row per principal and
+    readable column, ``*`` standing for all. Each table is scanned once for all its columns.
+    """
+    listed = {name: [c for c in cols if c.name != BATCH_COLUMN] for name, cols in columns.items()}
+    rows = [(*name, c.name, c.dataType, c.description) for name, cols in listed.items() for c in cols]
+    entries = spark.createDataFrame(rows, "database_name STRING, table_name STRING, column_name STRING, data_type STRING, protection STRING")
+    filled = union_all([
+        null_profile(tables[d, t], [c.name for c in cols]).select(F.lit(d).alias("database_name"), F.lit(t).alias("table_name"), "column_name", "non_null")
+        for (d, t), cols in listed.items()
+    ])
+    may_read = (
+        (F.col("g.database_name") == F.col("e.database_name"))
+        & F.col("g.table_name").isin("*", F.col("e.table_name"))
+        & F.col("g.column_name").isin("*", F.col("e.column_name"))
+    )
+    keys = ["database_name", "table_name", "column_name"]
+    readers = entries.alias("e").join(grants.alias("g"), may_read).groupBy(*(f"e.{k}" for k in keys)).agg(F.count_distinct("g.principal").alias("readers"))
+    return entries.join(filled, keys).join(readers, keys, "left").select(*keys, "data_type", "protection", "non_null", F.coalesce("readers", F.lit(0)).alias("readers"))

@@ -34,7 +34,6 @@ from tierlake.plans import incremental, pipeline
 from tierlake.session import JobRun, start_job
 from tierlake.sources.catalog import (
     create_report_table,
-    partition_pruned_scan,
     recover_partitions,
     register_table,
     replace_report_table,
@@ -62,8 +61,8 @@ def _clean(job: JobRun, source_dir: str, contract: TableContract) -> DataFrame:
 
 def _processed_job(spark: SparkSession, source_dir: str, contract: TableContract) -> DataFrame:
     job = start_job(spark, f"clean_{contract.name}")
-    qualified = pipeline.build_processed(job, _raw(spark, source_dir), contract)
-    return spark.table(qualified).select(*pipeline.processed_columns(contract))
+    pipeline.build_processed(job, _raw(spark, source_dir), contract)
+    return pipeline.read_processed(job, contract)
 
 
 # Raw to processed.
@@ -305,14 +304,29 @@ GROUP BY order_year
 """
 
 
-def governed_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Yearly revenue asked by the analyst through the governed SQL entry point."""
-    job = start_job(spark, "governed_sql_query")
-    raw = _raw(spark, source_dir)
+def _ensure_lake(job: JobRun, source_dir: str) -> None:
+    """Make all processed and curated tables ready to read: build only what the lake has not got."""
+    raw = _raw(job.spark, source_dir)
     for contract in REFRESH_ORDER:
         pipeline.ensure_processed(job, raw, contract)
     if not all(pipeline.is_written(job, job.lake.curated(name)) for name in pipeline.CURATED_TABLES):
         pipeline.refresh_curated(job)
+
+
+def lake_data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column that the catalog shows of the processed and curated tables, and how many roles may read it."""
+    job = start_job(spark, "lake_data_dictionary")
+    _ensure_lake(job, source_dir)
+    names = [("processed", c.name) for c in REFRESH_ORDER] + [("curated", n) for n in pipeline.CURATED_TABLES]
+    tables = {name: spark.catalog.listColumns(job.table(*name)) for name in names}
+    frames = {name: spark.table(job.table(*name)) for name in names}
+    return reports.data_dictionary(spark, tables, frames, access.effective_column_grants(_grants(spark, source_dir)))
+
+
+def governed_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue asked by the analyst through the governed SQL entry point."""
+    job = start_job(spark, "governed_sql_query")
+    _ensure_lake(job, source_dir)
     tables = {("curated", name): pipeline.read_curated(job, name) for name in
               ("customer_orders_summary", "order_details_enriched", "sales_metrics")}
     tables.update({("processed", c.name): pipeline.read_processed(job, c) for c in REFRESH_ORDER})
@@ -375,9 +389,9 @@ def register_lake_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repair_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Register processed orders, recover their month partitions and count each."""
+    """Register the stored processed orders, recover their month partitions and count each."""
     job = start_job(spark, "repair_partitions")
-    pipeline.build_processed(job, _raw(spark, source_dir), ORDERS, register=False)
+    pipeline.ensure_processed(job, _raw(spark, source_dir), ORDERS, register=False)
     pipeline.ensure_databases(job, ("processed",))
     qualified = pipeline.register_processed(job, ORDERS, recover=False)
     before = spark.table(qualified).count()
@@ -391,17 +405,16 @@ def repair_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 def partition_pruned_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Processed orders of November and December 2024, read from those partitions."""
     job = start_job(spark, "partition_pruned_orders")
-    qualified = pipeline.ensure_processed(job, _raw(spark, source_dir), ORDERS)
+    pipeline.ensure_processed(job, _raw(spark, source_dir), ORDERS)
     months = (F.col("order_year") == 2024) & F.col("order_month").isin(11, 12)
-    return partition_pruned_scan(spark, qualified, months).select(*pipeline.processed_columns(ORDERS))
+    return pipeline.read_processed(job, ORDERS).where(months)
 
 
 def preview_table(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """Ten rows of processed orders, to check the table after a load."""
     job = start_job(spark, "preview_table")
     pipeline.ensure_processed(job, _raw(spark, source_dir), ORDERS)
-    table = spark.table(job.table("processed", "orders")).select(*pipeline.processed_columns(ORDERS))
-    return reports.preview(table, n)
+    return reports.preview(pipeline.read_processed(job, ORDERS), n)
 
 
 def refresh_report_tables(spark: SparkSession, source_dir: str) -> DataFrame:

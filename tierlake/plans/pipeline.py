@@ -48,15 +48,11 @@ def processed_columns(contract: TableContract) -> list[str]:
     return cols
 
 
-def processed_ddl(contract: TableContract) -> str:
-    types = dict(contract.columns)
-    types[BATCH_COLUMN] = "DATE"
-    types["order_year"] = "INT"
-    types["order_month"] = "INT"
-    cols = [c for c in processed_columns(contract) if c not in contract.partition_by] + list(
-        contract.partition_by
-    )
-    return ", ".join(f"`{c}` {types[c]}" for c in cols)
+def catalog_ddl(contract: TableContract) -> str:
+    """The columns that the catalog shows of a processed table, and its partition columns."""
+    comment = lambda c: f" COMMENT '{contract.protection[c]}'" if c in contract.protection else ""
+    shown = [f"`{c}` {contract.type_of(c)}{comment(c)}" for c in contract.catalog_columns or contract.column_names]
+    return ", ".join(shown + [f"`{c}` {'DATE' if c == BATCH_COLUMN else 'INT'}" for c in contract.partition_by])
 
 
 def ensure_databases(job: JobRun, layers=("raw", "processed", "curated", "reporting")) -> None:
@@ -70,7 +66,7 @@ def register_processed(job: JobRun, contract: TableContract, recover: bool = Tru
         job.database("processed"),
         contract.name,
         job.lake.processed(contract.name),
-        processed_ddl(contract),
+        catalog_ddl(contract),
         partition_by=contract.partition_by,
         properties={"classification": contract.classification},
     )

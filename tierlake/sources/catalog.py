@@ -102,12 +102,3 @@ def replace_report_table(spark: SparkSession, df: DataFrame, database: str, tabl
         .saveAsTable(name)
     )
     return f"{database}.{table}"
-
-
-def partition_pruned_scan(spark: SparkSession, qualified_table: str, predicate) -> DataFrame:
-    """Read a partitioned catalog table through a filter on its partition columns.
-
-    Spark lists and reads only the partitions the predicate keeps; the filter
-    shows up as ``PartitionFilters`` on the scan.
-    """
-    return spark.table(qualified_table).where(predicate)
