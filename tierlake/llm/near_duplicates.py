@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tierlake.llm import words
 from tierlake.llm.components import connected_components
+from tierlake.llm.packing import packed, unpack
 from tierlake.llm.storage import settled
 
 BAND_REGISTERS = 6
@@ -172,10 +173,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
 
     def sets(batches):
         for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(_texts(batch), size)]
+            found = [s.tobytes() for s in shingle_sets([t or b"" for t in unpack(batch.column("text").to_pylist())], size)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "set"])
 
-    full = settled(docs.join(need, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, set binary"))
+    full = settled(packed(docs).join(need, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, set binary"))
 
     def compare(batches):
         for batch in batches:
@@ -243,11 +244,11 @@ def _links_between_groups(shared: DataFrame, groups: DataFrame, docs: DataFrame,
         share(F.sum(F.when(F.col("outside"), F.col("n_shingles")))).alias("asked_blocks"),
     )
     need = crowded.select("doc_id").distinct()
-    full = docs.join(need, "doc_id", "left_semi")
+    full = packed(docs).join(need, "doc_id", "left_semi")
 
     def sets(batches):
         for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(_texts(batch), size)]
+            found = [s.tobytes() for s in shingle_sets([t or b"" for t in unpack(batch.column("text").to_pylist())], size)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "set"])
 
     placed = crowded.join(blocks, "main").join(full.mapInArrow(sets, "doc_id long, set binary"), "doc_id")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm import words
+from tierlake.llm.packing import pack, packed, unpack
 from tierlake.llm.storage import settled
 
 INNER = 20
@@ -169,7 +170,7 @@ def _earlier_strings(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
     def collect(batches):
         for batch in batches:
-            ids, texts, shared = batch.column("doc_id").to_numpy(), batch.column("text").to_pylist(), batch.column("shared").to_pylist()
+            ids, texts, shared = batch.column("doc_id").to_numpy(), unpack(batch.column("text").to_pylist()), batch.column("shared").to_pylist()
             rows = []
             for row, value, first, last in filed_runs(texts, length):
                 known = np.concatenate([np.frombuffer(s["hashes"], "<u4").astype(np.uint64) * np.uint64(buckets) + np.uint64(s["bucket"]) for s in shared[row]])
@@ -184,11 +185,12 @@ def _earlier_strings(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                     places = np.array([(*r[1:4], len(r[4])) for r in own], np.int64)
                     out.append((b, places.tobytes(), b"".join(r[4] for r in own)))
                 columns = list(zip(*out))
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["bucket", "places", "data"])
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(pack(c), pa.binary()) for c in columns[1:])], names=["bucket", "places", "data"])
 
     def sort(table):
-        value, doc, place, size = _numbers(table.column("places"), np.int64).reshape(-1, 4).T
-        data, end = b"".join(table.column("data").to_pylist()), np.cumsum(size)
+        places, data = (b"".join(unpack(table.column(c).to_pylist())) for c in ("places", "data"))
+        value, doc, place, size = np.frombuffer(places, np.int64).reshape(-1, 4).T
+        end = np.cumsum(size)
         # Equal pieces hold equal strings: all but the earliest document's go whole, and one piece stands for all.
         number: dict[tuple[int, bytes], int] = {}
         piece = np.array([number.setdefault((v, data[e - n : e]), len(number)) for v, e, n in zip(value.tolist(), end.tolist(), size.tolist())], np.int64)
@@ -228,15 +230,16 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = _shared_hashes(long.select(F.xxhash64("text").alias("text_key"), "text"), length, buckets)
     wanted = firsts.join(shared, "text_key").select("doc_id", "shared")
-    found = _earlier_strings(long.join(wanted, "doc_id"), length, buckets)
+    found = _earlier_strings(packed(long).join(wanted, "doc_id"), length, buckets)
     spans = found.groupBy("doc_id").agg(F.collect_list("begins").alias("begins"), F.collect_list("ends").alias("ends"))
     marks = firsts.select("doc_id", F.lit(True).alias("first")).distinct().join(spans, "doc_id", "left")
 
     def cut(batches):
         for batch in batches:
             rows = []
-            columns = (batch.column(c).to_pylist() for c in ("doc_id", "text", "first", "begins", "ends"))
-            for doc, text, first, begins, ends in zip(*columns):
+            texts = unpack(batch.column("text").to_pylist())
+            columns = (batch.column(c).to_pylist() for c in ("doc_id", "first", "begins", "ends"))
+            for text, doc, first, begins, ends in zip(texts, *columns):
                 edge = np.zeros(len(text) + 1, np.int64)
                 if begins:
                     np.add.at(edge, np.frombuffer(b"".join(begins), np.int64), 1)
@@ -249,6 +252,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
             types = pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 6, types)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return own.join(marks, "doc_id", "left").select("doc_id", "text", "first", "begins", "ends").mapInArrow(
+    return packed(own).join(marks, "doc_id", "left").select("doc_id", "text", "first", "begins", "ends").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     )
