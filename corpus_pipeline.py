@@ -14,6 +14,7 @@ from tierlake.llm.decontamination import with_benchmark_items
 from tierlake.llm.language import UNKNOWN, held_out, predicted_language, train_on
 from tierlake.llm.mixing import mix_sources, word_count
 from tierlake.llm.near_duplicates import near_duplicates
+from tierlake.llm.packing import packed, unpacked
 from tierlake.llm.storage import run_folder, settled, stored
 
 # Below this probability a text is in none of the languages the labels know.
@@ -41,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Drop all but the first document of each group of near copies, and all but one row of each id."""
     docs = one_row_per_id(docs)
     copies = near_duplicates(docs, shingle_words=5, percent=80).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return unpacked(packed(docs).join(copies, "doc_id", "left_anti").select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
