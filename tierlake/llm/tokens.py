@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Distinct pieces an encoder remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 # A single space between two other characters always begins a new token run.
 _CUT = re.compile(r"(?<=[^\s᠎]) (?=[^\s᠎])")
 
@@ -78,9 +78,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int | None =
         encoder = piece_encoder(tokenizer_path)
         end = b"" if end_id is None else np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for at in range(0, len(texts), 256):
-                ids = [x + end for x in encoder.encode(texts[at : at + 256])]
+            for at in range(0, len(batch), 256):
+                # Only these few texts are Python strings at a time.
+                ids = [x + end for x in encoder.encode([t or "" for t in batch.column("text").slice(at, 256).to_pylist()])]
                 sizes = pa.array([len(x) // encoder.dtype.itemsize for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, 256), sizes, pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"]
