@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -244,6 +245,62 @@ def test_short_passages_go_whole_between_different_neighbours(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_passages(docs).collect()} == want
 
 
+def test_repeated_brackets_and_headings_stay(spark):
+    long = [prose(i, 20) for i in range(900, 904)]
+    texts = {
+        1: "a = 1\n    }\n}\nSummary\n\n" + "\n".join(long[:2]) + "\nend",
+        2: "b = 2\n    }\n}\nelse\nSummary\n\nnew",
+        3: "c\n    }\n}\nd\n" + "\n".join(long[:2]) + "\ne\nSummary\n",
+        4: "\n".join([*long[2:], "x", *long[2:], "y"]),
+    }
+    docs = spark.createDataFrame([(i, t, "other") for i, t in texts.items()], "doc_id long, text string, lines string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_passages(docs).collect()}
+    want = {1: (texts[1], 0), 2: (texts[2], 0), 3: ("c\n    }\n}\nd\ne\nSummary\n", 2), 4: ("\n".join([*long[2:], "x", "y"]), 2)}
+    assert got == want
+
+
+def test_repeated_passages_equal_plain_search(spark):
+    # Lines of few kinds, so that passages of all lengths and sizes repeat.
+    random = np.random.default_rng(8)
+    kinds = ["", "}", "short line", *(prose(i, 9) for i in range(12))]
+    texts = {i: "\n".join(kinds[k] for k in random.integers(0, len(kinds), random.integers(1, 14))) for i in range(150)}
+    texts[150] = "\n".join(kinds[k] for k in random.integers(0, len(kinds), 20_000))
+    first, want = {}, {}
+    for i, text in texts.items():
+        lines, gone = text.split("\n"), set()
+        for at, pair in enumerate(zip(lines, lines[1:])):
+            if "".join(pair).strip():
+                place = first.setdefault(pair, (i, at))
+                if place[0] < i or place[1] < at - 1:
+                    gone |= {at, at + 1}
+        stay, at = [], 0
+        while at < len(lines):
+            stop = at
+            while stop in gone:
+                stop += 1
+            if len("".join("".join(lines[at:stop]).split())) < 80:
+                stay += lines[at:stop]
+            stay += lines[stop : stop + 1]
+            at = stop + 1
+        want[i] = "\n".join(stay)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    # Without chunks, which also cover blank lines, only pairs of lines count.
+    got = {r.doc_id: r.text for r in remove_repeated_passages(docs, spacing=1).collect()}
+    assert got == want
+
+
+def test_many_matches_in_one_text_take_linear_time(spark):
+    # Made-up addresses.
+    many = " ".join(f"é{i}: a{i}@example.com" for i in range(100_000))
+    docs = spark.createDataFrame([(1, many, 0)], "doc_id long, text string, found int")
+    began = time.monotonic()
+    row = find_personal_data(docs).first()
+    assert time.monotonic() - began < 60
+    want = ",".join(f"email:{m.start()}:{m.end()}" for m in re.finditer(r"[a-z0-9]+@example\.com", many))
+    assert row.n_email == 100_000 and row.base_sha256 == hashlib.sha256(want.encode()).hexdigest()
+    assert find_personal_data(docs.limit(0)).count() == 0
+
+
 def test_quality_counts_and_verdicts(spark, docs, none):
     # Made-up labels: texts full of symbols are bad.
     rows = [(i, prose(i, 60) if i % 2 else " ".join(w + "###" for w in prose(i, 60).split())) for i in range(100, 400)]

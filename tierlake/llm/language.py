@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Labelled texts per language that the classifier learns from.
 EXAMPLES = 500
+# Groups of input partitions in which they are chosen first.
+GROUPS = 256
 UNKNOWN = "und"
 _BITS = 16
 _LETTER = re.compile(r"[^\W\d_]")
@@ -110,8 +112,11 @@ def train_on(docs: DataFrame, seed: int = 1) -> LanguageModel:
     The texts are chosen by a hash of their id. N-grams are counted on the
     executors; the driver gets at most that many count vectors.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id"))
-    chosen = docs.where("lang is not null and text is not null").select("doc_id", "lang", rank.alias("rank")).where(F.col("rank") <= EXAMPLES)
+    chosen = docs.where("lang is not null and text is not null").select("doc_id", "lang", (F.spark_partition_id() % GROUPS).alias("part"))
+    # First the best of each group of input partitions, then the best of those: no task ranks a whole language.
+    for keys in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= EXAMPLES).drop("rank")
 
     def count(batches):
         for batch in batches:

@@ -4,6 +4,9 @@ Every run of two adjacent lines is compared with all others, so a shared passage
 first to its last line, whatever stands around it. A text is also cut into chunks of lines where a
 hash of the last two lines says so; the cuts move with the content. Chunks are compared whole, which
 covers what pairs of lines cannot tell apart, such as blank lines within a passage.
+
+Closing brackets, headings and the like repeat everywhere without being copies. So the repeated lines that
+follow each other in a text only go if they have enough visible characters together.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 
 # One in this many line pairs ends a chunk.
 SPACING = 3
+# Visible characters that a passage has at least, about one long line.
+LEAST_VISIBLE = 80
 
 
 def _runs(docs: DataFrame, spacing: int) -> DataFrame:
@@ -38,12 +43,12 @@ def _runs(docs: DataFrame, spacing: int) -> DataFrame:
     )
 
 
-def remove_repeated_passages(docs: DataFrame, spacing: int = SPACING) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, spacing: int = SPACING, least_visible: int = LEAST_VISIBLE) -> DataFrame:
     """Each document's ``text`` without the passages of two or more lines that occur earlier.
 
     Takes ``doc_id`` and ``text``. A passage occurs earlier if a document with a smaller id has
     it, or the same document further up without overlap; lines are compared by SHA-256. Returns ``doc_id``,
-    ``text``, ``n_lines`` and ``n_removed`` (lines). Passages without any visible character stay. A null text
+    ``text``, ``n_lines`` and ``n_removed`` (lines). Passages with fewer than ``least_visible`` characters other than white space stay. A null text
     stays null with no lines. Of different texts that share an id one counts as earlier; rows without an id keep their text.
     """
     # Places are only valid in one text, and rows may share an id.
@@ -64,11 +69,18 @@ def remove_repeated_passages(docs: DataFrame, spacing: int = SPACING) -> DataFra
         .groupBy("doc_id", "text_hash")
         .agg(F.flatten(F.collect_list(F.sequence("start", "stop"))).alias("gone"))
     )
-    kept = "if(gone IS NULL, NULL, array_except(sequence(0, size(lines) - 1), gone))"
+    # Lines that stay for certain; the repeated ones lie between them.
+    fixed = "if(gone IS NULL, NULL, concat(array(-1), array_except(sequence(0, size(lines) - 1), gone), array(size(lines))))"
+    between = "transform(slice(fixed, 2, size(fixed)), (stop, k) -> struct(fixed[k] + 1 AS start, stop))"
+    visible = r"char_length(regexp_replace(array_join(slice(lines, x.start + 1, x.stop - x.start), ''), '\\s+', ''))"
+    passages = f"filter({between}, x -> x.stop > x.start AND {visible} >= {least_visible})"
+    kept = "array_except(sequence(0, size(lines) - 1), flatten(transform(passages, x -> sequence(x.start, x.stop - 1))))"
     return (
         texts.join(gone, ["doc_id", "text_hash"], "left")
         .withColumn("lines", F.split("text", "\n", -1))
-        .withColumn("kept", F.expr(kept))
+        .withColumn("fixed", F.expr(fixed))
+        .withColumn("passages", F.expr(passages))
+        .withColumn("kept", F.expr(f"if(size(passages) > 0, {kept}, NULL)"))
         .select(
             "doc_id",
             F.expr(r"if(kept IS NULL, text, array_join(transform(kept, i -> lines[i]), '\n'))").alias("text"),
