@@ -31,6 +31,7 @@ ODD_TABLE_JOBS = [
     "clean_customers", "clean_orders", "clean_order_items", "clean_payments", "clean_products",
     "customer_orders_summary", "order_details_enriched", "sales_metrics", "validation_summary",
     "duplicate_keys_report", "resent_key_changes", "job_monitor_dashboard", "skip_empty_files",
+    "payment_reconciliation", "delivery_performance", "seller_scorecard", "sales_cube",
 ]
 
 

@@ -26,7 +26,7 @@ from tierlake.contracts import (
     REFRESH_ORDER,
     TableContract,
 )
-from tierlake.operators import access, baskets, marts, reports
+from tierlake.operators import access, baskets, marts, reports, sales
 from tierlake.operators.cleaning import clean_table, normalize_timestamps, typed_scan
 from tierlake.operators.history import row_history
 from tierlake.operators.retention import layer_retention
@@ -223,6 +223,33 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
         return spark.table(replace_report_table(spark, pairs, job.database("reporting"), "products_bought_together", path))
 
 
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order: what its items cost against what was paid."""
+    job = start_job(spark, "payment_reconciliation")
+    return sales.payment_reconciliation(*(_clean(job, source_dir, c) for c in (ORDERS, ORDER_ITEMS, PAYMENTS)))
+
+
+def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchase month and customer state: how many orders were delivered, how many late, and how long it took."""
+    job = start_job(spark, "delivery_performance")
+    return sales.delivery_performance(_clean(job, source_dir, ORDERS), _clean(job, source_dir, CUSTOMERS))
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: orders, items, revenue and items that reached the carrier too late."""
+    job = start_job(spark, "seller_scorecard")
+    return sales.seller_scorecard(_clean(job, source_dir, ORDER_ITEMS), _clean(job, source_dir, ORDERS))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every total and subtotal by month, customer state and product category, stored as a report table."""
+    lines = order_details_item_grain(spark, source_dir)
+    job = start_job(spark, "sales_cube")
+    cube = sales.sales_cube(lines, _clean(job, source_dir, CUSTOMERS))
+    pipeline.ensure_databases(job, ("reporting",))
+    return spark.table(replace_report_table(spark, cube, job.database("reporting"), "sales_cube", job.lake.reporting("sales_cube")))
+
+
 def orders_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of each order with the batch dates between which it held."""
     start_job(spark, "orders_history")

@@ -544,6 +544,47 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS
        COUNT(DISTINCT person) AS active_customers, COUNT(*) AS orders, COUNT(DISTINCT person) / any_value(cohort_size) AS retention
 FROM placed JOIN firsts USING (person) JOIN sizes USING (cohort_month) GROUP BY 1, 2"""
 
+PAYMENT_RECONCILIATION_SQL = with_clean("orders", "order_items", "payments") + f""",
+cost AS (SELECT order_id, {money_sum("(price + freight_value)")} AS items_total FROM clean_order_items GROUP BY order_id),
+paid AS (SELECT order_id, {money_sum("payment_value")} AS paid_total FROM clean_payments GROUP BY order_id),
+totals AS (
+  SELECT o.order_id, order_status, items_total, paid_total, coalesce(paid_total, 0) - coalesce(items_total, 0) AS gap,
+         c.order_id IS NULL AS no_items, p.order_id IS NULL AS unpaid
+  FROM clean_orders o LEFT JOIN cost c ON c.order_id = o.order_id LEFT JOIN paid p ON p.order_id = o.order_id),
+judged AS (
+  SELECT *, CASE WHEN NOT isfinite(gap) THEN 'unknown' WHEN no_items THEN 'no_items' WHEN unpaid THEN 'unpaid'
+                 WHEN abs(gap) < 0.005 THEN 'matched' WHEN gap > 0 THEN 'overpaid' ELSE 'underpaid' END AS outcome
+  FROM totals)
+SELECT order_id, order_status, items_total, paid_total,
+       CASE outcome WHEN 'matched' THEN 0.0::DOUBLE WHEN 'unknown' THEN NULL ELSE gap END AS difference, outcome
+FROM judged"""
+
+DELIVERY_PERFORMANCE_SQL = with_clean("customers", "orders") + """
+SELECT order_year, order_month, customer_state, COUNT(*) AS orders, COUNT(order_delivered_customer_date) AS delivered_orders,
+       COUNT(*) FILTER (order_delivered_customer_date > order_estimated_delivery_date) AS late_orders,
+       AVG((epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400e6) AS avg_delivery_days
+FROM clean_orders o LEFT JOIN clean_customers c ON c.customer_id = o.customer_id
+GROUP BY ALL"""
+
+SELLER_SCORECARD_SQL = with_clean("orders", "order_items") + f"""
+SELECT seller_id, COUNT(DISTINCT i.order_id) AS orders, COUNT(*) AS items, {money_sum("price")} AS item_revenue,
+       COUNT(*) FILTER (order_delivered_carrier_date IS NOT NULL AND shipping_limit_date IS NOT NULL) AS shipped_items,
+       COUNT(*) FILTER (order_delivered_carrier_date > shipping_limit_date) AS late_items
+FROM clean_order_items i LEFT JOIN clean_orders o ON o.order_id = i.order_id
+GROUP BY seller_id"""
+
+SALES_CUBE_SQL = with_clean("customers", "orders", "order_items", "products") + f""",
+lines AS (
+  SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month, customer_state, product_category_name,
+         o.order_id, customer_unique_id, price + freight_value AS total_price
+  FROM clean_order_items i JOIN clean_orders o ON o.order_id = i.order_id JOIN clean_products p ON p.product_id = i.product_id
+  LEFT JOIN clean_customers c ON c.customer_id = o.customer_id)
+SELECT grouping(purchase_month) = 0 AS by_month, grouping(customer_state) = 0 AS by_state,
+       grouping(product_category_name) = 0 AS by_category, purchase_month, customer_state, product_category_name,
+       COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT customer_unique_id) AS customers, COUNT(*) AS items,
+       {money_sum("total_price")} AS revenue
+FROM lines GROUP BY CUBE (purchase_month, customer_state, product_category_name)"""
+
 _JOB_EVENTS = """
 job_events AS (
   SELECT DISTINCT event_id, event_time AT TIME ZONE 'UTC' AS event_time, detail.job_name AS job_name,
@@ -629,6 +670,10 @@ STREAM_ORDERS_UPSERT_SQL = CLEAN_ORDERS_SQL
 BY_JOB: dict[str, str] = {
     "job_incidents": JOB_INCIDENTS_SQL,
     "orders_history": ORDERS_HISTORY_SQL,
+    "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
+    "delivery_performance": DELIVERY_PERFORMANCE_SQL,
+    "seller_scorecard": SELLER_SCORECARD_SQL,
+    "sales_cube": SALES_CUBE_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "batch_volume_anomalies": BATCH_VOLUME_ANOMALIES_SQL,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
