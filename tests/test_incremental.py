@@ -177,3 +177,32 @@ def test_merge_refuses_a_table_without_state(spark):
     clean_table(rows, PAYMENTS, job.run_date).write.parquet(job.lake.processed("payments"))
     with pytest.raises(incremental.MissingStateError):
         incremental.merge_batch(job, rows, PAYMENTS)
+
+
+def test_merge_of_new_rows_leaves_the_stored_table_in_place(spark, monkeypatch):
+    # Made-up payments: 5,000 stored, 5,000 new and one sent again.
+    def payments(first, last, value, day):
+        order_id = F.md5(F.col("id").cast("string")).alias("order_id")
+        texts = [F.lit(v).alias(c) for c, v in (("payment_sequential", "1"), ("payment_type", "boleto"), ("payment_installments", "1"), ("payment_value", value))]
+        return spark.range(first, last).select(order_id, *texts, F.lit(day).alias("ingestion_date"))
+
+    job = start_job(spark, "test_merge_in_place")
+    before, batch = payments(0, 5000, "5.00", D1), payments(4999, 10_000, "7.00", D2)
+    pipeline.build_processed_from(job, before, PAYMENTS)
+    plans, write = {}, incremental.write_table
+
+    def noted(df, path, *args, **kwargs):
+        plans[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "write_table", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Too little for the batch, enough for what is sent again.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "40KB")
+    try:
+        merge = incremental.merge_batches(job, batch, PAYMENTS)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert (merge.new_keys, merge.changed_keys) == (5000, 1)
+    assert "SortMergeJoin" not in plans["changes"] + plans["rows"]
+    assert rows_of(pipeline.read_processed(job, PAYMENTS)) == rows_of(clean_table(before.union(batch), PAYMENTS, job.run_date))

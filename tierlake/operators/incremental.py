@@ -57,8 +57,12 @@ class SurvivorStore:
         return read_table(spark, path or self.path, ddl).select(*self.columns)
 
     def write(self, rows: DataFrame) -> None:
-        """Replace all stored survivors."""
-        write_table(self.arrange(rows), self.path, self.partition_by)
+        """Replace all stored survivors.
+
+        Survivors come out of a shuffle by key. Years are few, so they are written from there; months are
+        rebalanced first.
+        """
+        write_table(self.arrange(rows), self.path, self.partition_by, rebalance=self.partition_by == MONTH_COLUMNS)
 
 
 def survivor_store(lake: Lake, contract: TableContract) -> SurvivorStore:
@@ -110,21 +114,25 @@ def _shown(row: str, contract: TableContract) -> list[Column]:
     return values
 
 
+def with_keys_of(rows: DataFrame, keys: DataFrame, key, how: str = "left_semi") -> DataFrame:
+    """The rows whose key is among ``keys``, or with ``left_anti`` the others."""
+    return rows.alias("s").join(keys.select(*key).alias("k"), same_values("s", "k", key), how)
+
+
 def find_changes(stored: DataFrame, incoming: DataFrame, store: SurvivorStore) -> DataFrame:
     """Incoming survivors that are new or replace the stored row of their key.
 
-    Returns ``after``, the incoming row, ``before``, the stored one or NULL, and ``shows``, whether the two differ
-    in the published table. The stored rows are first cut down to the incoming keys, which leaves the large
-    side where it is if the incoming one is small.
+    Returns ``after``, the incoming row, ``origin``, the partition of the stored one or NULL, and ``shows``, whether
+    the two differ in the published table. Of the stored rows only those with an incoming key matter.
     """
     key = list(store.contract.key)
-    known = stored.alias("s").join(incoming.select(*key).alias("k"), same_values("s", "k", key), "left_semi")
     after = incoming.select(F.struct(*store.columns).alias("after"))
-    before = known.select(F.struct(*store.columns).alias("before"))
+    before = stored.select(F.struct(*store.columns).alias("before"))
     pairs = after.join(before, same_values("after", "before", key), "left")
     shows = reduce(lambda x, ab: x | ~ab[0].eqNullSafe(ab[1]), zip(_shown("after", store.contract), _shown("before", store.contract)), F.lit(False))
     won = pairs.where(F.col("before").isNull() | _beats("after", "before", store.contract))
-    return won.withColumn("shows", shows)
+    origin = F.when(F.col("before").isNotNull(), F.struct(*(F.col(f"before.{c}").alias(c) for c in store.partition_by)))
+    return won.select("after", origin.alias("origin"), shows.alias("shows"))
 
 
 def in_partitions(columns, partitions: list[tuple]) -> Column:
@@ -133,23 +141,24 @@ def in_partitions(columns, partitions: list[tuple]) -> Column:
     return reduce(lambda x, y: x | y, each, F.lit(False))
 
 
-def touched_rows(stored: DataFrame, changes: DataFrame, store: SurvivorStore, partitions: list[tuple]) -> DataFrame:
-    """What the given partitions hold once the changes are in; those must be all partitions they touch."""
-    key = list(store.contract.key)
+def touched_rows(stored: DataFrame, changes: DataFrame, replaced: DataFrame, store: SurvivorStore, partitions: list[tuple]) -> DataFrame:
+    """What the given partitions hold once the changes are in; those must be all partitions they touch.
+
+    ``replaced`` holds the keys of the stored rows that the changes replace.
+    """
     there = stored.where(in_partitions(store.partition_by, partitions))
-    keys = changes.select(*(F.col(f"after.{c}").alias(c) for c in key))
-    kept = there.alias("s").join(keys.alias("c"), same_values("s", "c", key), "left_anti")
+    kept = with_keys_of(there, replaced, store.contract.key, "left_anti")
     return kept.select(*store.columns).unionByName(changes.select("after.*"))
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by, partitions: list[tuple]) -> None:
     """Make ``rows`` the content of the given partitions of a table; repeating it changes nothing.
 
-    ``rows`` must not read from ``path``. A partition without rows is overwritten with an empty table, which
-    unlike a ``PARTITION`` clause also works for NULL values.
+    ``rows`` is a table stored elsewhere than at ``path``, with few files per partition. A partition without rows is
+    overwritten with an empty table, which unlike a ``PARTITION`` clause also works for NULL values.
     """
     spark = rows.sparkSession
-    overwrite_partitions(rows, path, partition_by)
+    overwrite_partitions(rows, path, partition_by, rebalance=False)
     filled = {tuple(r) for r in rows.select(*partition_by).distinct().collect()}
     empty = spark.createDataFrame([], StructType([f for f in rows.schema.fields if f.name not in partition_by]))
     for p in partitions:

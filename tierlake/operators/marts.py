@@ -199,7 +199,8 @@ def _item_lines(orders: DataFrame, items: DataFrame, products: DataFrame, extra_
     o = orders.select("order_id", "customer_id", "order_purchase_timestamp", *extra_order_cols)
     i = items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
     p = products.select("product_id", "product_category_name")
-    return join_products(i.join(o, "order_id", "inner"), p)
+    # Products first: if they are too many to broadcast, the rows shuffled for them are still narrow.
+    return join_products(i, p).join(o, "order_id", "inner")
 
 
 def order_details_item_grain(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ from tierlake.operators.incremental import (
     same_values,
     survivor_store,
     touched_rows,
+    with_keys_of,
 )
 from tierlake.operators.quality import has_required, is_non_negative_number
 from tierlake.plans import pipeline
@@ -83,20 +84,27 @@ def merge_batches(job: JobRun, raw_batches: DataFrame, contract: TableContract,
     if not path_exists(spark, store.path):
         store.write(spark.createDataFrame([], f"{contract.ddl()}, `{BATCH_COLUMN}` DATE"))
     with scratch_folder(spark, job.lake, f"merge-{contract.name}") as scratch:
-        # Parsed and deduplicated once, compared once; what follows reads the results.
-        write_table(store.arrange(batch_survivors(raw_batches, contract)), f"{scratch}/incoming")
-        incoming = store.read(spark, f"{scratch}/incoming")
-        changes = find_changes(store.read(spark), incoming, store)
-        write_table(changes, f"{scratch}/changes")
-        changes = read_table(spark, f"{scratch}/changes", changes.schema)
+
+        def kept(df: DataFrame, name: str) -> DataFrame:
+            write_table(df, f"{scratch}/{name}")
+            return read_table(spark, f"{scratch}/{name}", df.schema)
+
+        # Parsed and deduplicated once, compared once; what follows reads the results. Batches mostly bring new
+        # keys. So only keys are shuffled to find the stored rows that are sent again; these are few as a rule, and since
+        # Spark knows the size of a stored table, it then takes them to the large tables rather than shuffle those.
+        incoming = kept(store.arrange(batch_survivors(raw_batches, contract)), "incoming")
+        again = kept(with_keys_of(store.read(spark).select(*contract.key), incoming, contract.key), "again")
+        known = kept(with_keys_of(store.read(spark), again, contract.key), "known")
+        changes = kept(find_changes(known, incoming, store), "changes")
         # At most one row for each pair of partitions between which rows move.
         moves = changes.groupBy(
             F.struct(*(f"after.{c}" for c in store.partition_by)).alias("to"),
-            F.when(F.col("before").isNotNull(), F.struct(*(f"before.{c}" for c in store.partition_by))).alias("from"),
-        ).agg(F.count_if(F.col("before").isNull()).alias("new"), F.count_if(F.expr("before IS NOT NULL AND shows")).alias("changed")).collect()
+            F.col("origin").alias("from"),
+        ).agg(F.count_if(F.col("origin").isNull()).alias("new"), F.count_if(F.expr("origin IS NOT NULL AND shows")).alias("changed")).collect()
         partitions = list({tuple(p) for m in moves for p in (m["to"], m["from"]) if p is not None})
         if partitions:
-            write_table(touched_rows(store.read(spark), changes, store, partitions), f"{scratch}/rows", store.partition_by)
+            replaced = kept(changes.where("origin IS NOT NULL").select(*(f"after.{c}" for c in contract.key)), "replaced")
+            write_table(touched_rows(store.read(spark), changes, replaced, store, partitions), f"{scratch}/rows", store.partition_by)
             journal.write(journal.applied, {"staged": f"{scratch}/rows", "partitions": partitions})
             replace_partitions(store.read(spark, f"{scratch}/rows"), store.path, store.partition_by, partitions)
         if contract is not ORDERS and (partitions or publishing):

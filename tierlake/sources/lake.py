@@ -14,6 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Ids are most of what the tables hold. Snappy keeps such text at full length, Zstandard nearly halves it.
+COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -72,7 +75,8 @@ def write_table(
     gets a few well-sized files instead of one file per task; adaptive
     execution splits a hot partition across tasks instead of sending it to one.
     Pass ``rebalance=False`` when the partition value is a constant (the
-    stamped run date): a shuffle on a constant would send every row to one task.
+    stamped run date): a shuffle on a constant would send every row to one task. Rows that
+    have just been shuffled and go to few folders need no rebalancing either.
     """
     partition_by = list(partition_by)
     writer_df = df
@@ -81,20 +85,23 @@ def write_table(
     w = (
         writer_df.write.mode(mode)
         .option("partitionOverwriteMode", "static")
-        .option("compression", "snappy")
+        .option("compression", COMPRESSION)
     )
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
-    """Rewrite only the partitions present in ``df``; others stay untouched."""
+def overwrite_partitions(df: DataFrame, path: str, partition_by, rebalance: bool = True) -> None:
+    """Rewrite only the partitions present in ``df``; others stay untouched.
+
+    Pass ``rebalance=False`` for a table that is stored with few files per partition already.
+    """
     (
-        df.hint("rebalance", *partition_by)
+        (df.hint("rebalance", *partition_by) if rebalance else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
+        .option("compression", COMPRESSION)
         .partitionBy(*partition_by)
         .parquet(path)
     )
