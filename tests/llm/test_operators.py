@@ -9,6 +9,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -23,6 +24,7 @@ from tierlake.llm.quality import COUNTS, rate_quality
 from tierlake.llm.repeated_strings import remove_repeated_strings
 from tierlake.llm.token_counts import UnigramCounter, count_tokens
 from tierlake.llm.token_files import checksum, read_token_files, write_token_files
+from tierlake.llm.tokens import PieceEncoder
 
 WORDS = [a + b for a in "ba de fi go lu me no pi ra su".split() for b in "la mo ne ri tu x".split()]
 DOCS = "doc_id long, text string, source string, lang string, id long, size long, hash string"
@@ -108,6 +110,40 @@ def test_repeated_strings_equal_brute_force(docs, texts, none):
     assert remove_repeated_strings(none).count() == 0
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def ids_of(encoder: PieceEncoder, texts: list[str]) -> list[list[int]]:
+    return [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(pa.array(texts, pa.string()).cast(pa.binary())).to_pylist()]
+
+
+def test_token_ids_of_texts_with_odd_spaces(encoder):
+    # Made-up texts of white space, marks, cut characters of several bytes and a special token.
+    atoms = [" ", " ", "  ", "\n", "\t", "\0", "\x1c", "\x85", "\xa0", "\u1680", "\u180e", "\u2003", "\u2028", "\u202f", "\u205f", "\u3000"]
+    atoms += ["\u200b", "é", "à", "”", "—", "«", "日", "か", "\U0001f600", "\u0301", "a", "word", "The", "'s", "12", ",", "<|endoftext|>", "<|end"]
+    pick = random.Random(4)
+    texts = ["".join(pick.choices(atoms, k=pick.randint(0, 12))) for _ in range(5000)]
+    assert ids_of(encoder, texts) == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids_of(encoder, []) == [] and ids_of(encoder, ["", ""]) == [[], []]
+
+
+def test_new_words_reach_the_tokenizer_together(encoder, monkeypatch):
+    class Counting:
+        texts = 0
+
+        def encode_batch_fast(self, texts, **options):
+            Counting.texts += len(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    plain = encoder.tokenizer
+    text = " ".join(a + b + c for a in WORDS for b in WORDS for c in "aeiou")
+    monkeypatch.setattr(encoder, "tokenizer", Counting())
+    assert ids_of(encoder, [text, text]) == [plain.encode(text, add_special_tokens=False).ids] * 2
+    assert Counting.texts < 50  # of 18,000 different words
+
+
 def test_token_files_round_trip(spark, docs, texts, none, tmp_path):
     from tokenizers import Tokenizer
 

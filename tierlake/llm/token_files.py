@@ -19,35 +19,28 @@ from pyspark.sql import functions as F
 
 from tierlake.llm import huffman
 from tierlake.llm.storage import run_folder, stored
-from tierlake.llm.tokens import encode_documents, piece_encoder
+from tierlake.llm.tokens import encode_documents, piece_encoder, stretches
 
 LONGEST_CODE = 17
 # Ids coded or decoded at once.
 AT_ONCE = 1 << 20
 
 
-def _groups(sizes: np.ndarray) -> list[tuple[int, int]]:
-    """Cut rows into stretches of about ``AT_ONCE`` ids."""
-    cut = np.flatnonzero(np.diff(np.cumsum(sizes) // AT_ONCE, prepend=0, append=-1))
-    edges = np.unique(np.concatenate([[0], cut, [len(sizes)]]))
-    return list(zip(edges[:-1].tolist(), edges[1:].tolist()))
-
-
 def _id_counts(encoded: DataFrame, dtype: np.dtype) -> np.ndarray:
     """How often each id occurs; one row per id of the vocabulary reaches the driver."""
 
     def run(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids").to_pylist():
-                found = np.bincount(np.frombuffer(ids, dtype))
+            for a, b in stretches(batch.column("n_tokens").to_numpy(), AT_ONCE):
+                found = np.bincount(np.frombuffer(b"".join(batch.column("ids").slice(a, b - a).to_pylist()), dtype))
                 if len(found) > len(total):
                     total = np.concatenate([total, np.zeros(len(found) - len(total), np.int64)])
                 total[: len(found)] += found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
-    rows = encoded.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
+    rows = encoded.select("n_tokens", "ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
     counts = np.zeros(max((i for i, _ in rows), default=0) + 1, np.int64)
     for i, n in rows:
         counts[i] = n
@@ -69,7 +62,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def shrink(batches):
         for batch in batches:
             sizes = batch.column("n_tokens").to_numpy()
-            for a, b in _groups(sizes):
+            for a, b in stretches(sizes, AT_ONCE):
                 ids = np.frombuffer(b"".join(batch.column("ids").slice(a, b - a).to_pylist()), dtype)
                 payload, marks = huffman.encode(ids, sizes[a:b], lengths, codes)
                 yield pa.RecordBatch.from_arrays(
@@ -120,7 +113,7 @@ def read_token_files(spark: SparkSession, path: str, column: str, kind: str, of:
     def run(batches):
         for batch in batches:
             sizes = batch.column("n_tokens").to_numpy()
-            for a, b in _groups(sizes):
+            for a, b in stretches(sizes, AT_ONCE):
                 some = batch.slice(a, b - a)
                 ids = huffman.decode(some.column("payload").to_pylist(), some.column("marks").to_pylist(), sizes[a:b], table, bits)
                 edge = np.concatenate([[0], np.cumsum(sizes[a:b])])
