@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -144,6 +145,16 @@ def test_new_words_reach_the_tokenizer_together(encoder, monkeypatch):
     assert Counting.texts < 50  # of 18,000 different words
 
 
+def test_encoder_keeps_no_memory_of_past_texts(encoder):
+    text = " ".join(a + b + c for a in WORDS for b in WORDS for c in "aeiou")
+    encoder.encode(pa.array([b"warm up"]))
+    tracemalloc.start()
+    encoder.encode(pa.array([text.encode()]))
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 200_000
+
+
 def test_token_files_round_trip(spark, docs, texts, none, tmp_path):
     from tokenizers import Tokenizer
 

@@ -137,5 +137,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int | None =
                 ids = pc.binary_join_element_wise(encoder.encode(texts.slice(a, b - a)), end, b"")
                 sizes = pc.divide(pc.binary_length(ids), encoder.dtype.itemsize).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a), sizes, ids], names=["doc_id", "n_tokens", "ids"])
+        # The worker process stays for later tasks; they need not find its memory taken.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
